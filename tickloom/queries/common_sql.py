@@ -153,7 +153,8 @@ _LAGGED = ", ".join(
 FEATURE_ROWS = f"""{INDICATORS},
 feature_rows AS (
     SELECT symbol, datetime, {_LAGGED}, target, close FROM indicators
-    WINDOW w AS (PARTITION BY symbol, run ORDER BY datetime) QUALIFY position >= 109
+    WINDOW w AS (PARTITION BY symbol, run ORDER BY datetime)
+    QUALIFY {" AND ".join(f"{feature} IS NOT NULL" for feature in FEATURES)}
 )"""
 
 
