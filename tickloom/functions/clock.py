@@ -1,6 +1,5 @@
 """Time arithmetic. Times are UTC wall-clock values (`timestamp_ntz`); the session's zone never enters."""
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -73,12 +72,6 @@ def midnight(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("timestamp_ntz")
 
 
-def is_on_days(time: ColumnOrName, days: Collection[date]) -> Column:
-    """Whether a time or date falls on one of `days`."""
-    listed = F.expr(f"""CAST(array({", ".join(f"'{day}'" for day in days)}) AS ARRAY<DATE>)""")
-    return F.array_contains(listed, as_column(time).cast("date"))
-
-
 def month_start(time: ColumnOrName = "datetime") -> Column:
     """The first day of the month of a time or date."""
     return F.trunc(as_column(time).cast("date"), "month")

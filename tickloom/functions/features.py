@@ -6,13 +6,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.defaults import FEATURE_LIMIT, FEATURES
+from tickloom.functions import ColumnOrName, as_column
 
 
-def clean_feature(name: str, limit: float = FEATURE_LIMIT) -> Column:
+def clean_feature(value: ColumnOrName, limit: float = FEATURE_LIMIT) -> Column:
     """A feature as a double within ±`limit`. NaN and null become 0, infinities the nearer bound."""
-    return F.expr(f"least(greatest(coalesce(nanvl(double(`{name}`), 0D), 0D), {-limit}D), {limit}D)")
+    known = F.coalesce(F.nanvl(as_column(value).cast("double"), F.lit(0.0)), F.lit(0.0))
+    return F.least(F.greatest(known, F.lit(-limit)), F.lit(limit))
+
+
+def feature_array(names: Sequence[str] = FEATURES) -> Column:
+    """The features as they are stored, as one array in the order of `names`."""
+    return F.array(*names)
 
 
 def assemble_features(names: Sequence[str] = FEATURES, limit: float = FEATURE_LIMIT) -> Column:
-    """The cleaned features as one array, in the order of `names`."""
-    return F.array(*[clean_feature(name, limit) for name in names])
+    """The cleaned features as one array, in the order of `names`.
+
+    One loop cleans them all. Forty inlined copies of the rule would be too large for the JVM to compile.
+    """
+    return F.transform(feature_array(names), lambda value: clean_feature(value, limit))

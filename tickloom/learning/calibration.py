@@ -31,13 +31,16 @@ def fit_temperatures(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     shifted = scored.select(*keys, "target", *[margin.alias(name) for name, margin in zip(LOGITS, margins())])
     probes = shifted.select("*", F.posexplode(F.lit(np.exp(LOG_PROBES))).alias("probe", "temperature"))
     slopes = probes.groupBy(*keys, "probe").agg(F.sum(_slope()).alias("slope"))
-    curves = slopes.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("probe", "slope")))["slope"].alias("slopes"))
+    by_probe = F.sort_array(F.collect_list(F.struct("probe", "slope")))
+    curves = slopes.groupBy(*keys).agg(by_probe["slope"].alias("slopes"))
     fitted = curves.select(*keys, F.arrow_udf(_best_temperatures, DOUBLE)("slopes").alias("temperature"))
 
     before = F.avg(cross_entropy())
     after = F.avg(cross_entropy([F.col(name) / F.col("temperature") for name in LOGITS]))
     losses = shifted.join(fitted, list(keys)).groupBy(*keys, "temperature")
-    summary = losses.agg(F.count("*").alias("row_count"), before.alias("loss_before"), F.least(before, after).alias("loss_after"))
+    summary = losses.agg(
+        F.count("*").alias("row_count"), before.alias("loss_before"), F.least(before, after).alias("loss_after")
+    )
     return summary.select(*keys, "row_count", "temperature", "loss_before", "loss_after")
 
 

@@ -1,51 +1,75 @@
-"""The linear baseline: class-weighted multinomial logistic regression on the cleaned features."""
+"""The linear baseline: class-weighted multinomial logistic regression on the cleaned features.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+Neighbouring lags are almost collinear, so MLlib's L-BFGS needs hundreds of passes over the rows to converge.
+With only 123 parameters the tasks can sum the exact curvature too, and Newton's method needs about six.
+A model is a matrix with a row per class: its intercept, then its 40 coefficients.
+"""
+
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.defaults import FEATURES, LABELS
-from tickloom.functions.features import clean_feature
-from tickloom.functions.scores import PROBABILITIES, class_weight
-from tickloom.functions.stats import class_counts
-from tickloom.learning.training import NoTrainingRows
+from tickloom.defaults import CLASS_WEIGHTS, FEATURES, LABELS
+from tickloom.functions.features import feature_array
+from tickloom.learning.batches import Examples, sum_over_tasks
+from tickloom.learning.training import count_classes
 
 # The objective is the weighted mean loss plus this times the sum of the squared coefficients.
 PENALTY = 0.005
+SHAPE = (len(LABELS), 1 + len(FEATURES))
+# The search ends when one more step promises to lower the objective by less than this.
+TOLERANCE = 1e-10
+MAX_PASSES = 100
+
+
+def linear_logits(model: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The three sums for each row; minus infinity for a class that the model never saw."""
+    return features @ model[:, 1:].T + model[:, 0]
+
+
+def fit_linear(rows: DataFrame, penalty: float = PENALTY) -> np.ndarray:
+    """Fit the baseline to convergence. A class that does not occur in `rows` gets probability 0."""
+    mass = np.multiply(count_classes(rows), CLASS_WEIGHTS)
+    examples = rows.where(F.col("target").isin(*LABELS)).select(feature_array().alias("features"), "target")
+    model, stiffness = np.zeros(SHAPE), np.full(SHAPE, 2 * penalty)
+    model[:, 0] = np.log(mass, out=np.full(len(mass), -np.inf), where=mass > 0)
+    stiffness[:, 0] = 0
+
+    best, step = np.inf, np.zeros(SHAPE)
+    for _ in range(MAX_PASSES):
+        trial = model - step
+        loss, slope, curvature = (part / mass.sum() for part in _loss_and_derivatives(examples, trial))
+        loss += penalty * np.square(trial[:, 1:]).sum()
+        if loss > best:
+            step /= 2
+            continue
+        slope[:, 1:] += 2 * penalty * trial[:, 1:]
+        # Raising all intercepts alike changes nothing, so the curvature is singular.
+        solved = np.linalg.lstsq(curvature + np.diag(stiffness.ravel()), slope.ravel(), rcond=1e-12)[0]
+        model, best, step = trial, loss, solved.reshape(SHAPE)
+        if np.vdot(slope, step) < TOLERANCE:
+            return model - step
+    raise ArithmeticError(f"the linear baseline did not converge in {MAX_PASSES} passes")
+
+
+def _loss_and_derivatives(rows: DataFrame, model: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The weighted sum of the rows' losses, with its gradient and its Hessian matrix."""
 
+    def summarise(examples: Examples) -> np.ndarray:
+        loss, slope, curvature = 0.0, np.zeros(SHAPE), np.zeros(SHAPE + SHAPE)
+        for features, targets in examples:
+            inputs, weights = np.c_[np.ones(len(targets)), features], np.take(CLASS_WEIGHTS, targets)
+            sums = linear_logits(model, features)
+            log_shares = sums - np.logaddexp.reduce(sums, axis=1, keepdims=True)
+            shares, is_target = np.exp(log_shares), targets[:, None] == LABELS
+            loss -= weights @ log_shares[is_target]
+            slope += (shares - is_target).T * weights @ inputs
+            for a, b in combinations_with_replacement(LABELS, 2):
+                curvature[a, :, b] += inputs.T * (weights * shares[:, a] * ((a == b) - shares[:, b])) @ inputs
+                curvature[b, :, a] = curvature[a, :, b]
+        return np.r_[loss, slope.ravel(), curvature.ravel()]
 
-def fit_linear(rows: DataFrame, penalty: float = PENALTY) -> PipelineModel:
-    """Fit the baseline to convergence. Only the classes that occur in `rows` take part."""
-    present = [str(label) for label, count in zip(LABELS, rows.agg(*class_counts()).first()) if count]
-    if not present:
-        raise NoTrainingRows
-    stages = [
-        StringIndexerModel.from_labels(present, inputCol="target", outputCol="class_index"),
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(
-            labelCol="class_index",
-            weightCol="weight",
-            family="multinomial",
-            regParam=2 * penalty,
-            standardization=False,
-            maxIter=1_000,
-            tol=1e-9,
-        ),
-    ]
-    return Pipeline(stages=stages).fit(_cleaned(rows).withColumn("weight", class_weight()))
-
-
-def linear_probabilities(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Replace the features by each class's probability, which is 0 for a class that the model never saw."""
-    indexer, assembler, classifier = model.stages
-    scored = classifier.transform(assembler.transform(_cleaned(rows))).withColumn("shares", vector_to_array("probability"))
-    known = {int(label): F.col("shares")[index] for index, label in enumerate(indexer.labels)}
-    others = [name for name in rows.columns if name not in FEATURES]
-    return scored.select(*others, *[known.get(label, F.lit(0.0)).alias(name) for label, name in zip(LABELS, PROBABILITIES)])
-
-
-def _cleaned(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: clean_feature(name) for name in FEATURES})
+    loss, slope, curvature = np.split(sum_over_tasks(rows, summarise), [1, 1 + model.size])
+    return loss[0], slope.reshape(SHAPE), curvature.reshape(model.size, model.size)

@@ -44,6 +44,11 @@ def tensors(network: Network) -> dict[str, np.ndarray]:
     return views
 
 
+def trained_tensors(network: Network) -> dict[str, np.ndarray]:
+    """The `tensors` that descent changes, without the running statistics."""
+    return {name: tensor for name, tensor in tensors(network).items() if ".running_" not in name}
+
+
 def new_network(class_shares: np.ndarray, seed: int) -> Network:
     """A random network whose outputs start out close to the constant probabilities `class_shares`."""
     random = np.random.default_rng(seed)

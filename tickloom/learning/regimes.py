@@ -15,7 +15,8 @@ CURRENT_FEATURES = [f"{name}_lag_0" for name in FEATURE_SCALES]
 
 def assign_regimes(rows: DataFrame, count: int = 4, seed: int = 0) -> DataFrame:
     """Cluster labelled rows by their cleaned, standardised current features; `regime` 0 is the largest."""
-    points = rows.select("symbol", "datetime", "target", *[clean_feature(name).alias(name) for name in CURRENT_FEATURES])
+    cleaned = [clean_feature(name).alias(name) for name in CURRENT_FEATURES]
+    points = rows.select("symbol", "datetime", "target", *cleaned)
     if points.isEmpty():
         return points.withColumn("regime", F.lit(0))
     stages = [

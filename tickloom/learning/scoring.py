@@ -1,29 +1,31 @@
-"""Applying networks to feature rows."""
+"""Applying classifiers to feature rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from tickloom.defaults import CLASS_WEIGHTS, FEATURES, LABELS
-from tickloom.functions.features import assemble_features
+from tickloom.functions.features import feature_array
 from tickloom.functions.scores import LOGITS, PROBABILITIES, class_weight, cross_entropy, predict_class, softmax
 from tickloom.functions.stats import weighted_mean
+from tickloom.learning.batches import feature_matrix, other_columns
 from tickloom.learning.network import Network, logits
+from tickloom.schemas import DOUBLES, schema
 
+MAX_HELD_BYTES = 256 << 20
 
-def feature_matrix(features: pa.ListArray) -> np.ndarray:
-    """An Arrow column of feature arrays as a matrix, without copying."""
-    return features.flatten().to_numpy().reshape(-1, len(FEATURES))
+# Gives the three logits of each row of a feature matrix under a model's parameters.
+Forward = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def score(rows: DataFrame, network: Network) -> DataFrame:
-    """Replace the 40 feature columns by the network's logits and its `prediction`. Features are cleaned first."""
-    scored, (outputs,) = with_logits(rows, [network])
-    return scored.withColumns(dict(zip(LOGITS, outputs))).withColumn("prediction", predict_class()).drop("_logits")
+def score(rows: DataFrame, model: np.ndarray, forward: Forward = logits) -> DataFrame:
+    """Replace the 40 feature columns by the model's logits and its `prediction`. Features are cleaned first."""
+    scored, (outputs,) = with_logits(rows, [model], forward)
+    named = scored.select(*other_columns(rows), *[logit.alias(name) for name, logit in zip(LOGITS, outputs)])
+    return named.withColumn("prediction", predict_class())
 
 
 def with_probabilities(scored: DataFrame) -> DataFrame:
@@ -31,19 +33,50 @@ def with_probabilities(scored: DataFrame) -> DataFrame:
     return scored.withColumns(dict(zip(PROBABILITIES, softmax())))
 
 
-def with_logits(rows: DataFrame, networks: Sequence[Network]) -> tuple[DataFrame, list[list[Column]]]:
-    """Run several networks in one pass: the rows without their features, and each network's logit columns."""
+def with_logits(
+    rows: DataFrame, models: Sequence[np.ndarray], forward: Forward = logits
+) -> tuple[DataFrame, list[list[Column]]]:
+    """Run several models in one pass: the rows without their features, and each model's logit columns.
 
-    @F.arrow_udf(ArrayType(DoubleType()))
-    def run_networks(features: pa.Array) -> pa.Array:
-        outputs = np.hstack([logits(network, feature_matrix(features)) for network in networks])
-        return pa.ListArray.from_arrays(np.arange(len(outputs) + 1, dtype=np.int32) * outputs.shape[1], outputs.ravel())
+    Spark cannot move a filter below this step, so filter `rows` first.
+    """
 
-    scored = rows.withColumn("_logits", run_networks(assemble_features())).drop(*FEATURES)
-    starts = range(0, len(networks) * len(LABELS), len(LABELS))
+    def run_models(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Results are much smaller than the features and wait while those stream in:
+        # a worker's socket that is full in both directions at once can stall.
+        results, held = [], 0
+        for batch in batches:
+            matrix = feature_matrix(batch["_features"])
+            outputs = np.hstack([forward(model, matrix) for model in models])
+            ends = np.arange(len(outputs) + 1, dtype=np.int32) * outputs.shape[1]
+            others = batch.drop_columns("_features").take(np.arange(len(batch)))  # A copy frees the features.
+            results.append(others.append_column("_logits", pa.ListArray.from_arrays(ends, outputs.ravel())))
+            held += results[-1].nbytes
+            if held > MAX_HELD_BYTES:
+                yield from results
+                results, held = [], 0
+        yield from results
+
+    kept = rows.select(*other_columns(rows))
+    inputs = rows.select(*kept.columns, feature_array().alias("_features"))
+    scored = inputs.mapInArrow(run_models, schema(kept.schema, _logits=DOUBLES))
+    starts = range(0, len(models) * len(LABELS), len(LABELS))
     return scored, [[F.expr(f"_logits[{start + label}]") for label in LABELS] for start in starts]
 
 
+def score_each(rows: DataFrame, networks: Sequence[Network]) -> DataFrame:
+    """`score` under several networks: a row for each, with its `variant` number and the `first_prediction`.
+
+    That is what variant 0 predicts for the same row. The features are read and converted once.
+    """
+    scored, outputs = with_logits(rows, networks)
+    variants = scored.withColumn("first_prediction", predict_class(outputs[0])).withColumn(
+        "variant", F.explode(F.sequence(F.lit(0), F.lit(len(networks) - 1)))
+    )
+    own = {name: F.expr(f"_logits[variant * {len(LABELS)} + {label}]") for label, name in zip(LABELS, LOGITS)}
+    return variants.withColumns(own).withColumn("prediction", predict_class()).drop("_logits")
+
+
 def with_losses(rows: DataFrame, networks: dict[str, Network]) -> DataFrame:
     """Replace the features of labelled rows by their cross-entropy under each named network."""
     scored, outputs = with_logits(rows, list(networks.values()))
@@ -51,13 +84,17 @@ def with_losses(rows: DataFrame, networks: dict[str, Network]) -> DataFrame:
 
 
 def mean_losses(
-    rows: DataFrame, networks: Sequence[Network], keys: Sequence[str] = (), class_weights: Sequence[float] = CLASS_WEIGHTS
+    rows: DataFrame,
+    networks: Sequence[Network],
+    keys: Sequence[str] = (),
+    class_weights: Sequence[float] = CLASS_WEIGHTS,
 ) -> DataFrame:
     """Per group: `row_count`, and the class-weighted mean loss of each network as the array `losses`.
 
     All networks are summed in the same order, so equal networks tie exactly.
     """
     named = {f"loss_{index}": network for index, network in enumerate(networks)}
-    weighted = with_losses(rows, named).withColumn("weight", class_weight(weights=class_weights))
+    scored = with_losses(rows.select(*keys, "target", *FEATURES), named)
+    weighted = scored.withColumn("weight", class_weight(weights=class_weights))
     losses = F.array(*[weighted_mean(name, "weight") for name in named])
     return weighted.groupBy(*keys).agg(F.count("*").alias("row_count"), losses.alias("losses"))

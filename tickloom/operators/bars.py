@@ -38,9 +38,13 @@ def as_bar(copies: Column | int = 1) -> dict[str, Column]:
 
 def mergeable_bars(ticks: DataFrame, width_ms: int = BAR_MS) -> DataFrame:
     """`ohlcv_bars` that also name their `first_trade` and `last_trade`, which `merge_bars` needs."""
-    trade = F.struct(*schemas.TRADE_ORDER.names)
-    single = timed_ticks(ticks).withColumns({**as_bar(), "slot": floor_to("time_ms", width_ms), "trade": trade})
-    bars = single.groupBy("slot", "symbol").agg(*_combine_by_trade("trade", "trade"))
+    placed = {"slot": floor_to("time_ms", width_ms), "place": _place_in_slot(ticks, width_ms)}
+    trades = [
+        F.struct(*[extreme(field, "place").alias(field) for field in schemas.TRADE_ORDER.names]).alias(name)
+        for name, extreme in (("first_trade", F.min_by), ("last_trade", F.max_by))
+    ]
+    single = timed_ticks(ticks).withColumns(as_bar() | placed)
+    bars = single.groupBy("slot", "symbol").agg(*combine_bars("place", "place"), *trades)
     return bars.withColumn("datetime", from_epoch_ms("slot")).select(*schemas.MERGEABLE_BARS.names)
 
 
@@ -53,9 +57,10 @@ def ohlcv_bars(ticks: DataFrame, width_ms: int = BAR_MS) -> DataFrame:
     return mergeable_bars(ticks, width_ms).select(*schemas.BARS.names)
 
 
-def merge_bars(parts: DataFrame, *extra: Column) -> DataFrame:
-    """Combine `mergeable_bars` of separate sets of ticks into the bars of all those ticks."""
-    return parts.groupBy("datetime", "symbol").agg(*_combine_by_trade("first_trade", "last_trade"), *extra)
+def merge_bars(parts: DataFrame) -> DataFrame:
+    """Combine `mergeable_bars` of separate sets of ticks into the `ohlcv_bars` of all those ticks."""
+    merged = parts.groupBy("datetime", "symbol").agg(*combine_bars("first_trade", "last_trade"))
+    return merged.select(*schemas.BARS.names)
 
 
 def rollup_bars(bars: DataFrame, widths_seconds: Sequence[int], block_ms: int = HOUR_MS) -> DataFrame:
@@ -75,5 +80,14 @@ def rollup_bars(bars: DataFrame, widths_seconds: Sequence[int], block_ms: int =
     return rolled.withColumn("start", from_epoch_ms("start")).withColumnRenamed("start", "datetime")
 
 
-def _combine_by_trade(first: str, last: str) -> list[Column]:
-    return [*combine_bars(first, last), F.min(first).alias("first_trade"), F.max(last).alias("last_trade")]
+def _place_in_slot(ticks: DataFrame, width_ms: int) -> Column:
+    """What orders the ticks of a slot by time and then id.
+
+    As one integer it lets Spark aggregate by hashing, which is twice as fast as the sorting that a pair
+    needs. So the ids are checked for size first; Parquet answers that from its statistics.
+    """
+    id_bits = 63 - width_ms.bit_length()
+    trade_id = F.col("agg_trade_id")
+    if not ticks.isStreaming and ticks.where((trade_id < 0) | (trade_id >= 1 << id_bits)).isEmpty():
+        return F.shiftleft(F.pmod("time_ms", F.lit(width_ms)), id_bits) + trade_id
+    return F.struct(*schemas.TRADE_ORDER.names)

@@ -12,20 +12,27 @@ the data, and only the outline is ordered per symbol. It tells each block
 After that, blocks are independent: a lag or a lead is a slice of an array.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.defaults import DAY_MS, HOUR_MS, MINUTE_MS
 from tickloom.functions.clock import period_start
 from tickloom.operators import recurrences
+from tickloom.schemas import STRING, schema
 from tickloom.session import shuffle_partitions
 
 BLOCK_KEYS = ["symbol", "block"]
 MAX_BLOCK_ROWS = 100_000
+ROWS_PER_BATCH = 8_192
+
+# A column of a series, and how many rows ahead (behind, if negative) its value is taken.
+Pick = tuple[str, int]
 
 
 class Average(NamedTuple):
@@ -62,14 +69,44 @@ class Blocks:
         """Keep some blocks; their halos and averages still reflect the whole series."""
         return replace(self, frame=self.frame.where(condition))
 
-    def rows(self, *columns: str, **shifted: tuple[str, int]) -> DataFrame:
+    def rows(self, *columns: str, **shifted: Pick) -> DataFrame:
         """Unpack to one row per entry: `symbol`, `columns`, and each `name=(column, rows ahead)`."""
-        picks = {name: (name, 0) for name in columns} | shifted
-        if any(not -self.before <= ahead <= self.after for _, ahead in picks.values()):
-            raise ValueError(f"shifts must lie between {-self.before} and {self.after}")
+        picks = self._within_halo({name: (name, 0) for name in columns} | shifted)
         slices = ", ".join(f"slice(`{column}`, {self.before + 1 + ahead}, size)" for column, ahead in picks.values())
         return self.frame.selectExpr("symbol", f"inline(arrays_zip({slices})) AS ({', '.join(picks)})")
 
+    def wide_rows(self, picks: Mapping[str, Pick], required: Sequence[str]) -> DataFrame:
+        """`rows` for dozens of shifts, without the rows in which one of `required` is null.
+
+        Spark boxes each value when it zips arrays. Copying whole columns in Arrow is several times faster.
+        """
+        self._within_halo(picks)
+        before, halo = self.before, self.before + self.after
+        kinds = {column: self.frame.schema[column].dataType.elementType for column, _ in picks.values()}
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                entries = {column: batch[column].flatten() for column in kinds}
+                known = {column: values.is_valid().to_numpy(False) for column, values in entries.items()}
+                blocks = np.repeat(np.arange(len(batch)), batch["size"].to_numpy())
+                places = np.arange(len(blocks)) + blocks * halo + before
+                for start in range(0, len(places), ROWS_PER_BATCH):
+                    block, place = blocks[start : start + ROWS_PER_BATCH], places[start : start + ROWS_PER_BATCH]
+                    complete = np.ones(len(place), bool)
+                    for column, ahead in map(picks.get, required):
+                        complete &= known[column][place + ahead]
+                    place = place[complete]
+                    picked = {name: entries[column].take(place + ahead) for name, (column, ahead) in picks.items()}
+                    yield pa.record_batch({"symbol": batch["symbol"].take(block[complete]), **picked})
+
+        result = schema(symbol=STRING, **{name: kinds[column] for name, (column, _) in picks.items()})
+        return self.frame.select("symbol", "size", *kinds).mapInArrow(unpack, result)
+
+    def _within_halo(self, picks: Mapping[str, Pick]) -> Mapping[str, Pick]:
+        if any(not -self.before <= ahead <= self.after for _, ahead in picks.values()):
+            raise ValueError(f"shifts must lie between {-self.before} and {self.after}")
+        return picks
+
 
 def block_span(width_ms: int, max_rows: int = MAX_BLOCK_ROWS) -> int:
     """The longest of a day, an hour and a minute that holds at most `max_rows` bars of this width."""
@@ -116,7 +153,8 @@ def with_halo(
     outline = _outline(packed, max(before, 1), max(after, 2), averages, era)
     history = F.concat(F.array_repeat(F.lit(None), before), "history")
     future = F.concat("future", F.array_repeat(F.lit(None), after))
-    parts = [F.slice(history, -before, before)] * (before > 0) + [F.col("rows")] + [F.slice(future, 1, after)] * (after > 0)
+    halo_before = [F.slice(history, -before, before)] if before else []
+    parts = [*halo_before, "rows", F.slice(future, 1, after)]
     extended = packed.join(outline.hint("shuffle_hash"), BLOCK_KEYS).select(
         "symbol", "size", "start", *averages, F.concat(*parts).alias("rows")
     )
@@ -126,7 +164,8 @@ def with_halo(
         onwards = F.slice(f"rows.{average.column}", before + 1, F.col("size") + after)
         smoothed = recurrences.ewma(neighbour_values(onwards, average.value), name, 1 / average.period)
         arrays[name] = F.concat(F.array_repeat(F.lit(None), before), smoothed)
-    return Blocks(extended.select("symbol", "size", *[array.alias(name) for name, array in arrays.items()]), before, after)
+    linked = extended.select("symbol", "size", *[array.alias(name) for name, array in arrays.items()])
+    return Blocks(linked, before, after)
 
 
 def neighbour_values(array: Column, value: Callable[[Column, Column], Column]) -> Column:

@@ -66,7 +66,8 @@ def cross_correlations(
     """
     tiles = _tiles(second_returns(bars), seconds_per_tile, symbols_per_tile)
     left = tiles.select("period", "tile", F.col("returns").alias("left"))
-    right = tiles.select("period", F.explode(F.sequence(F.lit(0), "tile")).alias("tile"), F.col("returns").alias("right"))
+    partners = F.explode(F.sequence(F.lit(0), "tile"))
+    right = tiles.select("period", partners.alias("tile"), F.col("returns").alias("right"))
     spread = right.repartition(shuffle_partitions(bars.sparkSession), "period", "tile")
     moments = left.join(spread, ["period", "tile"]).select("left", "right").mapInArrow(_multiply_tiles, TILE_MOMENTS)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.defaults import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
+from tickloom.defaults import HOUR_MS, MINUTE_MS, SECOND_MS
 from tickloom.functions import each_of
 from tickloom.functions.clock import floor_to, from_epoch_ms, milliseconds, period_start, trade_date
 from tickloom.functions.prices import BASIS_POINTS, flow_imbalance
@@ -140,20 +140,20 @@ def active_seconds(ticks: DataFrame) -> DataFrame:
     )
 
 
-def daily_bursts(seconds: DataFrame) -> DataFrame:
-    """The bursts in one or several sets of `active_seconds`, cut at midnight."""
+def hourly_bursts(seconds: DataFrame) -> DataFrame:
+    """The bursts in one or several sets of `active_seconds`, cut at each full hour."""
     rule = _burst_rule()
     merged = (
         seconds.withColumn("second", period_start("start_time", BURST_GAP_MS))
         .groupBy("symbol", "second")
         .agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), *rule.measures)
     )
-    return runs_within_blocks(merged.withColumn("block", period_start("second", DAY_MS)), rule).drop("block")
+    return runs_within_blocks(merged.withColumn("block", period_start("second", HOUR_MS)), rule).drop("block")
 
 
-def join_bursts(daily: DataFrame) -> DataFrame:
-    """Rejoin the `daily_bursts` that run across midnight."""
-    return join_across_blocks(daily.withColumn("block", period_start("start_time", DAY_MS)), _burst_rule())
+def join_bursts(hourly: DataFrame) -> DataFrame:
+    """Rejoin the `hourly_bursts` that run across a full hour."""
+    return join_across_blocks(hourly.withColumn("block", period_start("start_time", HOUR_MS)), _burst_rule())
 
 
 def _burst_rule() -> RunRule:

@@ -72,6 +72,26 @@ def label_balance(bars: DataFrame, lookaheads: Sequence[int], thresholds_bp: Seq
     return rows.groupBy("symbol").agg(F.array(*cells).alias("cells")).select("symbol", F.inline("cells").alias(*names))
 
 
+def single_precision_labels(
+    bars: DataFrame, lookahead: int = LOOKAHEAD, threshold: float = LABEL_THRESHOLD
+) -> DataFrame:
+    """Per symbol and month, what storing the closes in single precision would do to the labelled bars.
+
+    `changed_labels` get another class, and `lost_moves` are price changes that vanish altogether.
+    """
+    close, future = (F.col(name).cast("float").cast("double") for name in CLOSES)
+    return (
+        forward_labels(bars, lookahead, threshold)
+        .groupBy("symbol", month_start().alias("month"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(direction_label(close, future, threshold) != F.col("target")).alias("changed_labels"),
+            F.count_if((close == future) & (F.col("close") != F.col("future_close"))).alias("lost_moves"),
+            F.max(F.abs(close - F.col("close"))).alias("largest_error"),
+        )
+    )
+
+
 def label_thresholds(bars: DataFrame, wait_percents: Sequence[int], lookahead: int = LOOKAHEAD) -> DataFrame:
     """Per symbol, about which `threshold` would leave `wait_percent` of its bars in the wait class."""
     rows = with_future_close(bars, lookahead).where((F.col("close") > 0) & (F.col("future_close") > 0))

@@ -26,7 +26,8 @@ def unpack_scores(log: DataFrame) -> DataFrame:
     """A log of model outputs as scored rows. Unless all its logits are finite, a row has none and no prediction."""
     logits = [F.get("logits", label).cast("double") for label in LABELS]
     usable = reduce(operator.and_, map(is_finite, logits))
-    rows = log.select(*SCORE_KEYS, "target", *[F.when(usable, logit).alias(name) for name, logit in zip(LOGITS, logits)])
+    kept = [F.when(usable, logit).alias(name) for name, logit in zip(LOGITS, logits)]
+    rows = log.select(*SCORE_KEYS, "target", *kept)
     return rows.withColumn("prediction", predict_class())
 
 
@@ -103,7 +104,8 @@ def confidence_sweep(scored: DataFrame, keys: Sequence[str], min_percents: Seque
     confidence = F.greatest(*softmax())
     reached = F.coalesce(*[F.when(F.col("confidence") >= p / 100, p) for p in sorted(min_percents, reverse=True)])
     cells = scored.withColumn("confidence", confidence).groupBy(*keys, "target", "prediction", reached.alias("reached"))
-    grid = cells.count().withColumn("label", each_of([BUY, SELL], "tinyint")).withColumn("min_percent", each_of(min_percents))
+    by_label = cells.count().withColumn("label", each_of([BUY, SELL], "tinyint"))
+    grid = by_label.withColumn("min_percent", each_of(min_percents))
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -147,11 +149,23 @@ def class_auc(log: DataFrame) -> DataFrame:
     )
 
 
-def daily_health(scored: DataFrame) -> DataFrame:
-    """Per model and `score_date` of labelled rows: usable and unusable counts, accuracy and weighted loss."""
+def daily_sums(scored: DataFrame) -> DataFrame:
+    """Per model and `score_date` of labelled rows, the sums from which `daily_health` follows."""
+    weight = F.when(F.col("prediction").isNotNull(), class_weight())
     return scored.groupBy("model_name", F.col("datetime").cast("date").alias("score_date")).agg(
         F.count("prediction").alias("row_count"),
         F.count_if(F.col("prediction").isNull()).alias("unusable_rows"),
-        accuracy().alias("accuracy"),
-        weighted_loss().alias("weighted_loss"),
+        F.count_if(F.col("prediction") == F.col("target")).alias("correct"),
+        F.sum(weight * cross_entropy()).alias("loss"),
+        F.sum(weight).alias("weight"),
+    )
+
+
+def daily_health(sums: DataFrame) -> DataFrame:
+    """Combine the `daily_sums` of separate rows into usable and unusable counts, accuracy and weighted loss."""
+    return sums.groupBy("model_name", "score_date").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("unusable_rows").alias("unusable_rows"),
+        F.try_divide(F.sum("correct"), F.sum("row_count")).alias("accuracy"),
+        F.try_divide(F.sum("loss"), F.sum("weight")).alias("weighted_loss"),
     )

@@ -9,11 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from tickloom.functions import ColumnOrName
-
-DOUBLES = ArrayType(DoubleType())
+from tickloom.schemas import DOUBLES
 
 
 def linear_scan(keep: np.ndarray, add: np.ndarray) -> np.ndarray:

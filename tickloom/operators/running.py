@@ -12,25 +12,32 @@ MAX_VALUE_BLOCKS = 20_000
 
 
 def with_totals_before(
-    rows: DataFrame, value: Column, order: Sequence[Column | str], groups: Mapping[str, Sequence[str]]
+    rows: DataFrame,
+    value: Column,
+    order: Sequence[Column | str],
+    groups: Mapping[str, Sequence[str]],
+    blocks: Sequence[str] = ("block",),
 ) -> DataFrame:
     """For each `name: keys` of `groups`, add the sum of `value` over the earlier rows with the same keys.
 
-    `rows` has a column `block` that cuts `order` into consecutive pieces of moderate size. Rows are
-    summed inside their block; only one total per block passes through a window over the whole group.
+    The first of the columns `blocks` cuts `order` into consecutive pieces, and each further one cuts those
+    again. Rows are summed inside their smallest piece, and only one total per piece goes up a level.
+    Rows with a null key or block are left out.
     """
-    block_keys = [*dict.fromkeys(key for keys in groups.values() for key in keys), "block"]
-    rows = rows.withColumn("_value", value)
-
-    def earlier(keys: Sequence[str], ordering: Sequence[Column | str]) -> Column:
-        frame = Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("_value").over(frame), F.lit(0))
-
-    block_totals = rows.groupBy(*block_keys).agg(F.sum("_value").alias("_value"))
-    offsets = block_totals.select(*block_keys, *[earlier(keys, ["block"]).alias(name) for name, keys in groups.items()])
-    local = rows.withColumn("_value", earlier(block_keys, order))
-    totals = {name: F.col(name) + F.col("_value") for name in groups}
-    return local.join(offsets, block_keys).withColumns(totals).drop("_value")
+
+    def earlier(keys: Sequence[str]) -> Column:
+        frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(frame), F.lit(0))
+
+    if not blocks:
+        return rows.withColumns({name: earlier(keys) for name, keys in groups.items()})
+    piece = [*dict.fromkeys(key for keys in groups.values() for key in keys), *blocks]
+    # With the join's filter stated here, both of its sides have the same input and Spark computes that once.
+    rows = rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in piece))
+    totals = rows.groupBy(*piece).agg(F.sum(value).alias("_total"))
+    offsets = with_totals_before(totals, F.col("_total"), blocks[-1:], groups, blocks[:-1]).drop("_total")
+    summed = rows.withColumn("_inside", earlier(piece)).join(offsets.hint("shuffle_hash"), piece)
+    return summed.withColumns({name: F.col(name) + F.col("_inside") for name in groups}).drop("_inside")
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -8,11 +8,12 @@ from tickloom.functions.clock import floor_to, from_epoch_ms
 from tickloom.functions.trades import is_priced_trade
 from tickloom.operators.bars import as_bar, combine_bars
 from tickloom.operators.running import with_totals_before
-from tickloom.operators.ticks import timed_ticks
+from tickloom.operators.ticks import IDS_PER_BLOCK, timed_ticks
 
 # Quantities within a thousandth of each other share a block when the median is looked for.
 QUANTITY_BLOCKS_PER_LOG = 1_024
 PIECES_PER_ARRAY = 65_536
+MAX_BLOCK_TICKS = 1_000_000
 
 
 def median_quantities(ticks: DataFrame) -> DataFrame:
@@ -25,16 +26,23 @@ def median_quantities(ticks: DataFrame) -> DataFrame:
     return ranked.join(halves, "symbol").where(holds_middle).select("symbol", F.col("quantity").alias("median"))
 
 
-def volume_bars(ticks: DataFrame, medians_per_bar: int = 100, block_ms: int = MINUTE_MS) -> DataFrame:
+def volume_bars(
+    ticks: DataFrame, medians_per_bar: int = 100, block_ms: int = MINUTE_MS, max_block_ticks: int = MAX_BLOCK_TICKS
+) -> DataFrame:
     """Cut each symbol's priced trades into bars of `medians_per_bar` times its median quantity.
 
     A tick belongs whole to the bar in which the volume before it ends, so large ticks skip numbers.
+    That volume is summed by time block. If a block is crowded, blocks are cut again by millisecond and id.
     """
-    priced = timed_ticks(ticks.where(is_priced_trade()))
+    priced = timed_ticks(ticks.where(is_priced_trade())).withColumn("block", floor_to("time_ms", block_ms))
+    crowded = priced.groupBy("symbol", "block").count().where(F.col("count") > max_block_ticks)
+    blocks = ["block"] if crowded.isEmpty() else ["block", "moment"]
+
     order = ["time_ms", "agg_trade_id"]
-    trades = priced.groupBy("symbol", *order, "price", "quantity", "is_buyer_maker").agg(F.count("*").alias("copies"))
-    blocked = trades.withColumn("block", floor_to("time_ms", block_ms))
-    placed = with_totals_before(blocked, F.col("quantity") * F.col("copies"), order, {"before": ["symbol"]})
+    trades = priced.groupBy("symbol", "block", *order, "price", "quantity", "is_buyer_maker").agg(
+        F.count("*").alias("copies"), F.struct("time_ms", floor_to("agg_trade_id", IDS_PER_BLOCK)).alias("moment")
+    )
+    placed = with_totals_before(trades, F.col("quantity") * F.col("copies"), order, {"before": ["symbol"]}, blocks)
     sizes = median_quantities(priced).select("symbol", (F.col("median") * medians_per_bar).alias("bar_size"))
     pieces = _copies_per_bar(placed.join(sizes, "symbol")).withColumns(as_bar(F.col("copies")))
     return pieces.groupBy("symbol", "bar_no").agg(
@@ -59,7 +67,8 @@ def _copies_per_bar(trades: DataFrame) -> DataFrame:
     # A piece is one bar, or one copy where a single copy is larger than a bar.
     counted = trades.withColumn("last_piece", F.least(copies - 1, bar_of(copies - 1) - bar_of(0)))
     coarse = counted.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece, F.lit(PIECES_PER_ARRAY))))
-    pieces = coarse.withColumn("piece", F.explode(F.sequence(piece, F.least(piece + (PIECES_PER_ARRAY - 1), last_piece))))
+    array_end = F.least(piece + (PIECES_PER_ARRAY - 1), last_piece)
+    pieces = coarse.withColumn("piece", F.explode(F.sequence(piece, array_end)))
     is_large = quantity >= size
     return pieces.withColumns(
         {

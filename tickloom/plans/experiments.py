@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.defaults import EPOCHS, LOOKAHEAD_MS, TRAINING_YEARS, VALIDATION_SHARE
 from tickloom.functions.clock import midnight, milliseconds
-from tickloom.functions.scores import LOGITS, predict_class
-from tickloom.learning.linear import fit_linear, linear_probabilities
+from tickloom.functions.scores import LOGITS
+from tickloom.learning.linear import fit_linear, linear_logits
 from tickloom.learning.regimes import assign_regimes, regime_profiles
-from tickloom.learning.scoring import score, with_logits, with_probabilities
+from tickloom.learning.scoring import score, score_each, with_probabilities
 from tickloom.learning.training import fit_networks
 from tickloom.operators.metrics import class_report, weighted_loss
 from tickloom.operators.splits import TRAIN, VALIDATION, find_split
 from tickloom.session import small_frame
+from tickloom.sources.checkpoints import load_linear, save_linear
 from tickloom.sources.tables import keep_report, training_table
 
 FOLDS_AT_ONCE = 4
@@ -44,9 +45,9 @@ def fit_linear_baseline(
     table = training_table(spark, training_path)
     rows = table.read_years(years)
     split = find_split(rows, years, validation_share)
-    model = fit_linear(rows.where(split.holds(TRAIN)))
-    model.save(model_path)
-    return linear_probabilities(table.read().withColumn("split", split.label()), model)
+    save_linear(spark, model_path, fit_linear(rows.where(split.holds(TRAIN))))
+    scored = score(table.read(), load_linear(spark, model_path), linear_logits)
+    return with_probabilities(scored.withColumn("split", split.label()))
 
 
 def compare_class_weights(
@@ -61,10 +62,8 @@ def compare_class_weights(
     rows = training_table(spark, training_path).read_years(years)
     split = find_split(rows, years, validation_share)
     networks = fit_networks(rows.where(split.holds(TRAIN)), epochs, [(1, weight, weight) for weight in signal_weights])
-    scored, outputs = with_logits(rows.where(split.holds(VALIDATION)), networks)
-    choices = [F.struct(F.lit(weight), predict_class(logits)) for weight, logits in zip(signal_weights, outputs)]
-    predictions = scored.select("target", F.inline(F.array(*choices)).alias("signal_weight", "prediction"))
-    return class_report(predictions, ["signal_weight"])
+    report = class_report(score_each(rows.where(split.holds(VALIDATION)), networks), ["variant"])
+    return report.withColumn("signal_weight", F.get(F.lit(list(signal_weights)), "variant")).drop("variant")
 
 
 def walk_forward(spark: SparkSession, training_path: str, output_folder: str, epochs: int = EPOCHS) -> DataFrame:

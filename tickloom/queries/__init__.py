@@ -5,13 +5,28 @@ shared folder, and returns what it reads back. Each `NAME_sql` module states in
 what the runs of `NAME` must return; the tests compare the two.
 """
 
+import inspect
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.folders import work_folder
 from tickloom.sources.tables import Table
 
+AREAS = ("ingest", "ticks", "bars", "indicators", "labels", "training_data", "models", "scores", "streams")
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every run of this package by its name."""
+    modules = [import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def working_copy(open_table: Callable[[SparkSession, str], Table], rows: DataFrame, purpose: str) -> Table:
     """A new partitioned table that holds `rows`, for a job that updates a table in place."""

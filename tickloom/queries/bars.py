@@ -38,7 +38,8 @@ def resume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_bar_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the absent months and rebuild each symbol's last stored one; one row per symbol and month."""
     table = working_copy(bar_table, load(spark, data_dir, "stored_bars"), "backfilled-bars")
-    built = jobs.backfill_bars(spark, table_path(data_dir, "trade_ticks"), table.path).select(*months.MONTH_KEYS, "action")
+    report = jobs.backfill_bars(spark, table_path(data_dir, "trade_ticks"), table.path)
+    built = report.select(*months.MONTH_KEYS, "action")
     return built.join(months.month_totals(table.read()), months.MONTH_KEYS, "right").fillna({"action": "kept"})
 
 

@@ -1,6 +1,14 @@
 """DuckDB statements of building, maintaining and checking bars."""
 
-from tickloom.queries.common_sql import BAR_OF_TICKS, BUILT_BARS, MONTH, MONTH_GRID, TIMED_TICKS, dense_bars, traded_bars
+from tickloom.queries.common_sql import (
+    BAR_OF_TICKS,
+    BUILT_BARS,
+    MONTH,
+    MONTH_GRID,
+    TIMED_TICKS,
+    dense_bars,
+    traded_bars,
+)
 
 OHLCV_BARS_SQL = f"WITH {TIMED_TICKS}, {traded_bars()} SELECT * FROM traded"
 
@@ -9,7 +17,9 @@ BUILD_BARS_SQL = f"WITH {BUILT_BARS} SELECT * EXCLUDE (was_missing) FROM dense"
 RESUME_BARS_SQL = f"""
 WITH {TIMED_TICKS},
 marks AS (SELECT symbol, max({MONTH}) AS mark, last(close ORDER BY datetime) AS carried FROM stored_bars GROUP BY 1),
-later AS (SELECT * FROM timed LEFT JOIN marks USING (symbol) WHERE mark IS NULL OR date_trunc('month', trade_time) > mark),
+later AS (
+    SELECT * FROM timed LEFT JOIN marks USING (symbol) WHERE mark IS NULL OR date_trunc('month', trade_time) > mark
+),
 {traded_bars(ticks="later")}, {MONTH_GRID}, {dense_bars("(SELECT carried FROM marks WHERE marks.symbol = grid.symbol)")}
 SELECT * EXCLUDE (was_missing) FROM dense"""
 
@@ -62,7 +72,9 @@ GROUP BY 1, 2, 3"""
 
 VOLUME_BARS_SQL = f"""
 WITH {TIMED_TICKS},
-sizes AS (SELECT symbol, 100 * list(quantity ORDER BY quantity)[(count(*) + 1) // 2] AS bar_size FROM priced GROUP BY 1),
+sizes AS (
+    SELECT symbol, 100 * list(quantity ORDER BY quantity)[(count(*) + 1) // 2] AS bar_size FROM priced GROUP BY 1
+),
 placed AS (
     SELECT *, coalesce(sum(quantity) OVER (PARTITION BY symbol ORDER BY ms, agg_trade_id
                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS volume_before
@@ -79,7 +91,8 @@ WITH steps AS (
     FROM stored_bars
 ),
 expected AS (
-    SELECT symbol, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM steps GROUP BY 1
+    SELECT symbol, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
+    FROM steps GROUP BY 1
 )
 SELECT symbol, month, count(datetime) AS row_count, count(datetime) - count(close) AS null_closes,
        count(*) FILTER (step <> 100000) AS irregular_intervals, 0 AS missing_columns,
@@ -88,7 +101,8 @@ FROM expected LEFT JOIN steps USING (symbol, month) GROUP BY 1, 2"""
 
 MONTH_HANDOVER_SQL = f"""
 SELECT *, lag(last_close IGNORE NULLS) OVER w AS carried_close,
-       (epoch_us(first_bar) - epoch_us(lag(last_bar) OVER w)) // 1000 AS seam_ms, lead(month) OVER w IS NULL AS is_latest
+       (epoch_us(first_bar) - epoch_us(lag(last_bar) OVER w)) // 1000 AS seam_ms,
+       lead(month) OVER w IS NULL AS is_latest
 FROM (SELECT symbol, {MONTH} AS month, min(datetime) AS first_bar, max(datetime) AS last_bar,
              last(close ORDER BY datetime) AS last_close
       FROM stored_bars GROUP BY 1, 2)

@@ -161,7 +161,8 @@ feature_rows AS (
 def network_outputs(rows: str, epochs: str = "SELECT max(epoch) AS epoch FROM model_weights") -> str:
     """`outputs`: the feature `rows` with the `logits` of each of the saved `epochs`."""
     tensors = [f"layer{layer}.{name}" for layer in range(1, 5) for name in ("weight", "bias")]
-    tensors += [f"bn{layer}.{name}" for layer in range(1, 4) for name in ("weight", "bias", "running_mean", "running_var")]
+    norm_tensors = ("weight", "bias", "running_mean", "running_var")
+    tensors += [f"bn{layer}.{name}" for layer in range(1, 4) for name in norm_tensors]
     steps = [
         f"""networks AS (PIVOT (SELECT epoch, tensor_name, weights::DOUBLE[] AS weights FROM model_weights)
             ON tensor_name IN ({", ".join(f"'{name}'" for name in tensors)}) USING first(weights))""",

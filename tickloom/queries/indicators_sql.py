@@ -10,7 +10,8 @@ SELECT symbol, datetime, CASE WHEN position >= 13 THEN fast.y END AS ewma_fast,
        CASE WHEN position >= 599 THEN slow.y END AS ewma_slow
 FROM series JOIN fast USING (symbol, datetime) JOIN slow USING (symbol, datetime)"""
 
-RELATIVE_STRENGTH_SQL = f"WITH {series_of()}, {INDICATORS} SELECT symbol, datetime, avg_gain, avg_loss, rsi FROM indicators"
+RELATIVE_STRENGTH_SQL = f"""
+WITH {series_of()}, {INDICATORS} SELECT symbol, datetime, avg_gain, avg_loss, rsi FROM indicators"""
 
 ROLLING_VOLATILITY_SQL = f"WITH {series_of()}, {INDICATORS} SELECT symbol, datetime, volatility FROM indicators"
 
@@ -29,7 +30,8 @@ moves AS (
     FROM prices now JOIN prices earlier ON now.symbol = earlier.symbol AND now.second = earlier.second + 1
 )
 SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS seconds,
-       CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value) THEN corr(a.value, b.value) END AS correlation
+       CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+            THEN corr(a.value, b.value) END AS correlation
 FROM moves a JOIN moves b ON a.second = b.second AND a.symbol < b.symbol GROUP BY 1, 2 HAVING count(*) >= 10"""
 
 RETURN_AUTOCORRELATION_SQL = f"""

@@ -36,7 +36,8 @@ days AS (
 ),
 stretches AS (
     SELECT *, count(*) OVER (PARTITION BY symbol, state, stretch) AS length
-    FROM (SELECT *, archive_date - (row_number() OVER (PARTITION BY symbol, state ORDER BY archive_date))::INT AS stretch
+    FROM (SELECT *,
+                 archive_date - (row_number() OVER (PARTITION BY symbol, state ORDER BY archive_date))::INT AS stretch
           FROM days)
 )
 SELECT symbol, count(*) AS requested_days, count(*) FILTER (state = 'stored') AS stored_days,

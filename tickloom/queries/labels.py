@@ -14,7 +14,13 @@ def forward_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_balance_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's class balance for three lookaheads and three thresholds."""
-    return labels.label_balance(load(spark, data_dir, "stored_bars"), lookaheads=(10, 50, 250), thresholds_bp=(2, 5, 10))
+    bars = load(spark, data_dir, "stored_bars")
+    return labels.label_balance(bars, lookaheads=(10, 50, 250), thresholds_bp=(2, 5, 10))
+
+
+def single_precision_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many labels would change if the bar table kept its closes in single precision to save space."""
+    return labels.single_precision_labels(load(spark, data_dir, "stored_bars"))
 
 
 def approx_label_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +45,5 @@ def largest_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the price did after each kind of live signal of each deployed model."""
-    return labels.signal_outcomes(live_signals(load(spark, data_dir, "scored_rows")), load(spark, data_dir, "stored_bars"))
+    signals = live_signals(load(spark, data_dir, "scored_rows"))
+    return labels.signal_outcomes(signals, load(spark, data_dir, "stored_bars"))

@@ -1,6 +1,6 @@
 """DuckDB statements of the label and the studies around it."""
 
-from tickloom.queries.common_sql import CLASS_COUNTS, INDICATORS, SCORES, series_of
+from tickloom.queries.common_sql import CLASS_COUNTS, INDICATORS, LABEL, MONTH, SCORES, series_of
 
 FORWARD_LABELS_SQL = f"""
 WITH {series_of()} SELECT symbol, datetime, close, future_close, target FROM series WHERE future_close IS NOT NULL"""
@@ -8,7 +8,8 @@ WITH {series_of()} SELECT symbol, datetime, close, future_close, target FROM ser
 LABEL_BALANCE_GRID_SQL = f"""
 WITH {series_of()},
 futures AS (
-    SELECT symbol, close, lookahead, lead(close, lookahead) OVER (PARTITION BY symbol, run, lookahead ORDER BY datetime) AS f
+    SELECT symbol, close, lookahead,
+           lead(close, lookahead) OVER (PARTITION BY symbol, run, lookahead ORDER BY datetime) AS f
     FROM (SELECT *, unnest([10, 50, 250]) AS lookahead FROM series)
 ),
 labels AS (
@@ -19,6 +20,18 @@ labels AS (
 SELECT symbol, lookahead, threshold_bp, {CLASS_COUNTS}, count(*) FILTER (f IS NULL) AS tail_rows
 FROM labels GROUP BY 1, 2, 3"""
 
+SINGLE_PRECISION_LABELS_SQL = f"""
+WITH {series_of()},
+narrowed AS (
+    SELECT * REPLACE (close::FLOAT::DOUBLE AS close, future_close::FLOAT::DOUBLE AS future_close),
+           series.close AS exact, series.future_close AS exact_future
+    FROM series WHERE series.future_close IS NOT NULL
+)
+SELECT symbol, {MONTH} AS month, count(*) AS row_count, count(*) FILTER ({LABEL} <> target) AS changed_labels,
+       count(*) FILTER (close = future_close AND exact <> exact_future) AS lost_moves,
+       max(abs(close - exact)) AS largest_error
+FROM narrowed GROUP BY 1, 2"""
+
 INDICATOR_ZONE_OUTCOMES_SQL = f"""
 WITH {series_of()}, {INDICATORS}
 SELECT symbol,
@@ -45,14 +58,17 @@ WITH bars AS (SELECT DISTINCT symbol, datetime, close FROM stored_bars WHERE clo
 moves AS (
     SELECT a.*, date_trunc('month', a.datetime)::DATE AS month, b.close AS future_close,
            10000 * (b.close / a.close - 1) AS move_bp
-    FROM bars a JOIN bars b ON a.symbol = b.symbol AND b.datetime = a.datetime + INTERVAL 5 SECOND AND a.close <> b.close
+    FROM bars a JOIN bars b ON a.symbol = b.symbol AND b.datetime = a.datetime + INTERVAL 5 SECOND
+    WHERE a.close <> b.close
 )
-SELECT symbol, month, (row_number() OVER (PARTITION BY symbol, month ORDER BY abs(move_bp) DESC, datetime))::INT AS place,
+SELECT symbol, month,
+       (row_number() OVER (PARTITION BY symbol, month ORDER BY abs(move_bp) DESC, datetime))::INT AS place,
        datetime, close, future_close, move_bp
 FROM moves QUALIFY place <= 10"""
 
 SIGNAL_OUTCOMES_SQL = f"""
 WITH {series_of()}, {SCORES}
-SELECT model_name, prediction, count(*) AS signals, {CLASS_COUNTS}, avg(10000 * (future_close / close - 1)) AS mean_move_bp
+SELECT model_name, prediction, count(*) AS signals, {CLASS_COUNTS},
+       avg(10000 * (future_close / close - 1)) AS mean_move_bp
 FROM live LEFT JOIN (SELECT * FROM series WHERE close > 0 AND future_close IS NOT NULL) USING (symbol, datetime)
 GROUP BY 1, 2"""

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.scores import LOGITS, PROBABILITIES
+from tickloom.learning import sensitivity
+from tickloom.learning.network import Network
 from tickloom.learning.scoring import score
 from tickloom.operators.bars import BAR_KEYS
 from tickloom.plans import end_to_end, experiments, models
@@ -40,8 +42,8 @@ def select_best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest saved network's logits and predicted class for every training row."""
-    network = load_checkpoint(spark, table_path(data_dir, "model_weights")).network
-    return score(load(spark, data_dir, "training_rows"), network).select(*BAR_KEYS, *LOGITS, "prediction", "target")
+    scored = score(load(spark, data_dir, "training_rows"), _saved_network(spark, data_dir))
+    return scored.select(*BAR_KEYS, *LOGITS, "prediction", "target")
 
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +51,17 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.evaluate_model(spark, table_path(data_dir, "model_weights"), table_path(data_dir, "training_rows"))
 
 
+def input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the latest saved network loses without each indicator, and without each of its ten lags."""
+    return sensitivity.input_importance(load(spark, data_dir, "training_rows"), _saved_network(spark, data_dir))
+
+
+def fixed_point_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many signals change when hardware keeps only 4 to 16 binary places of the exported parameters."""
+    rows, network = load(spark, data_dir, "training_rows"), _saved_network(spark, data_dir)
+    return sensitivity.fixed_point_agreement(rows, network, fraction_bits=(4, 6, 8, 12, 16))
+
+
 def ticks_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score raw ticks end to end with the latest saved network; one row per signal."""
     ticks, model = table_path(data_dir, "trade_ticks"), table_path(data_dir, "model_weights")
@@ -57,7 +70,8 @@ def ticks_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the linear classifier that the network has to beat; one row per training row with its probabilities."""
-    scored = experiments.fit_linear_baseline(spark, table_path(data_dir, "training_rows"), work_folder(spark, "baseline"))
+    training = table_path(data_dir, "training_rows")
+    scored = experiments.fit_linear_baseline(spark, training, work_folder(spark, "baseline"))
     return scored.select(*SPLIT_ROW, *PROBABILITIES)
 
 
@@ -77,3 +91,7 @@ def cluster_market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's label and its one of four market regimes."""
     assigned = experiments.cluster_regimes(spark, table_path(data_dir, "training_rows"), work_folder(spark, "regimes"))
     return assigned.select(*BAR_KEYS, "target", "regime")
+
+
+def _saved_network(spark: SparkSession, data_dir: str) -> Network:
+    return load_checkpoint(spark, table_path(data_dir, "model_weights")).network

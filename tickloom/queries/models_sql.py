@@ -18,7 +18,9 @@ WITH {network_outputs("training_rows")} SELECT symbol, datetime, {SIGNAL_COLUMNS
 
 EVALUATE_MODEL_SQL = f"""
 WITH {network_outputs("training_rows")},
-judged AS (SELECT {MONTH} AS month, target AS truth, {PREDICTION} AS prediction, unnest([0, 1, 2]) AS label FROM outputs)
+judged AS (
+    SELECT {MONTH} AS month, target AS truth, {PREDICTION} AS prediction, unnest([0, 1, 2]) AS label FROM outputs
+)
 SELECT month, label::TINYINT AS target, count(*) FILTER (truth = label AND prediction = 0) AS predicted_wait,
        count(*) FILTER (truth = label AND prediction = 1) AS predicted_buy,
        count(*) FILTER (truth = label AND prediction = 2) AS predicted_sell,

@@ -14,7 +14,8 @@ FROM cells LEFT JOIN labelled USING (model_name, target, prediction) GROUP BY AL
 PRECISION_RECALL_BY_SYMBOL_SQL = f"""
 WITH {SCORES}
 SELECT model_name, symbol, label, count(*) FILTER (target = label) AS support,
-       count(*) FILTER (prediction = label) AS predicted, count(*) FILTER (target = label AND prediction = label) AS correct,
+       count(*) FILTER (prediction = label) AS predicted,
+       count(*) FILTER (target = label AND prediction = label) AS correct,
        correct / greatest(predicted, 1) AS precision, correct / greatest(support, 1) AS recall,
        avg((target = prediction)::INT) AS accuracy
 FROM (SELECT *, unnest([0, 1, 2])::TINYINT AS label FROM labelled) GROUP BY 1, 2, 3"""
@@ -22,7 +23,8 @@ FROM (SELECT *, unnest([0, 1, 2])::TINYINT AS label FROM labelled) GROUP BY 1, 2
 WEIGHTED_LOG_LOSS_SQL = f"""
 WITH {SCORES},
 batches AS (
-    SELECT model_name, month, position // 4096 AS batch, count(*) AS size, sum(weight * loss) AS loss, sum(weight) AS weight
+    SELECT model_name, month, position // 4096 AS batch, count(*) AS size,
+           sum(weight * loss) AS loss, sum(weight) AS weight
     FROM (SELECT *, {MONTH} AS month,
                  row_number() OVER (PARTITION BY model_name, {MONTH} ORDER BY datetime, symbol) - 1 AS position
           FROM labelled)

@@ -59,12 +59,14 @@ def stream_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_delayed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the true class to live scores once the bar five seconds later has arrived."""
     job = DelayedLabels(spark, work_folder(spark, "delayed-labels"))
-    return job.catch_up(job.feed(load_stream(spark, data_dir, "scored_rows"), load_stream(spark, data_dir, "stored_bars")))
+    scores, bars = load_stream(spark, data_dir, "scored_rows"), load_stream(spark, data_dir, "stored_bars")
+    return job.catch_up(job.feed(scores, bars))
 
 
 def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each deployed model's daily accuracy, loss and count of unusable outputs current."""
-    return ModelMetrics(spark, work_folder(spark, "model-metrics")).catch_up(load_stream(spark, data_dir, "scored_rows"))
+    job = ModelMetrics(spark, work_folder(spark, "model-metrics"))
+    return job.catch_up(load_stream(spark, data_dir, "scored_rows"))
 
 
 def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:

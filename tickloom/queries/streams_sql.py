@@ -18,7 +18,8 @@ FROM timed WHERE ms IS NOT NULL"""
 
 FLOW_IMBALANCE_SQL = f"""
 WITH {TIMED_TICKS}
-SELECT symbol, epoch_ms(ms - ms % 2000 - back) AS period_start, count(*) AS trades, coalesce(sum(quantity), 0) AS volume,
+SELECT symbol, epoch_ms(ms - ms % 2000 - back) AS period_start, count(*) AS trades,
+       coalesce(sum(quantity), 0) AS volume,
        coalesce(sum(signed), 0) AS delta_volume, CASE WHEN volume > 0 THEN delta_volume / volume ELSE 0 END AS ofi
 FROM (SELECT *, unnest(range(0, 10000, 2000)) AS back FROM timed WHERE ms IS NOT NULL) GROUP BY 1, 2"""
 
@@ -36,7 +37,8 @@ INDICATORS_SQL = f"""
 WITH {series_of()}, {INDICATORS} SELECT symbol, datetime, log_return, ofi, rsi, volatility FROM indicators"""
 
 SIGNALS_SQL = f"""
-WITH {series_of()}, {FEATURE_ROWS}, {network_outputs("feature_rows")} SELECT symbol, datetime, {SIGNAL_COLUMNS} FROM outputs"""
+WITH {series_of()}, {FEATURE_ROWS}, {network_outputs("feature_rows")}
+SELECT symbol, datetime, {SIGNAL_COLUMNS} FROM outputs"""
 
 DELAYED_LABELS_SQL = f"""
 WITH {SCORES},

@@ -31,7 +31,8 @@ DAILY_MARKET_SUMMARY_SQL = f"""
 WITH {TIMED_TICKS}
 SELECT *, turnover / sum(turnover) OVER (PARTITION BY quote_asset, trade_date) AS turnover_share
 FROM (SELECT symbol, trade_time::DATE AS trade_date, quote_asset, count(*) AS trades, sum(quantity) AS volume,
-             sum(price * quantity) AS turnover, turnover / volume AS vwap, sum(greatest(signed, 0)) / volume AS buy_share
+             sum(price * quantity) AS turnover, turnover / volume AS vwap,
+             sum(greatest(signed, 0)) / volume AS buy_share
       FROM priced JOIN markets USING (symbol) GROUP BY 1, 2, 3)"""
 
 TRADE_MARKOUTS_SQL = f"""

@@ -15,7 +15,8 @@ SELECT symbol, datetime, CASE WHEN old_target IS NULL THEN 'inserted' ELSE 'upda
        {", ".join(FEATURES)}, target
 FROM feature_rows LEFT JOIN old USING (symbol, datetime) WHERE target IS DISTINCT FROM old_target"""
 
-MODEL_INPUTS_SQL = f"SELECT symbol, datetime, {CLEAN_FEATURES} AS features, target, {WEIGHT} AS weight FROM training_rows"
+MODEL_INPUTS_SQL = f"""
+SELECT symbol, datetime, {CLEAN_FEATURES} AS features, target, {WEIGHT} AS weight FROM training_rows"""
 
 CHRONOLOGICAL_SPLIT_SQL = f"""
 WITH {SPLIT_ROWS}

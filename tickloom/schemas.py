@@ -23,6 +23,7 @@ BINARY, BOOLEAN, STRING = BinaryType(), BooleanType(), StringType()
 BYTE, INT, LONG = ByteType(), IntegerType(), LongType()
 FLOAT, DOUBLE = FloatType(), DoubleType()
 DATE, TIME = DateType(), TimestampNTZType()
+DOUBLES = ArrayType(DOUBLE)
 
 
 def schema(*parts: StructType, **columns: DataType) -> StructType:
@@ -65,5 +66,6 @@ TRAINING_TABLE = schema(BAR_KEY, **dict.fromkeys(FEATURES, DOUBLE), target=BYTE)
 NARROW_TRAINING_TABLE = schema(BAR_KEY, **dict.fromkeys(FEATURES, FLOAT), target=BYTE)
 
 MODEL_WEIGHTS = schema(epoch=INT, tensor_name=STRING, shape=ArrayType(INT), weights=ArrayType(FLOAT))
+LINEAR_MODEL = schema(label=BYTE, intercept=DOUBLE, coefficients=DOUBLES)
 SCORES = schema(schema(model_name=STRING), BAR_KEY, logits=ArrayType(FLOAT), target=BYTE)
 SIGNALS = schema(BAR_KEY, close=DOUBLE, logit_wait=DOUBLE, logit_buy=DOUBLE, logit_sell=DOUBLE, prediction=BYTE)

@@ -1,6 +1,7 @@
 """A dataset folder: one Parquet file or folder `NAME.parquet` for each table of an exchange."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom import schemas
 
@@ -33,9 +34,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the files of a table as a stream, in their order of arrival."""
-    schema = TABLES[name]
-    batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # The file source takes a single file only through a glob, which also matches a folder.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern).select(*schema.names)
+    return parquet_stream(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name])
+
+
+def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet files that appear under `path`, as a stream with a declared schema and bounded micro-batches."""
+    batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path).select(*schema.names)

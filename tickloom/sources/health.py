@@ -37,22 +37,24 @@ def month_health(table: Table, months: Collection[date] | None = None) -> dict[d
     """
     stored = table.month_folders()
     roots = [path for path, month in stored.items() if months is None or month in months] if stored else [table.path]
-    year, month = (F.regexp_extract("uri", rf".*/{level}=(\d+)/", 1).try_cast("int") for level in table.partitions[:2])
-    folder = (F.make_date(year, month, F.lit(1)) if stored else F.lit(None).cast("date")).alias("folder")
+    levels = table.partitions[:2]
+    footers = _footers(files.list_files(table.spark, [folders.as_uri(table.spark, root) for root in roots]), table)
+    placed = footers.withColumns({level: F.regexp_extract("uri", rf".*/{level}=(\d+)/", 1) for level in levels})
 
     rows = table.scan(months if stored else None, skip_corrupt=True)
     # Hashing every column makes Spark decode all pages instead of answering from the footers.
     decodes = F.hash(*table.schema.names).cast("long") < 2**31
-    decoded = rows.groupBy(F.input_file_name().alias("uri")).agg(F.count_if(decodes).alias("decoded"))
-    footers = _footers(files.list_files(table.spark, [folders.as_uri(table.spark, root) for root in roots]), table)
+    by_folder = rows.groupBy(*[F.col(level).cast("string") for level in levels if level in rows.columns])
+    folder = F.make_date(*[F.col(level).try_cast("int") for level in levels], F.lit(1 if stored else None))
     tallies = (
-        footers.withColumn("opened", F.col("rows").isNotNull())
-        .unionByName(decoded, allowMissingColumns=True)
+        placed.withColumn("opened", F.col("rows").isNotNull())
+        .unionByName(by_folder.agg(F.count_if(decodes).alias("decoded")), allowMissingColumns=True)
         .fillna(0)
-        .groupBy(folder)
+        .groupBy(folder.alias("folder"))
         .agg(F.bool_and("opened") & (F.sum("rows") == F.sum("decoded")), F.flatten(F.collect_set("missing")))
     )
-    return {month: Health(bool(readable), frozenset(missing)) for month, readable, missing in tallies.collect()}
+    found = tallies.collect()
+    return {month: Health(readable, frozenset(missing)) for month, readable, missing in found if readable is not None}
 
 
 def read_healthy(table: Table, health: dict[date | None, Health]) -> DataFrame:

@@ -1,29 +1,37 @@
-"""Parquet tables partitioned by calendar month or day."""
+"""Parquet tables partitioned by calendar month, day or hour."""
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
+from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
-from tickloom.functions.clock import is_on_days, month_start, normalize_epoch
+from tickloom.functions.clock import normalize_epoch
 from tickloom.session import small_frame
 from tickloom.sources import folders
 
 MONTHLY = ("year", "month")
-DAILY = ("year", "month", "day")
+DAILY = (*MONTHLY, "day")
+HOURLY = (*DAILY, "hour")
+# Beyond this many periods it is faster to list their months than to look for each of them.
+FEW_PERIODS = 32
+
+Number = TypeVar("Number", int, Column)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A zstd Parquet table with one folder per period (month or day) of `date_column`.
+    """A zstd Parquet table with one folder per period of `date_column`.
 
     All symbols share a period's folder; inside a file, rows are sorted by `order`.
     `partitions` names the calendar levels, and `subfolders` any columns that split a period further.
+    A period is given by its start: a `date`, or a `datetime` for an hour.
     A flat file or folder of the same rows can be read as well. A table takes one writer at a time.
     """
 
@@ -35,42 +43,54 @@ class Table:
     order: Sequence[Column | str] = ("symbol", "datetime")
     subfolders: Sequence[str] = ()
 
+    def calendar(self, time: str | None = None) -> dict[str, Column]:
+        """The folder columns of a row, from the table's date column or from `time`."""
+        parts = (F.year, F.month, F.day, F.hour)
+        return {level: part(time or self.date_column) for level, part in zip(self.partitions, parts)}
+
     @property
     def period(self) -> Column:
-        """The first day of the period that a row belongs to."""
-        day = F.col(self.date_column).cast("date")
-        return day if len(self.partitions) == len(DAILY) else month_start(day)
+        """A row's period as a number that sorts by time."""
+        return _number(self.calendar().values())
+
+    def in_periods(self, periods: Collection[date], time: str | None = None) -> Column:
+        """Whether the date column, or `time`, falls into one of `periods`."""
+        return _number(self.calendar(time).values()).isin(self._numbers(periods))
 
     def exists(self) -> bool:
         """Whether anything has been written to the table's path."""
         return folders.exists(self.spark, self.path)
 
-    def periods_of(self, rows: DataFrame) -> list[date]:
+    def is_partitioned(self) -> bool:
+        """Whether the table's path holds period folders, unlike an absent, empty or flat table."""
+        return bool(folders.matching(self.spark, f"{self.path}/{self.partitions[0]}=*"))
+
+    def periods_of(self, rows: DataFrame, time: str | None = None) -> list[date]:
         """The periods that `rows` fall into. The calendar bounds the size of this list."""
-        return sorted(row[0] for row in rows.select(self.period).distinct().collect())
+        return sorted(map(_start, rows.select(*self.calendar(time).values()).distinct().collect()))
+
+    def period_at(self, folder: str) -> date:
+        """The start of the period that one of the table's folders holds."""
+        numbers = dict(re.findall(r"([^/]+)=(\d+)", folder))
+        return _start([int(numbers[level]) for level in self.partitions if level in numbers])
 
     def month_folders(self) -> dict[str, date]:
         """The folder of each stored month, with the month's first day. A flat table has none."""
         year, month = self.partitions[:2]
         paths = folders.matching(self.spark, f"{self.path}/{year}=[0-9]*/{month}=[0-9]*")
-        return {path: date(*map(int, re.findall(r"=(\d+)", path)[-2:]), 1) for path in paths}
+        return {path: self.period_at(path) for path in paths}
 
     def scan(self, periods: Collection[date] | None = None, skip_corrupt: bool = False) -> DataFrame:
         """The rows with their folder columns. Months outside `periods` are not even listed."""
         reader = self.spark.read.schema(self.schema).option("ignoreCorruptFiles", skip_corrupt)
-        if not self.exists():
-            return small_frame(self.spark, [], self.schema)
-        if periods is None:
-            return reader.parquet(self.path)
-        stored = self.month_folders()
-        if not stored:
-            return reader.parquet(self.path).where(is_on_days(self.period, periods))
-        months = {period.replace(day=1) for period in periods}
-        rows = reader.option("basePath", self.path).parquet(*[path for path in stored if stored[path] in months])
-        if self.partitions[0] not in rows.columns:
-            return rows
-        year, month, day = [*self.partitions, F.lit(1)][:3]
-        return rows.where(is_on_days(F.make_date(year, month, day), periods))
+        if periods is not None and self.is_partitioned():
+            if paths := self._folders_around(periods):
+                rows = reader.option("basePath", self.path).parquet(*paths)
+                return rows.where(_number(map(F.col, self.partitions)).isin(self._numbers(periods)))
+        elif self.exists():
+            rows = reader.parquet(self.path)
+            return rows if periods is None else rows.where(self.in_periods(periods))
+        return small_frame(self.spark, [], self.schema)
 
     def read(self, periods: Collection[date] | None = None, skip_corrupt: bool = False) -> DataFrame:
         """The declared columns of all or some periods. An absent table or period has no rows."""
@@ -125,11 +145,34 @@ class Table:
         self.replace(self.balance(kept.drop("_period").unionByName(rows.select(*self.schema.names))))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        day = F.col(self.date_column).cast("date")
-        calendar = dict(zip(self.partitions, (F.year(day), F.month(day), F.day(day))))
         levels = [*self.partitions, *self.subfolders]
-        arranged = rows.select(*self.schema.names).withColumns(calendar).sortWithinPartitions(*levels, *self.order)
-        return arranged.write.partitionBy(*levels).option("compression", "zstd")
+        dated = rows.select(*self.schema.names).withColumns(self.calendar())
+        arranged = dated.sortWithinPartitions(*levels, *self.order)
+        # Numbers compress as well without a dictionary, and building one takes most of the writing time.
+        dictionaries = {f"parquet.enable.dictionary#{name}": True for name, kind in arranged.dtypes if kind == "string"}
+        options = {"compression": "zstd", "parquet.enable.dictionary": False, **dictionaries}
+        return arranged.write.partitionBy(*levels).options(**options)
+
+    def _numbers(self, periods: Collection[date]) -> list[int]:
+        return [_number(period.timetuple()[: len(self.partitions)]) for period in periods]
+
+    def _folders_around(self, periods: Collection[date]) -> list[str]:
+        """Existing folders that hold all of `periods`. Other writers may have padded the numbers with zeros."""
+        levels = self.partitions if len(periods) <= FEW_PERIODS else self.partitions[:2]
+        patterns = {
+            "/".join(f"{level}={{{part},{part:02d}}}" for level, part in zip(levels, period.timetuple()))
+            for period in periods
+        }
+        return [path for pattern in sorted(patterns) for path in folders.matching(self.spark, f"{self.path}/{pattern}")]
+
+
+def _number(parts: Iterable[Number]) -> Number:
+    """One integer for a year and up to three smaller parts, none of which reaches 32."""
+    return reduce(lambda number, part: number * 32 + part, parts)
+
+
+def _start(parts: Sequence[int]) -> date:
+    return datetime(*parts) if len(parts) == len(HOURLY) else date(*[*parts, 1][:3])
 
 
 def months_of(years: tuple[int, int]) -> list[date]:

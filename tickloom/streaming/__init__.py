@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current from live feeds.
 
 Trades can be filed days late and must still count, so no watermark may close a period. Spark's state
-store would then grow for ever. These jobs keep their state in day-partitioned tables instead, and each
-micro-batch opens only the days that it touches. They run the same operators as the batch jobs.
+store would then grow for ever. These jobs keep their state in time-partitioned tables instead, and each
+micro-batch opens only the hours that it touches. They run the same operators as the batch jobs.
 """

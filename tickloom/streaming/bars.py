@@ -1,26 +1,27 @@
 """Streaming jobs that keep bars current from a live feed of ticks."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.defaults import BAR_MS
-from tickloom.functions.clock import is_on_days
-from tickloom.operators.bars import merge_bars, mergeable_bars
+from tickloom.defaults import BAR_MS, DAY_MS, HOUR_MS
+from tickloom.operators.bars import BAR_KEYS, merge_bars, mergeable_bars
 from tickloom.operators.gapfill import block_summaries, fill_block_span, fill_blocks, grid_outline
-from tickloom.schemas import BARS, DOUBLE, MERGEABLE_BARS, STRING, TIME, schema
-from tickloom.sources.tables import DAILY, Table
-from tickloom.streaming.job import DailyView, Journal, StreamJob, Versions
+from tickloom.schemas import BARS, DOUBLE, MERGEABLE_BARS, STRING, TICKS, TIME, schema
+from tickloom.session import cached
+from tickloom.sources.tables import DAILY, HOURLY, Table
+from tickloom.streaming.job import Journal, LiveView, StreamJob, Versions
 
-BLOCK_SUMMARIES = schema(symbol=STRING, block=TIME, first_bar=TIME, last_bar=TIME, first_close=DOUBLE, last_close=DOUBLE)
+BLOCK_SUMMARIES = schema(
+    symbol=STRING, block=TIME, first_bar=TIME, last_bar=TIME, first_close=DOUBLE, last_close=DOUBLE
+)
 
 
-class TradedBars(DailyView):
+class TradedBars(LiveView):
     """One current bar per symbol and slot that holds a tick."""
 
+    input_schema = TICKS
     partial_schema = MERGEABLE_BARS
-    partial_time = "datetime"
     result_schema = BARS
-    result_keys = ("symbol", "datetime")
+    keys = BAR_KEYS
 
     def __init__(self, spark: SparkSession, folder: str, width_ms: int = BAR_MS) -> None:
         super().__init__(spark, folder)
@@ -36,30 +37,33 @@ class TradedBars(DailyView):
 class DenseBars(StreamJob):
     """Gap-filled bars, equal after every micro-batch to a batch build over all ticks so far.
 
-    A tick can change more than its own day: it can extend the month's grid over quiet days, or supply the
+    A tick can change more than its own hour: it can extend the month's grid over quiet hours, or supply the
     price carried into later ones. Comparing the grid's outline before and after the batch finds exactly
-    those days. Months are divided into day folders, so that only they need rewriting.
+    those hours. Months are divided into day and hour folders, so that only they need rewriting.
     """
 
+    input_schema = TICKS
+
     def __init__(self, spark: SparkSession, folder: str, width_ms: int = BAR_MS) -> None:
         super().__init__(spark, folder)
-        self.width_ms, self.block_ms = width_ms, fill_block_span(width_ms)
-        self.journal = Journal(spark, f"{folder}/journal", MERGEABLE_BARS)
+        block_ms, partitions = (DAY_MS, DAILY) if HOUR_MS % width_ms else (HOUR_MS, HOURLY)
+        self.width_ms, self.block_ms = width_ms, fill_block_span(width_ms, block_ms)
+        self.journal = Journal(spark, f"{folder}/journal", MERGEABLE_BARS, partitions=partitions)
         self.summaries = Versions(spark, f"{folder}/summaries", BLOCK_SUMMARIES)
-        self.table = Table(spark, f"{folder}/table", BARS, DAILY)
+        self.table = Table(spark, f"{folder}/table", BARS, partitions)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.journal.append(mergeable_bars(batch, self.width_ms), batch_id)
-        traded_days = self.journal.days_of(batch_id)
+        touched = self.journal.append(mergeable_bars(batch, self.width_ms), batch_id)
         before = self.summaries.read(batch_id - 1)
-        renewed = block_summaries(merge_bars(self.journal.read(traded_days)), self.block_ms)
-        self.summaries.write(before.where(~is_on_days("block", traded_days)).unionByName(renewed), batch_id)
-
-        outline = self._outline(self.summaries.read(batch_id))
-        changed = outline.subtract(self._outline(before)).select(F.col("block").alias("datetime"))
-        days = {*traded_days, *self.table.periods_of(changed)}
-        traded = merge_bars(self.journal.read(days))
-        self.table.replace(fill_blocks(traded, outline.where(is_on_days("block", days)), self.width_ms, self.block_ms))
+        with cached(merge_bars(self.journal.read(touched))) as renewed:
+            untouched = before.where(~self.table.in_periods(touched, "block"))
+            self.summaries.write(untouched.unionByName(block_summaries(renewed, self.block_ms)), batch_id)
+
+            outline = self._outline(self.summaries.read(batch_id))
+            affected = {*self.table.periods_of(outline.subtract(self._outline(before)), "block")} - {*touched}
+            traded = renewed.unionByName(merge_bars(self.journal.read(affected)))
+            due = outline.where(self.table.in_periods([*touched, *affected], "block"))
+            self.table.replace(fill_blocks(traded, due, self.width_ms, self.block_ms))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -1,6 +1,5 @@
 """What all streaming jobs share: the life cycle, and storage that makes a repeated micro-batch harmless."""
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from datetime import date
@@ -13,7 +12,8 @@ from pyspark.sql.types import StructType
 from tickloom import schemas
 from tickloom.session import small_frame
 from tickloom.sources import folders
-from tickloom.sources.tables import DAILY, Table
+from tickloom.sources.dataset import parquet_stream
+from tickloom.sources.tables import HOURLY, Table
 
 
 class StreamJob(ABC):
@@ -22,6 +22,8 @@ class StreamJob(ABC):
     After a failure Spark repeats the last micro-batch under the same id, so `process` is idempotent.
     """
 
+    input_schema: StructType
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -34,6 +36,10 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's current result."""
 
+    def watch(self, folder: str) -> DataFrame:
+        """The files that arrive in a folder, as input for the job. Any stream of `input_schema` will do as well."""
+        return parquet_stream(self.spark, folder, self.input_schema)
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or restart the job. `trigger` takes Spark's arguments, such as `processingTime="1 minute"`."""
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/progress")
@@ -46,30 +52,38 @@ class StreamJob(ABC):
 
 
 class Journal:
-    """An append-only table with a folder per day and micro-batch. A repeated batch overwrites itself."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str = "datetime") -> None:
+    """An append-only table with a folder per period and micro-batch. A repeated batch overwrites itself."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        date_column: str = "datetime",
+        partitions: Sequence[str] = HOURLY,
+    ) -> None:
         self.columns = schema.names
-        stored = schemas.schema(schema, batch=schemas.LONG)
-        self.table = Table(spark, path, stored, DAILY, date_column, ["symbol", date_column], subfolders=["batch"])
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one micro-batch."""
-        self.table.replace(self.table.balance(rows.withColumn("batch", F.lit(batch_id))))
+        stored, order = schemas.schema(schema, batch=schemas.LONG), [schema.names[0], date_column]
+        self.table = Table(spark, path, stored, partitions, date_column, order, subfolders=["batch"])
 
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str], days: Collection[date], batch_id: int) -> None:
-        """Store those of `rows`, all of which lie in `days`, whose keys no earlier micro-batch has stored."""
-        seen = self.table.read(days).where(F.col("batch") < batch_id)
-        self.append(rows.join(seen, list(keys), "left_anti"), batch_id)
+    def append(self, rows: DataFrame, batch_id: int) -> list[date]:
+        """Store the rows of one micro-batch; returns the periods that they fall into."""
+        table = self.table
+        table.replace(table.balance(rows.withColumn("batch", F.lit(batch_id))))
+        pattern = "/".join([table.path, *(f"{level}=*" for level in table.partitions), f"batch={batch_id}"])
+        return [table.period_at(path) for path in folders.matching(table.spark, pattern)]
 
-    def days_of(self, batch_id: int) -> list[date]:
-        """The days under which a micro-batch has stored rows."""
-        paths = folders.matching(self.table.spark, f"{self.table.path}/year=*/month=*/day=*/batch={batch_id}")
-        return [date(*map(int, re.findall(r"=(\d+)", path)[-4:-1])) for path in paths]
+    def append_unseen(
+        self, rows: DataFrame, keys: Sequence[str], periods: Collection[date], batch_id: int
+    ) -> list[date]:
+        """`append` those of `rows`, all of which lie in `periods`, whose keys no earlier micro-batch has stored."""
+        seen = self.table.read(periods).where(F.col("batch") < batch_id)
+        return self.append(rows.join(seen, list(keys), "left_anti"), batch_id)
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of all or some days."""
-        return self.table.read(days).select(*self.columns)
+    def read(self, periods: Collection[date] | None = None, batch_id: int | None = None) -> DataFrame:
+        """The rows of all or some periods, from all micro-batches or from one."""
+        rows = self.table.read(periods)
+        return (rows if batch_id is None else rows.where(F.col("batch") == batch_id)).select(*self.columns)
 
 
 class Versions:
@@ -91,22 +105,24 @@ class Versions:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
 
-class DailyView(StreamJob):
-    """Keeps a day-partitioned aggregate current, however late its input arrives.
+class LiveView(StreamJob):
+    """Keeps a partitioned aggregate current, however late its input arrives.
 
-    Each micro-batch is reduced to partial results, which go to a journal. The days that it touched
-    are then recombined from the journal and replaced in the table.
+    Each micro-batch is reduced to partial results, which go to a journal. The periods that it touched,
+    by default hours, are then recombined from the journal and replaced in the table.
     """
 
     partial_schema: StructType
-    partial_time: str
     result_schema: StructType
-    result_keys: tuple[str, str]
+    # What identifies a result row; the time comes last and is in the partial results as well.
+    keys: Sequence[str]
+    partitions: Sequence[str] = HOURLY
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.journal = Journal(spark, f"{folder}/journal", self.partial_schema, self.partial_time)
-        self.table = Table(spark, f"{folder}/table", self.result_schema, DAILY, self.result_keys[-1], self.result_keys)
+        time = self.keys[-1]
+        self.journal = Journal(spark, f"{folder}/journal", self.partial_schema, time, self.partitions)
+        self.table = Table(spark, f"{folder}/table", self.result_schema, self.partitions, time, self.keys)
 
     @abstractmethod
     def reduce(self, batch: DataFrame) -> DataFrame:
@@ -114,12 +130,11 @@ class DailyView(StreamJob):
 
     @abstractmethod
     def combine(self, partials: DataFrame) -> DataFrame:
-        """The final rows of the days that `partials` cover in full."""
+        """The final rows of the periods that `partials` cover in full."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.journal.append(self.reduce(batch), batch_id)
-        if days := self.journal.days_of(batch_id):
-            self.table.replace(self.table.balance(self.combine(self.journal.read(days))))
+        if periods := self.journal.append(self.reduce(batch), batch_id):
+            self.table.replace(self.table.balance(self.combine(self.journal.read(periods))))
 
     def read(self) -> DataFrame:
         return self.table.read()

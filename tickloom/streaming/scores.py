@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom import schemas
 from tickloom.functions.prices import direction_label
 from tickloom.functions.scores import LOGITS, class_weight, cross_entropy, predict_class
 from tickloom.functions.stats import weighted_mean
@@ -10,12 +11,17 @@ from tickloom.learning.scoring import with_logits
 from tickloom.learning.training import LEARNING_RATE, Learner, sharded
 from tickloom.operators.bars import BAR_KEYS
 from tickloom.operators.labels import close_offers, pair_offers
-from tickloom.operators.metrics import SCORE_KEYS, daily_health, live_signals, unpack_scores
+from tickloom.operators.metrics import SCORE_KEYS, daily_health, daily_sums, live_signals, unpack_scores
 from tickloom.schemas import BAR_KEY, BYTE, DATE, DOUBLE, INT, LONG, STRING, TIME, schema
+from tickloom.session import cached
 from tickloom.sources.checkpoints import Checkpoint, latest_checkpoints, load_checkpoint, save_checkpoint
-from tickloom.streaming.job import DailyView, Journal, StreamJob, Versions
+from tickloom.sources.dataset import parquet_stream
+from tickloom.sources.tables import DAILY, MONTHLY
+from tickloom.streaming.job import Journal, LiveView, StreamJob, Versions
 
 SCORE_KEY = schema(schema(model_name=STRING), BAR_KEY)
+MODEL_DAY = schema(model_name=STRING, score_date=DATE, row_count=LONG, unusable_rows=LONG)
+LABELLED = schema(SCORE_KEY, target=BYTE, prediction=BYTE, **dict.fromkeys(LOGITS, DOUBLE))
 WAITING = schema(SCORE_KEY, prediction=BYTE, close=DOUBLE, future_close=DOUBLE)
 LEARNING_LOG = schema(
     epoch=INT,
@@ -29,21 +35,32 @@ LEARNING_LOG = schema(
 )
 
 
-class ModelMetrics(DailyView):
-    """Daily accuracy, weighted loss and number of unusable outputs for each model of a log of scores."""
+class ModelMetrics(LiveView):
+    """Daily accuracy, weighted loss and number of unusable outputs for each model of a log of scores.
 
-    partial_schema = schema(SCORE_KEY, target=BYTE, prediction=BYTE, **dict.fromkeys(LOGITS, DOUBLE))
-    partial_time = "datetime"
-    result_schema = schema(
-        model_name=STRING, score_date=DATE, row_count=LONG, unusable_rows=LONG, accuracy=DOUBLE, weighted_loss=DOUBLE
-    )
-    result_keys = ("model_name", "score_date")
+    Scores that were `seen` before are dropped first; after that, a few sums per model and day are enough.
+    """
+
+    input_schema = schemas.SCORES
+    partial_schema = schema(MODEL_DAY, correct=LONG, loss=DOUBLE, weight=DOUBLE)
+    result_schema = schema(MODEL_DAY, accuracy=DOUBLE, weighted_loss=DOUBLE)
+    keys = ("model_name", "score_date")
+    partitions = MONTHLY
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.seen = Journal(spark, f"{folder}/seen", LABELLED, partitions=DAILY)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(unpack_scores(batch.where(F.col("target").isNotNull())).distinct()) as scores:
+            days = self.seen.append_unseen(scores, SCORE_KEYS, self.seen.table.periods_of(scores), batch_id)
+        super().process(self.seen.read(days, batch_id), batch_id)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return unpack_scores(batch.where(F.col("target").isNotNull()))
+        return daily_sums(batch)
 
     def combine(self, partials: DataFrame) -> DataFrame:
-        return daily_health(partials.distinct())
+        return daily_health(partials)
 
 
 class DelayedLabels(StreamJob):
@@ -52,6 +69,8 @@ class DelayedLabels(StreamJob):
     It reads one stream that `feed` makes of the two. Either side may come first, by any margin.
     """
 
+    input_schema = schema(schemas.SCORES, close=DOUBLE)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.waiting = Journal(spark, f"{folder}/journal", WAITING)
@@ -62,13 +81,18 @@ class DelayedLabels(StreamJob):
         """Scores and bars as one stream."""
         return scores.unionByName(bars.select(*BAR_KEYS, "close"), allowMissingColumns=True)
 
+    def watch(self, folder: str, bar_folder: str) -> DataFrame:
+        """The `feed` of a folder of scores and a folder of bars."""
+        scores = parquet_stream(self.spark, folder, schemas.SCORES)
+        return self.feed(scores, parquet_stream(self.spark, bar_folder, schemas.BARS))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.waiting.append(live_signals(batch).unionByName(close_offers(batch), allowMissingColumns=True), batch_id)
-        if days := self.waiting.days_of(batch_id):
-            known = self.waiting.read(days)
+        arrivals = live_signals(batch).unionByName(close_offers(batch), allowMissingColumns=True)
+        if hours := self.waiting.append(arrivals, batch_id):
+            known = self.waiting.read(hours)
             signals = known.select(*SCORE_KEYS, "prediction").dropna().distinct()
             resolved = signals.join(pair_offers(known), BAR_KEYS).withColumn("target", direction_label())
-            self.labelled.append_unseen(resolved, SCORE_KEYS, days, batch_id)
+            self.labelled.append_unseen(resolved, SCORE_KEYS, hours, batch_id)
 
     def read(self) -> DataFrame:
         return self.labelled.read()
@@ -81,7 +105,11 @@ class OnlineTraining(StreamJob):
     seen the batch, so they are honest estimates; `loss_without_updates` is that of the original network.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, model_path: str, learning_rate: float = LEARNING_RATE / 10) -> None:
+    input_schema = schemas.TRAINING_TABLE
+
+    def __init__(
+        self, spark: SparkSession, folder: str, model_path: str, learning_rate: float = LEARNING_RATE / 10
+    ) -> None:
         super().__init__(spark, folder)
         self.original = load_checkpoint(spark, model_path)
         self.learning_rate = learning_rate

@@ -17,9 +17,10 @@ from tickloom.operators.bars import BAR_KEYS
 from tickloom.operators.blocks import Blocks
 from tickloom.operators.features import WARM_UP_BARS, lag_matrix
 from tickloom.operators.indicators import RSI_AVERAGES, indicator_rows, indicator_series
-from tickloom.schemas import BAR_KEY, DOUBLE, SIGNALS, schema
+from tickloom.schemas import BAR_KEY, BARS, DOUBLE, SIGNALS, schema
 from tickloom.session import cached
 from tickloom.sources.checkpoints import load_checkpoint
+from tickloom.sources.tables import DAILY
 from tickloom.streaming.job import Journal, StreamJob, Versions
 
 TAILS = schema(BAR_KEY, close=DOUBLE, ofi=DOUBLE, **dict.fromkeys(RSI_AVERAGES, DOUBLE))
@@ -29,12 +30,13 @@ INDICATORS = schema(BAR_KEY, log_return=DOUBLE, ofi=DOUBLE, rsi=DOUBLE, volatili
 class SeriesJob(StreamJob):
     """Appends rows for each new bar. A bar that is not later than its symbol's last one is ignored."""
 
+    input_schema = BARS
     result_schema: StructType
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.tails = Versions(spark, f"{folder}/tails", TAILS)
-        self.results = Journal(spark, f"{folder}/table", self.result_schema)
+        self.results = Journal(spark, f"{folder}/table", self.result_schema, partitions=DAILY)
 
     @abstractmethod
     def emit(self, series: Blocks) -> DataFrame:

@@ -6,11 +6,16 @@ from pyspark.sql.types import TimestampType
 
 from tickloom.functions.clock import trade_time
 from tickloom.operators import flow
-from tickloom.plans.ingest import load_archives, with_stored_ticks
-from tickloom.schemas import ARCHIVE_DAY, BINARY, BOOLEAN, DATE, DOUBLE, LONG, STRING, TICKS, TIME, schema
+from tickloom.operators.ticks import DAY_KEYS
+from tickloom.plans.ingest import load_archives, not_stored, with_stored_ticks
+from tickloom.schemas import ARCHIVE_DAY, ARCHIVES, BINARY, BOOLEAN, DATE, DOUBLE, LONG, STRING, TICKS, TIME, schema
 from tickloom.session import cached
-from tickloom.streaming.job import DailyView, Journal, StreamJob, Versions
+from tickloom.sources.archives import LOADED, dated
+from tickloom.sources.tables import DAILY
+from tickloom.streaming.job import Journal, LiveView, StreamJob, Versions
 
+BINARY_FILES = schema(path=STRING, modificationTime=TimestampType(), length=LONG, content=BINARY)
+FILES_PER_BATCH = 10_000
 TRADE_KEYS = ["symbol", "agg_trade_id"]
 UNIQUE_TICKS = schema(
     symbol=STRING,
@@ -23,24 +28,28 @@ UNIQUE_TICKS = schema(
 )
 
 
-def watch_archive_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The ZIP files that appear in a folder, as a stream of `file_name` and `content`."""
-    binary_files = schema(path=STRING, modificationTime=TimestampType(), length=LONG, content=BINARY)
-    reader = spark.readStream.format("binaryFile").schema(binary_files)
-    arrivals = reader.options(pathGlobFilter="*.zip", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").load(folder)
-    return arrivals.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-
-
 class ArchiveIngest(StreamJob):
     """Loads each arriving archive into the table `ticks` exactly once; failed files go to the `ledger`."""
 
+    input_schema = ARCHIVES
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.tick_path, self.ledger_path = f"{folder}/ticks", f"{folder}/ledger"
         self.outcomes = Versions(spark, f"{folder}/outcomes", schema(ARCHIVE_DAY, status=STRING))
 
+    def watch(self, folder: str) -> DataFrame:
+        """The non-empty ZIP files that appear in a folder, however old. Tasks open them by their `uri`."""
+        reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILES)
+        files = reader.options(pathGlobFilter="*.zip", maxFilesPerTrigger=FILES_PER_BATCH).load(folder)
+        return files.select("_metadata.file_name", F.col("_metadata.file_path").alias("uri"))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.outcomes.write(load_archives(batch, self.tick_path, self.ledger_path, replace=True), batch_id)
+        files = dated(batch)
+        verdicts = load_archives(not_stored(files, self.tick_path), self.tick_path, self.ledger_path, log_once=True)
+        # A file without a verdict was loaded by an earlier attempt at this batch.
+        outcomes = files.select(*DAY_KEYS).join(verdicts, DAY_KEYS, "left").fillna({"status": LOADED})
+        self.outcomes.write(outcomes, batch_id)
 
     def read(self) -> DataFrame:
         return with_stored_ticks(self.outcomes.read(), self.tick_path)
@@ -52,29 +61,32 @@ class UniqueTicks(StreamJob):
     Copies of a trade name the same archive day, so only the days of a micro-batch are searched for them.
     """
 
+    input_schema = TICKS
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.ticks = Journal(spark, f"{folder}/ticks", UNIQUE_TICKS, "archive_date")
-        self.quarantine = Journal(spark, f"{folder}/quarantine", TICKS, "archive_date")
+        self.ticks = Journal(spark, f"{folder}/ticks", UNIQUE_TICKS, "archive_date", DAILY)
+        self.quarantine = Journal(spark, f"{folder}/quarantine", TICKS, "archive_date", DAILY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_timed = F.col("timestamp").isNotNull()
         with cached(batch.dropDuplicates(TRADE_KEYS)) as trades:
             days = self.ticks.table.periods_of(trades)
-            self.ticks.append_unseen(trades.where(is_timed).withColumn("datetime", trade_time()), TRADE_KEYS, days, batch_id)
+            timed = trades.where(is_timed).withColumn("datetime", trade_time())
+            self.ticks.append_unseen(timed, TRADE_KEYS, days, batch_id)
             self.quarantine.append_unseen(trades.where(~is_timed), TRADE_KEYS, days, batch_id)
 
     def read(self) -> DataFrame:
         return self.ticks.read()
 
 
-class FlowImbalance(DailyView):
+class FlowImbalance(LiveView):
     """Buying and selling pressure per symbol over ten-second periods that start every two seconds."""
 
+    input_schema = TICKS
     partial_schema = schema(symbol=STRING, period_start=TIME, trades=LONG, volume=DOUBLE, delta_volume=DOUBLE)
-    partial_time = "period_start"
     result_schema = schema(partial_schema, ofi=DOUBLE)
-    result_keys = ("symbol", "period_start")
+    keys = ("symbol", "period_start")
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return flow.sliding_flow(batch)
@@ -83,18 +95,18 @@ class FlowImbalance(DailyView):
         return flow.merge_flow(partials)
 
 
-class TradingBursts(DailyView):
-    """Each symbol's bursts of ticks at most a second apart. They are stored cut at midnight and rejoined on reading."""
+class TradingBursts(LiveView):
+    """Each symbol's bursts of ticks at most a second apart. They are stored by hour and rejoined on reading."""
 
+    input_schema = TICKS
     partial_schema = result_schema = schema(symbol=STRING, start_time=TIME, end_time=TIME, trades=LONG, volume=DOUBLE)
-    partial_time = "start_time"
-    result_keys = ("symbol", "start_time")
+    keys = ("symbol", "start_time")
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return flow.active_seconds(batch)
 
     def combine(self, partials: DataFrame) -> DataFrame:
-        return flow.daily_bursts(partials)
+        return flow.hourly_bursts(partials)
 
     def read(self) -> DataFrame:
         return flow.join_bursts(self.table.read())
