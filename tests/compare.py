@@ -21,19 +21,30 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list) -> None:
-    """Both hold the same columns and rows in any order. `expected` may be a list of tuples."""
+    """Both hold the same columns and rows in any order.
+
+    `expected` may be a list of tuples, or of dictionaries that have at least the columns of `actual`.
+    """
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     if isinstance(expected, list):
-        rows = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
-        expected = pa.Table.from_pylist(rows, actual.schema)
+        expected = pa.Table.from_pylist([_as_dict(row, actual.column_names) for row in expected], actual.schema)
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows
+    assert actual.column_names == expected.column_names, f"{actual.column_names} instead of {expected.column_names}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
         _assert_same_values(name, actual[name], expected[name])
 
 
+def rows_of(frame: DataFrame) -> list[dict]:
+    """The rows of a small result as dictionaries."""
+    return frame.toArrow().to_pylist()
+
+
+def _as_dict(row: tuple | dict, names: list[str]) -> dict:
+    return {name: row[name] for name in names} if isinstance(row, dict) else dict(zip(names, row, strict=True))
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact_first = sorted((field for field in table.schema if not pa.types.is_nested(field.type)), key=_is_float)
     return table.sort_by([(field.name, "ascending") for field in exact_first])
