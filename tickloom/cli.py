@@ -133,7 +133,9 @@ def _add_command(commands, name: str, target: Callable) -> argparse.ArgumentPars
     text = inspect.getdoc(target)
     command = commands.add_parser(name.replace("_", "-"), help=text.splitlines()[0], description=text)
     command.set_defaults(target=target)
-    for parameter in list(inspect.signature(target).parameters.values())[1:]:
+    for parameter in inspect.signature(target).parameters.values():
+        if parameter.name == "spark":
+            continue
         is_required = parameter.default is parameter.empty
         presence = {"required": True} if is_required else {"default": parameter.default, "help": "default: %(default)s"}
         form = OPTION_FORMS.get(parameter.annotation, {})
