@@ -87,6 +87,7 @@ OPTION_FORMS = {
     tuple[int, int] | None: {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[str]: {"nargs": "+"},
+    date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Collection[date] | None: {"type": date.fromisoformat, "nargs": "+", "metavar": "YYYY-MM-DD"},
 }
 SHOWN_ROWS = 50

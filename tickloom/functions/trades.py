@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.functions import ColumnOrName, as_column
-from tickloom.functions.clock import trade_date
+from tickloom.functions.clock import LARGEST_EPOCH_MS, trade_date
 
 
 def trade_direction(is_buyer_maker: ColumnOrName = "is_buyer_maker") -> Column:
@@ -23,6 +23,13 @@ def is_priced_trade() -> Column:
     return F.col("timestamp").isNotNull() & (F.col("price") > 0) & (F.col("quantity") > 0)
 
 
+def traded_between(start_ms: int, end_ms: int) -> Column:
+    """Whether a tick's time lies in a left-closed range, as a filter that Parquet's statistics can answer."""
+    stamp = F.col("timestamp")
+    in_milliseconds = stamp.between(start_ms, min(end_ms - 1, LARGEST_EPOCH_MS))
+    return in_milliseconds | stamp.between(max(start_ms * 1000, LARGEST_EPOCH_MS + 1), end_ms * 1000 - 1)
+
+
 def is_late() -> Column:
     """Whether a tick came in the archive of a later day than its trade; null without a timestamp."""
     return trade_date() < F.col("archive_date")

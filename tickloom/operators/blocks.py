@@ -28,7 +28,7 @@ from tickloom.schemas import STRING, schema
 from tickloom.session import shuffle_partitions
 
 BLOCK_KEYS = ["symbol", "block"]
-MAX_BLOCK_ROWS = 100_000
+MAX_BLOCK_ROWS = 250_000
 ROWS_PER_BATCH = 8_192
 
 # A column of a series, and how many rows ahead (behind, if negative) its value is taken.
@@ -109,8 +109,11 @@ class Blocks:
 
 
 def block_span(width_ms: int, max_rows: int = MAX_BLOCK_ROWS) -> int:
-    """The longest of a day, an hour and a minute that holds at most `max_rows` bars of this width."""
-    return next((span for span in (DAY_MS, HOUR_MS) if span <= max_rows * width_ms), MINUTE_MS)
+    """The longest of a day, six hours, an hour and a minute that holds at most `max_rows` bars of this width.
+
+    Jobs that write their blocks use this span, because a block is the least that goes into a file.
+    """
+    return next((span for span in (DAY_MS, 6 * HOUR_MS, HOUR_MS) if span <= max_rows * width_ms), MINUTE_MS)
 
 
 def in_time_blocks(rows: DataFrame, block_ms: int = HOUR_MS) -> DataFrame:

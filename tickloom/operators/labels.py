@@ -42,10 +42,14 @@ def close_offers(bars: DataFrame, delay_ms: int = LOOKAHEAD_MS) -> DataFrame:
     return bars.where(close.isNotNull()).select("symbol", roles.alias("datetime", *CLOSES))
 
 
+def merge_offers(offers: DataFrame) -> DataFrame:
+    """`close_offers` reduced to one row per symbol and time."""
+    return offers.groupBy(*BAR_KEYS).agg(*[F.max(name).alias(name) for name in CLOSES])
+
+
 def pair_offers(offers: DataFrame) -> DataFrame:
     """The symbols and times for which `close_offers` hold both closes."""
-    paired = offers.groupBy(*BAR_KEYS).agg(*[F.max(name).alias(name) for name in CLOSES])
-    return paired.dropna(subset=CLOSES)
+    return merge_offers(offers).dropna(subset=CLOSES)
 
 
 def forward_labels(

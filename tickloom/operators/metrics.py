@@ -23,23 +23,18 @@ PREDICTED = tuple(f"predicted_{name}" for name in CLASS_NAMES)
 
 
 def unpack_scores(log: DataFrame) -> DataFrame:
-    """A log of model outputs as scored rows. Unless all its logits are finite, a row has none and no prediction."""
-    logits = [F.get("logits", label).cast("double") for label in LABELS]
-    usable = reduce(operator.and_, map(is_finite, logits))
-    kept = [F.when(usable, logit).alias(name) for name, logit in zip(LOGITS, logits)]
-    rows = log.select(*SCORE_KEYS, "target", *kept)
-    return rows.withColumn("prediction", predict_class())
+    """A log of model outputs as distinct scored rows. Unless all its logits are finite, a row has none of them."""
+    return _distinct_scores(log.withColumn("logits", F.when(_is_usable(), F.col("logits"))))
 
 
 def labelled_scores(log: DataFrame) -> DataFrame:
     """The distinct usable rows of a log whose true class is known."""
-    return unpack_scores(log).dropna(subset=["target", "prediction"]).distinct()
+    return _distinct_scores(log.where(F.col("target").isNotNull() & _is_usable()))
 
 
 def live_signals(log: DataFrame) -> DataFrame:
     """The distinct predictions of a log whose true class is not known yet."""
-    unlabelled = unpack_scores(log).where(F.col("target").isNull() & F.col("prediction").isNotNull())
-    return unlabelled.select(*SCORE_KEYS, "prediction").distinct()
+    return _distinct_scores(log.where(F.col("target").isNull() & _is_usable())).select(*SCORE_KEYS, "prediction")
 
 
 def accuracy() -> Column:
@@ -138,7 +133,7 @@ def class_auc(log: DataFrame) -> DataFrame:
         .groupBy(*keys, "score")
         .agg(F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives"))
     )
-    blocked = in_value_blocks(levels, "score", like=by_label(unpack_scores(log.where(F.col("target").isNotNull()))))
+    blocked = in_value_blocks(levels, "score", like=by_label(_logit_columns(log.where(F.col("target").isNotNull()))))
     ranked = with_totals_before(blocked, F.col("negatives"), ["score"], {"negatives_below": keys})
     wins = F.sum(F.col("positives") * (F.col("negatives_below") + F.col("negatives") / 2))
     positives, negatives = F.sum("positives"), F.sum("negatives")
@@ -169,3 +164,16 @@ def daily_health(sums: DataFrame) -> DataFrame:
         F.try_divide(F.sum("correct"), F.sum("row_count")).alias("accuracy"),
         F.try_divide(F.sum("loss"), F.sum("weight")).alias("weighted_loss"),
     )
+
+
+def _is_usable() -> Column:
+    return reduce(operator.and_, [is_finite(F.get("logits", label)) for label in LABELS])
+
+
+def _logit_columns(log: DataFrame) -> DataFrame:
+    logits = [F.get("logits", label).cast("double").alias(name) for label, name in zip(LABELS, LOGITS)]
+    return log.select(*SCORE_KEYS, "target", *logits)
+
+
+def _distinct_scores(log: DataFrame) -> DataFrame:
+    return _logit_columns(log).distinct().withColumn("prediction", predict_class())

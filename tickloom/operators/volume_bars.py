@@ -1,29 +1,40 @@
 """Bars of equal traded volume instead of equal duration."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MINUTE_MS
-from tickloom.functions.clock import floor_to, from_epoch_ms
+from tickloom.functions.clock import floor_to, from_epoch_ms, whole_quotient
 from tickloom.functions.trades import is_priced_trade
 from tickloom.operators.bars import as_bar, combine_bars
 from tickloom.operators.running import with_totals_before
 from tickloom.operators.ticks import IDS_PER_BLOCK, timed_ticks
 
-# Quantities within a thousandth of each other share a block when the median is looked for.
-QUANTITY_BLOCKS_PER_LOG = 1_024
+# Quantities within a thousandth of each other share a bin when the median is looked for.
+BINS_PER_LOG = 1_024
 PIECES_PER_ARRAY = 65_536
 MAX_BLOCK_TICKS = 1_000_000
 
 
 def median_quantities(ticks: DataFrame) -> DataFrame:
-    """Each symbol's exact lower `median` of positive quantities."""
+    """Each symbol's exact lower `median` of positive quantities.
+
+    A histogram finds the narrow bin that holds it, and only the distinct quantities of that bin are sorted.
+    """
     counts = ticks.groupBy("symbol", "quantity").agg(F.count("*").alias("ticks"))
-    blocked = counts.withColumn("block", F.floor(F.log("quantity") * QUANTITY_BLOCKS_PER_LOG))
-    ranked = with_totals_before(blocked, F.col("ticks"), ["quantity"], {"smaller": ["symbol"]})
-    halves = counts.groupBy("symbol").agg((F.sum("ticks") / 2).alias("half"))
-    holds_middle = (F.col("smaller") < F.col("half")) & (F.col("half") <= F.col("smaller") + F.col("ticks"))
-    return ranked.join(halves, "symbol").where(holds_middle).select("symbol", F.col("quantity").alias("median"))
+    binned = counts.withColumn("bin", F.floor(F.log("quantity") * BINS_PER_LOG))
+    by_symbol = Window.partitionBy("symbol")
+
+    def reaching_rank(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+        """The row in which the running number of ticks reaches `rank`, and the rank within that row."""
+        remaining = F.col("rank") - F.sum("ticks").over(in_order) + F.col("ticks")
+        return rows.withColumn("rank", remaining).where(F.col("rank").between(1, F.col("ticks")))
+
+    histogram = binned.groupBy("symbol", "bin").agg(F.sum("ticks").alias("ticks"))
+    wanted = histogram.withColumn("rank", whole_quotient(F.sum("ticks").over(by_symbol) + 1, 2))
+    middle = binned.join(reaching_rank(wanted, by_symbol.orderBy("bin")).drop("ticks"), ["symbol", "bin"])
+    found = reaching_rank(middle, Window.partitionBy("symbol", "bin").orderBy("quantity"))
+    return found.select("symbol", F.col("quantity").alias("median"))
 
 
 def volume_bars(

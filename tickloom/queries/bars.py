@@ -12,7 +12,7 @@ from tickloom.plans import bars as jobs
 from tickloom.plans import verification
 from tickloom.queries import working_copy
 from tickloom.sources.dataset import load, table_path
-from tickloom.sources.folders import work_folder
+from tickloom.sources.folders import snapshot, work_folder
 from tickloom.sources.tables import bar_table, repaired_bar_table
 
 
@@ -60,7 +60,7 @@ def repair_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """All symbols on one unbroken hourly grid, so that they can be compared hour by hour."""
-    traded = bars.ohlcv_bars(load(spark, data_dir, "trade_ticks"), HOUR_MS)
+    traded = snapshot(bars.ohlcv_bars(load(spark, data_dir, "trade_ticks"), HOUR_MS), "hourly-bars")
     return densify(traded, HOUR_MS, scope="table").drop("was_missing")
 
 

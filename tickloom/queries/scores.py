@@ -11,7 +11,7 @@ BY_MODEL = ["model_name"]
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted classes for every model in the log, empty cells included."""
-    return metrics.confusion_matrix(metrics.unpack_scores(load(spark, data_dir, "scored_rows")).distinct(), BY_MODEL)
+    return metrics.confusion_matrix(metrics.unpack_scores(load(spark, data_dir, "scored_rows")), BY_MODEL)
 
 
 def precision_recall_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:

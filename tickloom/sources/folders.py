@@ -96,7 +96,10 @@ def snapshot(frame: DataFrame, purpose: str) -> DataFrame:
     The result has no lineage: it survives lost executors, repeats no side effect and does not
     change when the tables that it came from are rewritten.
     """
-    spark = frame.sparkSession
-    path = work_folder(spark, purpose)
+    return write_and_read(frame, work_folder(frame.sparkSession, purpose))
+
+
+def write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    """Store `frame` in the new folder `path`, and return the stored rows."""
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

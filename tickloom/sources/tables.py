@@ -208,6 +208,4 @@ def signal_table(spark: SparkSession, path: str) -> Table:
 
 def keep_report(report: DataFrame, folder: str) -> DataFrame:
     """Store `report` as a new run below `folder`, beside the earlier ones, and read it back."""
-    path = f"{folder}/run={folders.run_name()}"
-    report.write.parquet(path)
-    return report.sparkSession.read.schema(report.schema).parquet(path)
+    return folders.write_and_read(report, f"{folder}/run={folders.run_name()}")

@@ -10,7 +10,7 @@ from tickloom.functions.stats import weighted_mean
 from tickloom.learning.scoring import with_logits
 from tickloom.learning.training import LEARNING_RATE, Learner, sharded
 from tickloom.operators.bars import BAR_KEYS
-from tickloom.operators.labels import close_offers, pair_offers
+from tickloom.operators.labels import close_offers, merge_offers, pair_offers
 from tickloom.operators.metrics import SCORE_KEYS, daily_health, daily_sums, live_signals, unpack_scores
 from tickloom.schemas import BAR_KEY, BYTE, DATE, DOUBLE, INT, LONG, STRING, TIME, schema
 from tickloom.session import cached
@@ -52,7 +52,7 @@ class ModelMetrics(LiveView):
         self.seen = Journal(spark, f"{folder}/seen", LABELLED, partitions=DAILY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(unpack_scores(batch.where(F.col("target").isNotNull())).distinct()) as scores:
+        with cached(unpack_scores(batch.where(F.col("target").isNotNull()))) as scores:
             days = self.seen.append_unseen(scores, SCORE_KEYS, self.seen.table.periods_of(scores), batch_id)
         super().process(self.seen.read(days, batch_id), batch_id)
 
@@ -87,7 +87,7 @@ class DelayedLabels(StreamJob):
         return self.feed(scores, parquet_stream(self.spark, bar_folder, schemas.BARS))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = live_signals(batch).unionByName(close_offers(batch), allowMissingColumns=True)
+        arrivals = live_signals(batch).unionByName(merge_offers(close_offers(batch)), allowMissingColumns=True)
         if hours := self.waiting.append(arrivals, batch_id):
             known = self.waiting.read(hours)
             signals = known.select(*SCORE_KEYS, "prediction").dropna().distinct()
