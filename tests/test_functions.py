@@ -37,6 +37,13 @@ def test_times_ignore_the_daylight_saving_of_the_session(evaluate):
     assert evaluate("a long", [(epoch_ms,)], clock.trade_date(A)) == [date(2024, 3, 10)]
 
 
+def test_a_time_range_holds_ticks_of_both_units(evaluate):
+    start = 1_704_067_200_000
+    stamps = [(start - 1,), (start,), (start + 100,), (start * 1000 - 1,), (start * 1000 + 99_999,), (None,)]
+    in_range = evaluate("timestamp long", stamps, trades.traded_between(start, start + 100))
+    assert in_range == [False, True, False, False, True, None]
+
+
 def test_only_a_known_aggressive_sell_is_negative(evaluate):
     rows = [(2.0, True), (2.0, False), (2.0, None), (None, True)]
     assert evaluate("a double, b boolean", rows, trades.trade_direction(B)) == [-1, 1, 1, -1]

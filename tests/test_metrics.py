@@ -31,7 +31,8 @@ def test_a_worked_example_of_confusion_precision_recall_and_accuracy(spark):
 
 
 def test_a_model_without_usable_rows_still_has_nine_cells(spark, folder):
-    dataset = write_dataset(folder, scored_rows=[logged_score(0, [math.nan, 0, 0], 1), logged_score(1, [1, 2, 3], None)])
+    log = [logged_score(0, [math.nan, 0, 0], 1), logged_score(1, [1, 2, 3], None)]
+    dataset = write_dataset(folder, scored_rows=log)
     expected = [("m", target, prediction, 0) for target, prediction in product(range(3), repeat=2)]
     assert_same_rows(queries.confusion_matrix(spark, dataset), expected)
 

@@ -21,7 +21,7 @@ from tickloom.learning.training import NoTrainingRows, sharded
 from tickloom.operators.features import model_inputs
 from tickloom.plans import end_to_end, experiments, models
 from tickloom.queries import models as queries
-from tickloom.schemas import MODEL_WEIGHTS, TRAINING_TABLE
+from tickloom.schemas import MODEL_WEIGHTS
 from tickloom.sources.checkpoints import checkpoint_groups, load_checkpoint
 from tickloom.sources.dataset import load, table_path
 

@@ -26,7 +26,7 @@ from tests.samples import (
     zipped,
 )
 from tickloom.defaults import MINUTE_MS
-from tickloom.operators.splits import assign_batches, chronological_split, find_split
+from tickloom.operators.splits import Split, assign_batches, chronological_split, find_split
 from tickloom.plans import end_to_end
 from tickloom.plans import training_data as jobs
 from tickloom.queries import training_data as queries
@@ -95,7 +95,8 @@ def test_a_refresh_equals_a_full_build_and_touches_only_the_changed_months(spark
     table.add(small_frame(spark, plain.training_rows(bars[:-80]), TRAINING_TABLE))
     november, bar_path = data_files(f"{table.path}/year=2023/month=11"), write_rows(f"{folder}/bars", bars, BARS)
 
-    changes = plain.grouped(rows_of(jobs.refresh_training_table(spark, bar_path, table.path)), lambda row: row["action"])
+    changed = rows_of(jobs.refresh_training_table(spark, bar_path, table.path))
+    changes = plain.grouped(changed, lambda row: row["action"])
     assert len(changes["inserted"]) == 80
     assert 0 < len(changes["updated"]) <= 50
     assert {row["old_target"] for row in changes["updated"]} == {0}
@@ -111,7 +112,8 @@ def test_a_refresh_equals_a_full_build_and_touches_only_the_changed_months(spark
 def test_a_tenth_of_the_months_and_at_least_one_validate(spark, months, held_out):
     starts = [datetime(2017 + index // 12, index % 12 + 1, 1) for index in range(months)]
     rows = small_frame(spark, [bar(start, 1.0) for start in [*starts, datetime(2020, 1, 1)]], BAR_KEY)
-    assert find_split(rows).boundary == starts[-held_out].date()
+    days = [start.date() for start in starts]
+    assert find_split(rows) == Split(days[:-held_out], days[-held_out:])
 
 
 def test_train_rows_within_the_lookahead_of_the_boundary_are_flagged(spark):

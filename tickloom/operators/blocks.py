@@ -1,245 +1,62 @@
-"""Row-by-row calculations on series of any length, without a task per symbol.
+"""Cutting a symbol's rows into blocks of bounded size.
 
-A symbol's history can hold billions of rows, so it is cut into *blocks*: an hour of 100 ms bars
-or a range of trade ids. One shuffle packs each block into a sorted array, and drops copies before
-rows leave their task. The ends of the blocks form an outline a few hundred times smaller than
-the data, and only the outline is ordered per symbol. It tells each block
-
-* its *halo*: the rows just before and after it, however many blocks they come from,
-* its position in the series, and
-* the exact value with which each exponential average enters it.
-
-After that, blocks are independent: a lag or a lead is a slice of an array.
+A symbol's history can hold billions of rows, so no step groups or orders them by symbol alone. A *block* is a
+stretch of time, such as an hour of 100 ms bars, or a range of trade ids. The grid or the range bounds its
+distinct rows, and copies are dropped before they leave the task that read them.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from typing import NamedTuple, Self
+import math
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import DAY_MS, HOUR_MS, MINUTE_MS
-from tickloom.functions.clock import period_start
-from tickloom.operators import recurrences
-from tickloom.schemas import STRING, schema
+from tickloom.functions.clock import floor_to, period_start
 from tickloom.session import shuffle_partitions
 
 BLOCK_KEYS = ["symbol", "block"]
+BLOCK_SPANS_MS = (MINUTE_MS, 10 * MINUTE_MS, HOUR_MS, 6 * HOUR_MS, DAY_MS)
 MAX_BLOCK_ROWS = 250_000
-ROWS_PER_BATCH = 8_192
-
-# A column of a series, and how many rows ahead (behind, if negative) its value is taken.
-Pick = tuple[str, int]
-
-
-class Average(NamedTuple):
-    """An exponential average that gives each new value the weight 1 / `period`.
-
-    `value(previous, current)` derives what is averaged from two neighbouring entries of `column`.
-    The average starts at the series' first such value, unless the series' first row brings
-    a column of the average's own name: that continues an earlier calculation.
-    """
-
-    column: str
-    period: float
-    value: Callable[[Column, Column], Column] = lambda previous, current: current
-
-
-@dataclass(frozen=True)
-class Blocks:
-    """One row per block, with one array per column of the series.
-
-    Every array holds `before` halo entries, the block's own `size` entries and `after` halo
-    entries; the halo is null beyond the ends of the series. The array `position` numbers the
-    rows of each series from 0.
-    """
-
-    frame: DataFrame
-    before: int
-    after: int
-
-    def with_arrays(self, **arrays: Column) -> Self:
-        """Add arrays of the same alignment."""
-        return replace(self, frame=self.frame.withColumns(arrays))
-
-    def where(self, condition: Column) -> Self:
-        """Keep some blocks; their halos and averages still reflect the whole series."""
-        return replace(self, frame=self.frame.where(condition))
-
-    def rows(self, *columns: str, **shifted: Pick) -> DataFrame:
-        """Unpack to one row per entry: `symbol`, `columns`, and each `name=(column, rows ahead)`."""
-        picks = self._within_halo({name: (name, 0) for name in columns} | shifted)
-        slices = ", ".join(f"slice(`{column}`, {self.before + 1 + ahead}, size)" for column, ahead in picks.values())
-        return self.frame.selectExpr("symbol", f"inline(arrays_zip({slices})) AS ({', '.join(picks)})")
-
-    def wide_rows(self, picks: Mapping[str, Pick], required: Sequence[str]) -> DataFrame:
-        """`rows` for dozens of shifts, without the rows in which one of `required` is null.
-
-        Spark boxes each value when it zips arrays. Copying whole columns in Arrow is several times faster.
-        """
-        self._within_halo(picks)
-        before, halo = self.before, self.before + self.after
-        kinds = {column: self.frame.schema[column].dataType.elementType for column, _ in picks.values()}
-
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                entries = {column: batch[column].flatten() for column in kinds}
-                known = {column: values.is_valid().to_numpy(False) for column, values in entries.items()}
-                blocks = np.repeat(np.arange(len(batch)), batch["size"].to_numpy())
-                places = np.arange(len(blocks)) + blocks * halo + before
-                for start in range(0, len(places), ROWS_PER_BATCH):
-                    block, place = blocks[start : start + ROWS_PER_BATCH], places[start : start + ROWS_PER_BATCH]
-                    complete = np.ones(len(place), bool)
-                    for column, ahead in map(picks.get, required):
-                        complete &= known[column][place + ahead]
-                    place = place[complete]
-                    picked = {name: entries[column].take(place + ahead) for name, (column, ahead) in picks.items()}
-                    yield pa.record_batch({"symbol": batch["symbol"].take(block[complete]), **picked})
-
-        result = schema(symbol=STRING, **{name: kinds[column] for name, (column, _) in picks.items()})
-        return self.frame.select("symbol", "size", *kinds).mapInArrow(unpack, result)
-
-    def _within_halo(self, picks: Mapping[str, Pick]) -> Mapping[str, Pick]:
-        if any(not -self.before <= ahead <= self.after for _, ahead in picks.values()):
-            raise ValueError(f"shifts must lie between {-self.before} and {self.after}")
-        return picks
+PIECES_PER_BLOCK = 24
 
 
 def block_span(width_ms: int, max_rows: int = MAX_BLOCK_ROWS) -> int:
-    """The longest of a day, six hours, an hour and a minute that holds at most `max_rows` bars of this width.
+    """The longest of the `BLOCK_SPANS_MS` that holds at most `max_rows` bars of this width.
 
     Jobs that write their blocks use this span, because a block is the least that goes into a file.
     """
-    return next((span for span in (DAY_MS, 6 * HOUR_MS, HOUR_MS) if span <= max_rows * width_ms), MINUTE_MS)
+    return max((span for span in BLOCK_SPANS_MS if span <= max_rows * width_ms), default=MINUTE_MS)
 
 
 def in_time_blocks(rows: DataFrame, block_ms: int = HOUR_MS) -> DataFrame:
-    """Add `block`, the start of the period that holds `datetime`. No block crosses midnight."""
+    """Add `block`, the start of the period that holds `datetime`, and its `piece`. No block crosses midnight."""
     if block_ms <= 0 or DAY_MS % block_ms:
         raise ValueError(f"a block of {block_ms} ms does not divide a day")
-    return rows.withColumn("block", period_start("datetime", block_ms))
+    pieces = rows.withColumn("piece", period_start("datetime", math.ceil(block_ms / PIECES_PER_BLOCK)))
+    return pieces.withColumn("block", period_start("datetime", block_ms))
+
+
+def in_id_blocks(rows: DataFrame, column: str, ids_per_block: int) -> DataFrame:
+    """Add `block`, the start of the range of integers that holds `column`, and its `piece`."""
+    ids_per_piece = math.ceil(ids_per_block / PIECES_PER_BLOCK)
+    return rows.withColumns({"block": floor_to(column, ids_per_block), "piece": floor_to(column, ids_per_piece)})
 
 
 def pack(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per symbol and `block`, with its distinct `rows` sorted by the first of `columns`."""
-    packed = rows.groupBy("block", "symbol").agg(F.sort_array(F.collect_set(F.struct(*columns))).alias("rows"))
-    # Packed blocks are cheap to move. This exchange lets the outline and the calculation
-    # share the packing, and spreads the blocks evenly before they expand again.
-    keyed = packed.where(F.col("symbol").isNotNull() & F.col("block").isNotNull())
-    return keyed.repartition(shuffle_partitions(rows.sparkSession), *BLOCK_KEYS)
+    """One row per symbol and `block`, with its distinct `rows` sorted by the first of `columns`.
+
+    Copies are dropped and rows are sorted piece by piece, which is much faster than in one large set.
+    """
+    in_order = F.sort_array(F.collect_set(F.struct(*columns)))
+    pieces = rows.groupBy("piece", *BLOCK_KEYS).agg(in_order.alias("rows"))
+    # Packed rows are cheap to move. This exchange spreads the blocks evenly before they expand again, and
+    # with the filter that a join would add anyway, all uses of the result share everything below it.
+    keyed = pieces.where("symbol IS NOT NULL AND block IS NOT NULL")
+    spread = keyed.repartition(shuffle_partitions(rows.sparkSession), *BLOCK_KEYS)
+    return spread.groupBy(*BLOCK_KEYS).agg(F.flatten(F.sort_array(F.collect_list("rows"))).alias("rows"))
 
 
 def distinct_by_block(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct rows, placed so that grouping or ordering within blocks needs no further shuffle."""
     return pack(rows, columns).select(*BLOCK_KEYS, F.inline_outer("rows"))
-
-
-def with_halo(
-    rows: DataFrame,
-    columns: Sequence[str],
-    before: int = 0,
-    after: int = 0,
-    averages: Mapping[str, Average] | None = None,
-    era: Column | None = None,
-) -> Blocks:
-    """Pack `rows` by symbol and `block`, and link the blocks into series.
-
-    The first of `columns` orders and identifies a symbol's rows. `era` numbers stretches of blocks,
-    such as months; a new series starts wherever a symbol skips one. Each of `averages` becomes
-    an array that is filled from the block's first own row onwards.
-    """
-    averages = averages or {}
-    packed = pack(rows, columns)
-    outline = _outline(packed, max(before, 1), max(after, 2), averages, era)
-    history = F.concat(F.array_repeat(F.lit(None), before), "history")
-    future = F.concat("future", F.array_repeat(F.lit(None), after))
-    halo_before = [F.slice(history, -before, before)] if before else []
-    parts = [*halo_before, "rows", F.slice(future, 1, after)]
-    extended = packed.join(outline.hint("shuffle_hash"), BLOCK_KEYS).select(
-        "symbol", "size", "start", *averages, F.concat(*parts).alias("rows")
-    )
-    arrays = {name: F.col(f"rows.{name}") for name in columns}
-    arrays["position"] = F.sequence(F.col("start") - before, F.col("start") + F.col("size") + (after - 1))
-    for name, average in averages.items():
-        onwards = F.slice(f"rows.{average.column}", before + 1, F.col("size") + after)
-        smoothed = recurrences.ewma(neighbour_values(onwards, average.value), name, 1 / average.period)
-        arrays[name] = F.concat(F.array_repeat(F.lit(None), before), smoothed)
-    linked = extended.select("symbol", "size", *[array.alias(name) for name, array in arrays.items()])
-    return Blocks(linked, before, after)
-
-
-def neighbour_values(array: Column, value: Callable[[Column, Column], Column]) -> Column:
-    """`value(previous, current)` for each entry of an array; the first has a null predecessor."""
-    previous = F.concat(F.array(F.lit(None)), F.slice(array, 1, F.size(array) - 1))
-    return F.zip_with(previous, array, value)
-
-
-def _outline(
-    packed: DataFrame, before: int, after: int, averages: Mapping[str, Average], era: Column | None
-) -> DataFrame:
-    """Per block: its `size`, the position of its `start`, its `history` and `future`, and its first averages."""
-    size = F.size("rows")
-    ends = packed.select(
-        *BLOCK_KEYS,
-        size.alias("size"),
-        F.slice("rows", 1, after).alias("head"),
-        F.slice("rows", -F.least(size, F.lit(before)), before).alias("tail"),
-        *[_own_share(average).alias(f"{name}_share") for name, average in averages.items()],
-    ).repartition("symbol")
-
-    series = Window.partitionBy("symbol")
-    if era is not None:
-        ends = ends.withColumn("series", era - F.dense_rank().over(series.orderBy(era)))
-        series = Window.partitionBy("symbol", "series")
-    in_order = series.orderBy("block")
-    stop = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    links = {
-        "start": stop - F.col("size"),
-        "stop": stop,
-        "history": F.lag("tail").over(in_order),
-        "future": F.lead("head").over(in_order),
-    }
-    packed_columns = packed.schema["rows"].dataType.elementType.names
-    for name, average in averages.items():
-        links |= _entry_step(name, average, in_order, resumed=name in packed_columns)
-
-    # Range frames over row positions reach exactly as many blocks as the halo needs.
-    behind = series.orderBy("start").rangeBetween(1 - before, 0)
-    ahead = series.orderBy("stop").rangeBetween(0, after - 1)
-    outline = ends.withColumns(links).withColumns(
-        {
-            "history": F.flatten(F.collect_list("history").over(behind)),
-            "future": F.flatten(F.collect_list("future").over(ahead)),
-        }
-    )
-    if not averages:
-        return outline
-    return recurrences.solve_in_order(outline.drop("head", "tail").sortWithinPartitions(*BLOCK_KEYS), list(averages))
-
-
-def _own_share(average: Average) -> Column:
-    """What a block's rows after the first contribute to the average at its last row."""
-    alpha, entries = 1 / average.period, F.col(f"rows.{average.column}")
-    steps = F.size("rows") - 1
-    values = F.zip_with(F.slice(entries, 1, steps), F.slice(entries, 2, steps), average.value)
-    return F.aggregate(values, F.lit(0.0), lambda mean, value: mean * (1 - alpha) + value * alpha)
-
-
-def _entry_step(name: str, average: Average, in_order: WindowSpec, resumed: bool) -> dict[str, Column]:
-    """The average at a block's first row, as a linear function of that at the previous block's first row."""
-    alpha = 1 / average.period
-    head, tail = F.col(f"head.{average.column}"), F.col(f"tail.{average.column}")
-    first = head[0]
-    second = F.coalesce(F.get(head, 1), F.lead(first).over(in_order))
-    across = average.value(F.lag(F.element_at(tail, -1)).over(in_order), first)
-    continued = F.lag(f"{name}_share").over(in_order) * (1 - alpha) + across * alpha
-    given = [F.col(f"head.{name}")[0]] if resumed else []
-    # A value that needs a predecessor begins on the second row. Putting it on
-    # the first row as well makes the recurrence reproduce it there.
-    return {
-        f"{name}_keep": F.coalesce(F.pow(1 - alpha, F.lag("size").over(in_order)), F.lit(0.0)),
-        name: F.coalesce(continued, *given, across, average.value(first, second)),
-    }

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import HOUR_MS, LAGS, SECOND_MS
 from tickloom.functions import stats
+from tickloom.functions.arrays import neighbour_values
 from tickloom.functions.clock import period_start, to_epoch_ms, whole_quotient
 from tickloom.functions.prices import finite_log_return
-from tickloom.operators.blocks import neighbour_values
 from tickloom.operators.indicators import bar_series
 from tickloom.operators.labels import with_close_after
 from tickloom.schemas import DOUBLE, STRING, schema

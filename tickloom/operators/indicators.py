@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import HOUR_MS, RSI_PERIOD, VOLATILITY_WINDOW
 from tickloom.functions import prices
+from tickloom.functions.arrays import neighbour_values
 from tickloom.functions.clock import month_number
-from tickloom.operators.blocks import Average, Blocks, in_time_blocks, neighbour_values, with_halo
+from tickloom.operators.averages import Average
+from tickloom.operators.blocks import in_time_blocks
+from tickloom.operators.halo import Blocks, with_halo
 from tickloom.operators.recurrences import trailing_mean_square
 
 RSI_AVERAGES = ("avg_gain", "avg_loss")
@@ -23,7 +26,7 @@ def bar_series(
     before: int = 0,
     after: int = 0,
     columns: Sequence[str] = (),
-    averages: Mapping[str, Average] | None = None,
+    averages: Sequence[Average] = (),
     block_ms: int = HOUR_MS,
 ) -> Blocks:
     """The series of `bars` as linked blocks of `datetime`, `close` and further `columns`."""
@@ -47,7 +50,7 @@ def bar_returns(bars: DataFrame, block_ms: int = HOUR_MS) -> DataFrame:
 
 def smoothed_closes(bars: DataFrame, periods: Mapping[str, int], block_ms: int = HOUR_MS) -> DataFrame:
     """An exponential average of the close for each `name: period`; null until it has seen `period` bars."""
-    averages = {name: Average("close", period) for name, period in periods.items()}
+    averages = [Average(name, "close", period) for name, period in periods.items()]
     rows = bar_series(bars, averages=averages, block_ms=block_ms).rows("datetime", "position", *periods)
     shown = [F.when(F.col("position") >= period - 1, F.col(name)).alias(name) for name, period in periods.items()]
     return rows.select("symbol", "datetime", *shown)
@@ -87,9 +90,9 @@ def indicator_rows(series: Blocks, *columns: str) -> DataFrame:
     return rows.withColumn("rsi", F.when(F.col("position") >= RSI_PERIOD, F.col("rsi"))).drop("position")
 
 
-def rsi_averages(period: int) -> dict[str, Average]:
+def rsi_averages(period: int) -> list[Average]:
     """The smoothed gain and loss behind the relative strength index."""
-    return {name: Average("close", period, value) for name, value in zip(RSI_AVERAGES, (prices.gain, prices.loss))}
+    return [Average(name, "close", period, value) for name, value in zip(RSI_AVERAGES, (prices.gain, prices.loss))]
 
 
 def _with_volatility(series: Blocks, window: int) -> Blocks:

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import floor_to, from_epoch_ms, normalize_epoch, trade_time
+from tickloom.functions.clock import from_epoch_ms, normalize_epoch, trade_time
 from tickloom.functions.stats import total
 from tickloom.functions.trades import is_late, signed_volume, trade_direction
-from tickloom.operators.blocks import with_halo
+from tickloom.operators.blocks import in_id_blocks
+from tickloom.operators.halo import with_halo
 
 DAY_KEYS = ["symbol", "archive_date"]
 IDS_PER_BLOCK = 32_768
@@ -74,7 +75,7 @@ def tick_quality(ticks: DataFrame, markets: DataFrame) -> DataFrame:
 
 def trade_id_gaps(ticks: DataFrame, ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
     """The ranges of trade ids that are missing between a symbol's stored trades, with the times around them."""
-    blocked = ticks.withColumn("block", floor_to("agg_trade_id", ids_per_block))
+    blocked = in_id_blocks(ticks, "agg_trade_id", ids_per_block)
     trades = with_halo(blocked, ["agg_trade_id", "first_trade_id", "last_trade_id", "timestamp"], before=1).rows(
         "agg_trade_id",
         "first_trade_id",

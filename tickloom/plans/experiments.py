@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -11,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.defaults import EPOCHS, LOOKAHEAD_MS, TRAINING_YEARS, VALIDATION_SHARE
-from tickloom.functions.clock import midnight, milliseconds
+from tickloom.functions.clock import milliseconds
 from tickloom.functions.scores import LOGITS
 from tickloom.learning.linear import fit_linear, linear_logits
 from tickloom.learning.regimes import assign_regimes, regime_profiles
 from tickloom.learning.scoring import score, score_each, with_probabilities
 from tickloom.learning.training import fit_networks
 from tickloom.operators.metrics import class_report, weighted_loss
-from tickloom.operators.splits import TRAIN, VALIDATION, find_split
+from tickloom.plans.training_data import split_training_table
 from tickloom.session import small_frame
 from tickloom.sources.checkpoints import load_linear, save_linear
 from tickloom.sources.tables import keep_report, training_table
@@ -42,10 +41,8 @@ def fit_linear_baseline(
     validation_share: float = VALIDATION_SHARE,
 ) -> DataFrame:
     """Fit the linear baseline on the train months, save it to the new `model_path`, and score every row."""
-    table = training_table(spark, training_path)
-    rows = table.read_years(years)
-    split = find_split(rows, years, validation_share)
-    save_linear(spark, model_path, fit_linear(rows.where(split.holds(TRAIN))))
+    table, split = split_training_table(spark, training_path, years, validation_share)
+    save_linear(spark, model_path, fit_linear(table.read(split.train)))
     scored = score(table.read(), load_linear(spark, model_path), linear_logits)
     return with_probabilities(scored.withColumn("split", split.label()))
 
@@ -59,10 +56,9 @@ def compare_class_weights(
     epochs: int = EPOCHS,
 ) -> DataFrame:
     """Train the network once per weight of the buy and sell classes, and report on the validation months."""
-    rows = training_table(spark, training_path).read_years(years)
-    split = find_split(rows, years, validation_share)
-    networks = fit_networks(rows.where(split.holds(TRAIN)), epochs, [(1, weight, weight) for weight in signal_weights])
-    report = class_report(score_each(rows.where(split.holds(VALIDATION)), networks), ["variant"])
+    table, split = split_training_table(spark, training_path, years, validation_share)
+    networks = fit_networks(table.read(split.train), epochs, [(1, weight, weight) for weight in signal_weights])
+    report = class_report(score_each(table.read(split.validation), networks), ["variant"])
     return report.withColumn("signal_weight", F.get(F.lit(list(signal_weights)), "variant")).drop("variant")
 
 
@@ -72,13 +68,11 @@ def walk_forward(spark: SparkSession, training_path: str, output_folder: str, ep
     The scores and a report per year are kept below `output_folder`. Returns the scored rows.
     """
     table = training_table(spark, training_path)
-    rows, time = table.read(), F.col("datetime")
-    known_in = F.year(time + milliseconds(LOOKAHEAD_MS))
-    tallies = rows.groupBy(F.year(time).alias("year"), known_in.alias("known_in")).count().collect()
-    history_rows = {fold.year: sum(t["count"] for t in tallies if t.known_in < fold.year) for fold in tallies}
+    history_rows = _history_sizes(table.read())
 
     def score_year(year: int) -> DataFrame:
-        (network,) = fit_networks(rows.where(_is_history_of(year)), epochs)
+        history = table.read_years((min(history_rows), year - 1)).where(_year_of_label() < year)
+        (network,) = fit_networks(history, epochs)
         facts = {"fold_year": F.lit(year), "history_rows": F.lit(history_rows[year])}
         return score(table.read_years((year, year)), network).withColumns(facts)
 
@@ -98,5 +92,12 @@ def cluster_regimes(spark: SparkSession, training_path: str, profile_folder: str
     return assigned
 
 
-def _is_history_of(year: int) -> Column:
-    return F.col("datetime") < midnight(date(year, 1, 1)) - milliseconds(LOOKAHEAD_MS)
+def _year_of_label() -> Column:
+    """The year in which a row's label becomes known."""
+    return F.year(F.col("datetime") + milliseconds(LOOKAHEAD_MS))
+
+
+def _history_sizes(rows: DataFrame) -> dict[int, int]:
+    """For each year that has rows, how many labels were known before it began."""
+    tallies = rows.groupBy(F.year("datetime"), _year_of_label()).count().collect()
+    return {year: sum(count for _, known_in, count in tallies if known_in < year) for year, _, _ in tallies}

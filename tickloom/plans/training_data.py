@@ -9,11 +9,11 @@ from tickloom.operators.bars import BAR_KEYS
 from tickloom.operators.blocks import block_span
 from tickloom.operators.features import OLDEST_LAG, labelled_rows, model_inputs, training_rows
 from tickloom.operators.indicators import indicator_series
-from tickloom.operators.splits import TRAIN, assign_batches, chronological_split, find_split
+from tickloom.operators.splits import TRAIN, Split, assign_batches, chronological_split, find_split
 from tickloom.session import cached
 from tickloom.sources.folders import snapshot
 from tickloom.sources.health import on_readable_months
-from tickloom.sources.tables import bar_table, training_table
+from tickloom.sources.tables import Table, bar_table, training_table
 
 # In the smoothed gain and loss, a bar this many rows back has a weight below the smallest double.
 MEMORY_BARS = 12_000
@@ -58,6 +58,14 @@ def refresh_training_table(spark: SparkSession, bar_path: str, training_path: st
     return changes
 
 
+def split_training_table(
+    spark: SparkSession, training_path: str, years: tuple[int, int] | None, validation_share: float
+) -> tuple[Table, Split]:
+    """The training table and its months that train and validate, so that each part can be read alone."""
+    table = training_table(spark, training_path)
+    return table, find_split(table.read_years(years), years, validation_share)
+
+
 def export_batches(
     spark: SparkSession,
     training_path: str,
@@ -72,8 +80,8 @@ def export_batches(
     Train months are shuffled and validation months keep their time order. Files follow `position`,
     and no batch is divided between two files.
     """
-    rows = training_table(spark, training_path).read_years(years)
-    inputs = model_inputs(chronological_split(rows, find_split(rows, years, validation_share)))
+    table, split = split_training_table(spark, training_path, years, validation_share)
+    inputs = model_inputs(chronological_split(table.read_years(years), split))
     batches = assign_batches(inputs, ["month"], F.col("split") == TRAIN, batch_size, seed)
     ordered = batches.repartitionByRange("split", "month", "batch").sortWithinPartitions("split", "month", "position")
     ordered.write.partitionBy("split", "month").option("compression", "zstd").parquet(export_path)

@@ -1,7 +1,6 @@
 """Building, maintaining and checking bars."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.defaults import HOUR_MS
 from tickloom.functions.trades import is_late

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from tickloom.functions.prices import flow_imbalance
 from tickloom.learning.scoring import score
 from tickloom.operators.bars import BAR_KEYS
-from tickloom.operators.blocks import Blocks
 from tickloom.operators.features import WARM_UP_BARS, lag_matrix
+from tickloom.operators.halo import Blocks
 from tickloom.operators.indicators import RSI_AVERAGES, indicator_rows, indicator_series
 from tickloom.schemas import BAR_KEY, BARS, DOUBLE, SIGNALS, schema
 from tickloom.session import cached
