@@ -21,6 +21,8 @@ DAILY = (*MONTHLY, "day")
 HOURLY = (*DAILY, "hour")
 # Beyond this many periods it is faster to list their months than to look for each of them.
 FEW_PERIODS = 32
+# A period's number has its year, month, day and hour as digits in this base.
+PERIOD_BASE = 32
 
 Number = TypeVar("Number", int, Column)
 
@@ -67,18 +69,24 @@ class Table:
 
     def periods_of(self, rows: DataFrame, time: str | None = None) -> list[date]:
         """The periods that `rows` fall into. The calendar bounds the size of this list."""
-        return sorted(map(_start, rows.select(*self.calendar(time).values()).distinct().collect()))
-
-    def period_at(self, folder: str) -> date:
-        """The start of the period that one of the table's folders holds."""
-        numbers = dict(re.findall(r"([^/]+)=(\d+)", folder))
-        return _start([int(numbers[level]) for level in self.partitions if level in numbers])
+        numbers = rows.select(_number(self.calendar(time).values())).distinct().collect()
+        return sorted(self.start_of(number) for (number,) in numbers)
+
+    def start_of(self, period: int) -> date:
+        """The start of the period with this number."""
+        parts = []
+        for _ in self.partitions[1:]:
+            period, part = divmod(period, PERIOD_BASE)
+            parts.insert(0, part)
+        if len(self.partitions) == len(MONTHLY):
+            return date(period, *parts, 1)
+        return (datetime if len(self.partitions) == len(HOURLY) else date)(period, *parts)
 
     def month_folders(self) -> dict[str, date]:
         """The folder of each stored month, with the month's first day. A flat table has none."""
         year, month = self.partitions[:2]
         paths = folders.matching(self.spark, f"{self.path}/{year}=[0-9]*/{month}=[0-9]*")
-        return {path: self.period_at(path) for path in paths}
+        return {path: date(*map(int, re.findall(r"=(\d+)", path)[-2:]), 1) for path in paths}
 
     def scan(self, periods: Collection[date] | None = None, skip_corrupt: bool = False) -> DataFrame:
         """The rows with their folder columns. Months outside `periods` are not even listed."""
@@ -167,12 +175,7 @@ class Table:
 
 
 def _number(parts: Iterable[Number]) -> Number:
-    """One integer for a year and up to three smaller parts, none of which reaches 32."""
-    return reduce(lambda number, part: number * 32 + part, parts)
-
-
-def _start(parts: Sequence[int]) -> date:
-    return datetime(*parts) if len(parts) == len(HOURLY) else date(*[*parts, 1][:3])
+    return reduce(lambda number, part: number * PERIOD_BASE + part, parts)
 
 
 def months_of(years: tuple[int, int]) -> list[date]:

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -68,10 +68,10 @@ class Journal:
 
     def append(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Store the rows of one micro-batch; returns the periods that they fall into."""
-        table = self.table
-        table.replace(table.balance(rows.withColumn("batch", F.lit(batch_id))))
-        pattern = "/".join([table.path, *(f"{level}=*" for level in table.partitions), f"batch={batch_id}"])
-        return [table.period_at(path) for path in folders.matching(table.spark, pattern)]
+        written = Observation()
+        numbered = rows.withColumn("batch", F.lit(batch_id))
+        self.table.replace(self.table.balance(numbered).observe(written, F.collect_set(self.table.period).alias("all")))
+        return sorted(map(self.table.start_of, written.get["all"]))
 
     def append_unseen(
         self, rows: DataFrame, keys: Sequence[str], periods: Collection[date], batch_id: int
