@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import DAY_MS, HOUR_MS, MINUTE_MS
 from tickloom.functions.clock import floor_to, period_start
-from tickloom.session import shuffle_partitions
+from tickloom.session import spread_packed
 
 BLOCK_KEYS = ["symbol", "block"]
 BLOCK_SPANS_MS = (MINUTE_MS, 10 * MINUTE_MS, HOUR_MS, 6 * HOUR_MS, DAY_MS)
@@ -52,8 +52,7 @@ def pack(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     pieces = rows.groupBy("piece", *BLOCK_KEYS).agg(in_order.alias("rows"))
     # Packed rows are cheap to move. This exchange spreads the blocks evenly before they expand again, and
     # with the filter that a join would add anyway, all uses of the result share everything below it.
-    keyed = pieces.where("symbol IS NOT NULL AND block IS NOT NULL")
-    spread = keyed.repartition(shuffle_partitions(rows.sparkSession), *BLOCK_KEYS)
+    spread = spread_packed(pieces.where("symbol IS NOT NULL AND block IS NOT NULL"), *BLOCK_KEYS)
     return spread.groupBy(*BLOCK_KEYS).agg(F.flatten(F.sort_array(F.collect_list("rows"))).alias("rows"))
 
 

@@ -17,7 +17,7 @@ from tickloom.functions.prices import finite_log_return
 from tickloom.operators.indicators import bar_series
 from tickloom.operators.labels import with_close_after
 from tickloom.schemas import DOUBLE, STRING, schema
-from tickloom.session import shuffle_partitions
+from tickloom.session import spread_packed
 
 SECONDS_PER_TILE = 2_048
 SYMBOLS_PER_TILE = 256
@@ -68,7 +68,7 @@ def cross_correlations(
     left = tiles.select("period", "tile", F.col("returns").alias("left"))
     partners = F.explode(F.sequence(F.lit(0), "tile"))
     right = tiles.select("period", partners.alias("tile"), F.col("returns").alias("right"))
-    spread = right.repartition(shuffle_partitions(bars.sparkSession), "period", "tile")
+    spread = spread_packed(right, "period", "tile")
     moments = left.join(spread, ["period", "tile"]).select("left", "right").mapInArrow(_multiply_tiles, TILE_MOMENTS)
 
     moves = [(F.count(level) < F.count("*")) | stats.varies(level) for level in ("level_x", "level_y")]

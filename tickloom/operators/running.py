@@ -36,7 +36,7 @@ def with_totals_before(
     rows = rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in piece))
     totals = rows.groupBy(*piece).agg(F.sum(value).alias("_total"))
     offsets = with_totals_before(totals, F.col("_total"), blocks[-1:], groups, blocks[:-1]).drop("_total")
-    summed = rows.withColumn("_inside", earlier(piece)).join(offsets.hint("shuffle_hash"), piece)
+    summed = rows.withColumn("_inside", earlier(piece)).join(offsets, piece)
     return summed.withColumns({name: F.col(name) + F.col("_inside") for name in groups}).drop("_inside")
 
 

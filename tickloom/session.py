@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+TASKS_PER_CORE = 4
+
 
 def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions: int = 8) -> SparkSession:
     """A session for one machine. On a cluster, let `spark-submit` configure the session instead."""
@@ -24,12 +26,36 @@ def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The configured width of a shuffle.
+    """The configured width of a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def spread_work(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out rows whose size says nothing about the work that they cause, such as the addresses of files.
 
-    Steps whose input is small but whose work is large (unzipping, gap filling, unpacking
-    blocks) ask for this width explicitly, because adaptive execution sizes tasks by input bytes.
+    Adaptive execution would put them all in one task, so the width is given explicitly.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    width = shuffle_partitions(spark)
+    if is_one_machine(spark):
+        width = min(width, TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return rows.repartition(width, *keys)
+
+
+def spread_packed(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out rows that unpack to many times their size.
+
+    A narrow shuffle keeps all its tasks; adaptive execution trims a wide one to the amount of data.
+    """
+    spark = rows.sparkSession
+    width = shuffle_partitions(spark)
+    is_narrow = width <= TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return rows.repartition(width, *keys) if is_narrow else rows.repartition(*keys)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:

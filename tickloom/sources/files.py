@@ -12,7 +12,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.schemas import STRING, schema
-from tickloom.session import shuffle_partitions, small_frame
+from tickloom.session import small_frame, spread_work
 
 COPY_BYTES = 1 << 20
 
@@ -70,4 +70,4 @@ def list_files(spark: SparkSession, folder_uris: list[str], recursive: bool = Tr
 
     listing = schema(uri=STRING)
     folders = small_frame(spark, [{"uri": uri} for uri in folder_uris], listing)
-    return folders.mapInArrow(expand, listing).repartition(shuffle_partitions(spark), "uri")
+    return spread_work(folders.mapInArrow(expand, listing), "uri")
