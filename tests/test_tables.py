@@ -64,6 +64,12 @@ def test_hours_can_be_read_from_partitioned_and_flat_tables(spark, folder):
         assert_same_rows(stored.read([datetime(2024, 3, 10, 2)]), [skipped_hour])
 
 
+def test_a_flat_table_is_not_written_to(spark, folder):
+    write_rows(f"{folder}/bars.parquet", [JANUARY], BARS)
+    with pytest.raises(ValueError, match="flat table"):
+        bar_table(spark, folder).add(small_frame(spark, [FEBRUARY], BARS))
+
+
 def test_an_upsert_keeps_other_symbols_and_does_not_touch_other_months(spark, table):
     february = data_files(f"{table.path}/year=2024/month=2")
     new = bar(datetime(2024, 1, 20), 9.0)

@@ -28,7 +28,7 @@ def build_training_table(
     def write(bars: DataFrame) -> None:
         table.replace(training_rows(bars, keep_tail=keep_tail, block_ms=block_span(width_ms)))
 
-    on_readable_months(bar_table(spark, bar_path), write)
+    on_readable_months(bar_table(spark, bar_path).required(), write)
 
 
 def refresh_training_table(spark: SparkSession, bar_path: str, training_path: str, width_ms: int = BAR_MS) -> DataFrame:
@@ -41,6 +41,7 @@ def refresh_training_table(spark: SparkSession, bar_path: str, training_path: st
     time, since, last_row = F.col("datetime"), F.col("since"), F.col("last_row")
     bars = (
         bar_table(spark, bar_path)
+        .required()
         .read()
         .join(snapshot(_progress(table.read()), "training-progress"), "symbol", "left")
         .where(since.isNull() | (time >= since))

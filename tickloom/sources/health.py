@@ -1,7 +1,8 @@
 """Finding the damaged months of a table, and working around them."""
 
 import logging
-from collections.abc import Callable, Collection, Iterator
+import re
+from collections.abc import Callable, Collection, Iterator, Sequence
 from datetime import date
 from typing import NamedTuple, TypeVar
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
@@ -37,24 +38,18 @@ def month_health(table: Table, months: Collection[date] | None = None) -> dict[d
     """
     stored = table.month_folders()
     roots = [path for path, month in stored.items() if months is None or month in months] if stored else [table.path]
-    levels = table.partitions[:2]
-    footers = _footers(files.list_files(table.spark, [folders.as_uri(table.spark, root) for root in roots]), table)
-    placed = footers.withColumns({level: F.regexp_extract("uri", rf".*/{level}=(\d+)/", 1) for level in levels})
-
-    rows = table.scan(months if stored else None, skip_corrupt=True)
-    # Hashing every column makes Spark decode all pages instead of answering from the footers.
-    decodes = F.hash(*table.schema.names).cast("long") < 2**31
-    by_folder = rows.groupBy(*[F.col(level).cast("string") for level in levels if level in rows.columns])
-    folder = F.make_date(*[F.col(level).try_cast("int") for level in levels], F.lit(1 if stored else None))
-    tallies = (
-        placed.withColumn("opened", F.col("rows").isNotNull())
-        .unionByName(by_folder.agg(F.count_if(decodes).alias("decoded")), allowMissingColumns=True)
-        .fillna(0)
-        .groupBy(folder.alias("folder"))
-        .agg(F.bool_and("opened") & (F.sum("rows") == F.sum("decoded")), F.flatten(F.collect_set("missing")))
-    )
-    found = tallies.collect()
-    return {month: Health(readable, frozenset(missing)) for month, readable, missing in found if readable is not None}
+    levels = table.partitions[:2] if stored else ()
+    decoded = _decoded_rows(table.scan(months if stored else None, skip_corrupt=True), levels)
+
+    listing = files.list_files(table.spark, [folders.as_uri(table.spark, root) for root in roots])
+    folder = _month([F.regexp_extract("uri", rf".*/{level}=(\d+)/", 1).cast("int") for level in levels])
+    all_open = F.count("rows") == F.count("*")
+    by_folder = _footers(listing, table).groupBy(folder)
+    promised = by_folder.agg(all_open, F.sum("rows"), F.flatten(F.collect_set("missing")))
+    return {
+        month: Health(opened and rows == decoded.get(month, 0), frozenset(missing))
+        for month, opened, rows, missing in promised.collect()
+    }
 
 
 def read_healthy(table: Table, health: dict[date | None, Health]) -> DataFrame:
@@ -68,8 +63,10 @@ def unless_damaged(attempt: Callable[[], Result], fallback: Callable[[], Result]
     try:
         return attempt()
     except (Py4JJavaError, PySparkException) as error:
-        if "FAILED_READ_FILE" not in str(error):
+        complaint = re.search(r"\[FAILED_READ_FILE.*", str(error))
+        if not complaint:
             raise
+        log.warning("working around an unreadable file: %s", complaint[0])
     return fallback()
 
 
@@ -87,6 +84,19 @@ def on_readable_months(table: Table, job: Callable[[DataFrame], Result]) -> Resu
     return unless_damaged(lambda: job(table.read()), without_damage)
 
 
+def _month(year_and_month: Sequence[Column | str]) -> Column:
+    """The first day of a folder's month; null for a flat table, which has no such levels."""
+    return F.make_date(*year_and_month, F.lit(1)) if year_and_month else F.lit(None).cast("date")
+
+
+def _decoded_rows(rows: DataFrame, levels: Sequence[str]) -> dict[date | None, int]:
+    """Per month folder, how many rows Spark can read in full."""
+    by_folder = rows.groupBy(_month([level for level in levels if level in rows.columns]))
+    # Asking for a hash of every column makes Spark decode all pages instead of answering from the footers.
+    tallies = by_folder.agg(F.count("*"), F.max(F.hash(*rows.columns)))
+    return {month: count for month, count, _ in tallies.collect()}
+
+
 def _footers(listing: DataFrame, table: Table) -> DataFrame:
     """Per file: its `rows` and the declared columns that are `missing`; both null if it does not open."""
     declared, arrow_schema = table.schema.names, to_arrow_schema(FOOTERS)

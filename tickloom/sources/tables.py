@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
-from typing import TypeVar
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +21,8 @@ DAILY = (*MONTHLY, "day")
 HOURLY = (*DAILY, "hour")
 # Beyond this many periods it is faster to list their months than to look for each of them.
 FEW_PERIODS = 32
-# A period's number has its year, month, day and hour as digits in this base.
-PERIOD_BASE = 32
-
-Number = TypeVar("Number", int, Column)
+# How a period is written as a number, by the number of folder levels.
+PERIOD_FORMATS = {len(MONTHLY): "%Y%m", len(DAILY): "%Y%m%d", len(HOURLY): "%Y%m%d%H"}
 
 
 @dataclass(frozen=True)
@@ -52,7 +50,7 @@ class Table:
 
     @property
     def period(self) -> Column:
-        """A row's period as a number that sorts by time."""
+        """A row's period as a number that sorts by time, such as 202401 for a month."""
         return _number(self.calendar().values())
 
     def in_periods(self, periods: Collection[date], time: str | None = None) -> Column:
@@ -63,6 +61,12 @@ class Table:
         """Whether anything has been written to the table's path."""
         return folders.exists(self.spark, self.path)
 
+    def required(self) -> Self:
+        """This table, as a job's input: a mistyped path is an error instead of an empty run."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self
+
     def is_partitioned(self) -> bool:
         """Whether the table's path holds period folders, unlike an absent, empty or flat table."""
         return bool(folders.matching(self.spark, f"{self.path}/{self.partitions[0]}=*"))
@@ -74,13 +78,8 @@ class Table:
 
     def start_of(self, period: int) -> date:
         """The start of the period with this number."""
-        parts = []
-        for _ in self.partitions[1:]:
-            period, part = divmod(period, PERIOD_BASE)
-            parts.insert(0, part)
-        if len(self.partitions) == len(MONTHLY):
-            return date(period, *parts, 1)
-        return (datetime if len(self.partitions) == len(HOURLY) else date)(period, *parts)
+        start = datetime.strptime(str(period), PERIOD_FORMATS[len(self.partitions)])
+        return start if len(self.partitions) == len(HOURLY) else start.date()
 
     def month_folders(self) -> dict[str, date]:
         """The folder of each stored month, with the month's first day. A flat table has none."""
@@ -153,6 +152,8 @@ class Table:
         self.replace(self.balance(kept.drop("_period").unionByName(rows.select(*self.schema.names))))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if folders.matching(self.spark, f"{self.path}/*.parquet"):
+            raise ValueError(f"{self.path} is a flat table; period folders beside its files would hide them")
         levels = [*self.partitions, *self.subfolders]
         dated = rows.select(*self.schema.names).withColumns(self.calendar())
         arranged = dated.sortWithinPartitions(*levels, *self.order)
@@ -162,7 +163,7 @@ class Table:
         return arranged.write.partitionBy(*levels).options(**options)
 
     def _numbers(self, periods: Collection[date]) -> list[int]:
-        return [_number(period.timetuple()[: len(self.partitions)]) for period in periods]
+        return [int(period.strftime(PERIOD_FORMATS[len(self.partitions)])) for period in periods]
 
     def _folders_around(self, periods: Collection[date]) -> list[str]:
         """Existing folders that hold all of `periods`. Other writers may have padded the numbers with zeros."""
@@ -174,10 +175,6 @@ class Table:
         return [path for pattern in sorted(patterns) for path in folders.matching(self.spark, f"{self.path}/{pattern}")]
 
 
-def _number(parts: Iterable[Number]) -> Number:
-    return reduce(lambda number, part: number * PERIOD_BASE + part, parts)
-
-
 def months_of(years: tuple[int, int]) -> list[date]:
     """The first days of all months in a range of years, both included."""
     return [date(year, month, 1) for year in range(years[0], years[1] + 1) for month in range(1, 13)]
@@ -212,3 +209,7 @@ def signal_table(spark: SparkSession, path: str) -> Table:
 def keep_report(report: DataFrame, folder: str) -> DataFrame:
     """Store `report` as a new run below `folder`, beside the earlier ones, and read it back."""
     return folders.write_and_read(report, f"{folder}/run={folders.run_name()}")
+
+
+def _number(parts: Iterable[Column]) -> Column:
+    return reduce(lambda number, part: number.cast("long") * 100 + part, parts)
