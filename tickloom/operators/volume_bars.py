@@ -9,11 +9,13 @@ from tickloom.functions.trades import is_priced_trade
 from tickloom.operators.bars import as_bar, combine_bars
 from tickloom.operators.running import with_totals_before
 from tickloom.operators.ticks import IDS_PER_BLOCK, timed_ticks
+from tickloom.schemas import TRADE_ORDER
 
 # Quantities within a thousandth of each other share a bin when the median is looked for.
 BINS_PER_LOG = 1_024
 PIECES_PER_ARRAY = 65_536
 MAX_BLOCK_TICKS = 1_000_000
+VOLUME_BEFORE = {"before": ["symbol"]}
 
 
 def median_quantities(ticks: DataFrame) -> DataFrame:
@@ -23,6 +25,8 @@ def median_quantities(ticks: DataFrame) -> DataFrame:
     """
     counts = ticks.groupBy("symbol", "quantity").agg(F.count("*").alias("ticks"))
     binned = counts.withColumn("bin", F.floor(F.log("quantity") * BINS_PER_LOG))
+    # Stating the join's filter here lets both of its sides share one scan.
+    binned = binned.where("symbol IS NOT NULL AND bin IS NOT NULL")
     by_symbol = Window.partitionBy("symbol")
 
     def reaching_rank(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -43,24 +47,36 @@ def volume_bars(
     """Cut each symbol's priced trades into bars of `medians_per_bar` times its median quantity.
 
     A tick belongs whole to the bar in which the volume before it ends, so large ticks skip numbers.
-    That volume is summed by time block. If a block is crowded, blocks are cut again by millisecond and id.
+    That volume is summed by time block, and in finer steps if a block holds over `max_block_ticks`.
     """
     priced = timed_ticks(ticks.where(is_priced_trade())).withColumn("block", floor_to("time_ms", block_ms))
     crowded = priced.groupBy("symbol", "block").count().where(F.col("count") > max_block_ticks)
-    blocks = ["block"] if crowded.isEmpty() else ["block", "moment"]
-
-    order = ["time_ms", "agg_trade_id"]
-    trades = priced.groupBy("symbol", "block", *order, "price", "quantity", "is_buyer_maker").agg(
-        F.count("*").alias("copies"), F.struct("time_ms", floor_to("agg_trade_id", IDS_PER_BLOCK)).alias("moment")
-    )
-    placed = with_totals_before(trades, F.col("quantity") * F.col("copies"), order, {"before": ["symbol"]}, blocks)
     sizes = median_quantities(priced).select("symbol", (F.col("median") * medians_per_bar).alias("bar_size"))
-    pieces = _copies_per_bar(placed.join(sizes, "symbol")).withColumns(as_bar(F.col("copies")))
-    return pieces.groupBy("symbol", "bar_no").agg(
+    numbered = _number_ticks(priced, sizes) if crowded.isEmpty() else _number_crowded_ticks(priced, sizes)
+    in_order = F.struct(*TRADE_ORDER.names)
+    # This aggregate sorts its input, which is fastest with the more varied key in front.
+    bars = numbered.groupBy("bar_no", "symbol").agg(
         from_epoch_ms(F.min("time_ms")).alias("start_time"),
         from_epoch_ms(F.max("time_ms")).alias("end_time"),
-        *combine_bars(F.struct(*order), F.struct(*order)),
+        *combine_bars(in_order, in_order),
     )
+    return bars.select("symbol", *bars.drop("symbol").columns)
+
+
+def _number_ticks(ticks: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each tick as a bar of its own, with the `bar_no` of the bar that it belongs to."""
+    placed = with_totals_before(ticks, F.col("quantity"), TRADE_ORDER.names, VOLUME_BEFORE).join(sizes, "symbol")
+    return placed.withColumns({"bar_no": F.floor(F.col("before") / F.col("bar_size")), **as_bar()})
+
+
+def _number_crowded_ticks(ticks: DataFrame, sizes: DataFrame) -> DataFrame:
+    """`_number_ticks` with the copies of a trade merged, and blocks cut again by millisecond and range of ids."""
+    moment = F.struct("time_ms", floor_to("agg_trade_id", IDS_PER_BLOCK))
+    alike = ticks.groupBy("symbol", "block", *TRADE_ORDER.names, "price", "quantity", "is_buyer_maker")
+    trades = alike.agg(F.count("*").alias("copies"), moment.alias("moment"))
+    volume = F.col("quantity") * F.col("copies")
+    placed = with_totals_before(trades, volume, TRADE_ORDER.names, VOLUME_BEFORE, blocks=["block", "moment"])
+    return _copies_per_bar(placed.join(sizes, "symbol")).withColumns(as_bar(F.col("copies")))
 
 
 def _copies_per_bar(trades: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ from tickloom.operators.blocks import block_span
 from tickloom.operators.features import OLDEST_LAG, labelled_rows, model_inputs, training_rows
 from tickloom.operators.indicators import indicator_series
 from tickloom.operators.splits import TRAIN, Split, assign_batches, chronological_split, find_split
-from tickloom.session import cached
-from tickloom.sources.folders import snapshot
+from tickloom.sources.folders import snapshot, staged
 from tickloom.sources.health import on_readable_months
 from tickloom.sources.tables import Table, bar_table, training_table
 
@@ -50,7 +49,7 @@ def refresh_training_table(spark: SparkSession, bar_path: str, training_path: st
     series = indicator_series(bars, OLDEST_LAG + LOOKAHEAD, ["is_new"], block_span(width_ms))
     touched = series.where(F.array_contains("is_new", True))
     labelled = labelled_rows(touched, is_new=("is_new", 0), has_new_future=("is_new", LOOKAHEAD))
-    with cached(labelled.where(F.col("is_new") | F.col("has_new_future"))) as candidates:
+    with staged(labelled.where(F.col("is_new") | F.col("has_new_future"))) as candidates:
         stored = table.read(table.periods_of(candidates)).select(*BAR_KEYS, F.col("target").alias("old_target"))
         action = F.when(F.col("old_target").isNull(), "inserted").otherwise("updated").alias("action")
         differing = candidates.join(stored, BAR_KEYS, "left").where(~F.col("target").eqNullSafe(F.col("old_target")))

@@ -101,6 +101,16 @@ def snapshot(frame: DataFrame, purpose: str) -> DataFrame:
     return write_and_read(frame, work_folder(frame.sparkSession, purpose))
 
 
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """A `snapshot` that lasts for one block.
+
+    Unlike a cache, it leaves Spark free to size the tasks below it and to share the shuffles above it.
+    """
+    with scratch_folder(frame.sparkSession) as folder:
+        yield write_and_read(frame, folder)
+
+
 def write_and_read(frame: DataFrame, path: str) -> DataFrame:
     """Store `frame` in the new folder `path`, and return the stored rows."""
     frame.write.parquet(path)

@@ -6,6 +6,7 @@ A busy symbol is thus split over tasks even while the job catches up on a large
 """
 
 from abc import abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from tickloom.operators.features import WARM_UP_BARS, lag_matrix
 from tickloom.operators.halo import Blocks
 from tickloom.operators.indicators import RSI_AVERAGES, indicator_rows, indicator_series
 from tickloom.schemas import BAR_KEY, BARS, DOUBLE, SIGNALS, schema
-from tickloom.session import cached
 from tickloom.sources.checkpoints import load_checkpoint
+from tickloom.sources.folders import staged
 from tickloom.sources.tables import DAILY
 from tickloom.streaming.job import Journal, StreamJob, Versions
 
@@ -49,8 +50,9 @@ class SeriesJob(StreamJob):
         fresh = batch.join(seen, "symbol", "left").where(is_new)
         marked = fresh.select(*BAR_KEYS, "close", flow_imbalance().alias("ofi"), F.lit(True).alias("is_new"))
         bars = marked.unionByName(tails, allowMissingColumns=True)
-        series = indicator_series(bars, WARM_UP_BARS, ["is_new", *RSI_AVERAGES])
-        with cached(series.frame):
+        linked = indicator_series(bars, WARM_UP_BARS, ["is_new", *RSI_AVERAGES])
+        with staged(linked.frame) as stored:
+            series = replace(linked, frame=stored)
             self.results.append(self.emit(series), batch_id)
             self.tails.write(_latest_bars(series), batch_id)
 
