@@ -6,6 +6,7 @@ sentence shows. Training maximises the likelihood of the document labels, which
 sentences that explain them. Weights are never negative, so harmless words cannot hide an insult.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,8 +29,10 @@ PREFIX_BYTES = (4, 5, 6, 7, 8)
 SUFFIX_BYTES = (4, 6)
 
 MAX_FEATURES = 20_000
-STEPS = 400
+MIN_EVIDENCE = 3.0
+STEPS = 300
 LEARNING_RATE = 0.3
+DECAYS = (0.9, 0.95)
 START_LOGIT = -6.0
 MIN_LOGIT = -16.0
 
@@ -45,13 +48,14 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, sample_bytes: int = 8 << 20, penalty: float = 0.1
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, sample_bytes: int = 8 << 20, penalty: float = 3.0
 ) -> ToxicityModel:
     """Learn from the documents for which `labels` (`doc_id`, `toxic`) says 0 or 1; 1 wins if it says both.
 
     The fit runs in this process on a bounded sample: of each class at most `sample_rows` whole documents with
     together at most `sample_bytes`, chosen by hash and weighted back to the class sizes. Repeated rows count once.
-    `penalty` is the L1 cost of a unit of weight. Without toxic examples, every text scores close to 0.
+    A unit of weight costs `penalty` over the evidence for its feature (an adaptive lasso), which keeps rare words
+    from memorising wrong labels. Without toxic examples, every text scores close to 0.
     """
     verdicts = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy(F.col("doc_id").alias("id"))
     texts = docs.select(row_key("doc_id", "text").alias("key"), whole_text().alias("text"))
@@ -107,10 +111,8 @@ class _Sentences:
 
     def character_ranges(self, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where these sentences start and end in their texts."""
-        words = self.words
-        places = np.array(
-            [words.bounds[self.owner[sentences]], words.starts[self.edges[sentences]], words.ends[self.edges[sentences + 1] - 1]]
-        )
+        words, first, last = self.words, self.edges[sentences], self.edges[sentences + 1] - 1
+        places = np.array([words.bounds[self.owner[sentences]], words.starts[first], words.ends[last]])
         origin, start, end = places - np.searchsorted(np.flatnonzero(words.data & 0xC0 == 0x80), places)
         return start - origin, end - origin
 
@@ -134,53 +136,65 @@ def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     return drawn.append_column("stands_for", pa.array(np.full(len(drawn), labelled.count() / max(1, len(drawn)))))
 
 
-def _candidates(sentences: _Sentences, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features most typical of toxic documents, and each word's features as places in that list, or -1."""
+def _candidates(sentences: _Sentences, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features typical of toxic documents, the log-likelihood ratio of that, and each word's places among them.
+
+    A feature that is not a candidate has the place -1.
+    """
     vocabulary = sentences.features.shape[1]
     sightings = np.repeat(np.arange(len(toxic)) * vocabulary, sentences.words.counts) + sentences.codes
     doc, word = np.divmod(pc.unique(sightings).to_numpy(), max(1, vocabulary))
     features, numbers = np.unique(sentences.features, return_inverse=True)
     numbers = numbers.reshape(sentences.features.shape)
-    in_toxic, in_all = (
-        np.bincount(numbers.ravel(), np.tile(np.bincount(seen, minlength=vocabulary), len(numbers)), len(features))
-        for seen in (word[toxic[doc]], word)
-    )
-    expected = in_all * toxic[doc].sum() / max(1, len(doc))
-    surprise = np.where((in_toxic > 1) & (features != 0), (in_toxic - expected) / np.sqrt(expected + 1), 0)
-    best = np.argsort(-surprise, kind="stable")[: min(MAX_FEATURES, np.count_nonzero(surprise > 0))]
+    per_word = (np.bincount(word[toxic[doc] == label], minlength=vocabulary) for label in (False, True))
+    seen = np.array([np.bincount(numbers.ravel(), np.tile(row, len(numbers)), len(features)) for row in per_word])
+    expected = np.outer(np.bincount(toxic[doc], minlength=2) + 1, seen.sum(axis=0)) / (len(doc) + 2)
+    evidence = np.sum(seen * np.log(np.maximum(seen, 1) / expected), axis=0)
+    typical = np.flatnonzero((seen[1] > np.maximum(expected[1], 1)) & (evidence >= MIN_EVIDENCE) & (features != 0))
+    best = typical[np.argsort(-evidence[typical], kind="stable")[:MAX_FEATURES]]
     places = np.full(len(features), -1)
     places[best] = np.arange(len(best))
-    return features[best], places[numbers]
+    return features[best], evidence[best], places[numbers]
 
 
 def _fit(sentences: _Sentences, toxic: np.ndarray, importance: np.ndarray, penalty: float) -> ToxicityModel:
-    """Projected Adam on the penalised noisy-or likelihood. A document is clean with probability exp(-hazard)."""
-    features, places = _candidates(sentences, toxic)
-    feature, word = places[places >= 0], np.nonzero(places >= 0)[1]
+    """Minimise the penalised noisy-or loss, in which a document is clean with probability exp(-hazard)."""
+    features, evidence, places = _candidates(sentences, toxic)
+    feature, word, vocabulary = places[places >= 0], np.nonzero(places >= 0)[1], places.shape[1]
     tokens = np.flatnonzero((places >= 0).any(axis=0)[sentences.codes])
-    token_word, token_sentence = sentences.codes[tokens], np.searchsorted(sentences.edges, tokens, "right") - 1
-
-    def gradient(weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
-        word_weights = np.bincount(word, weights[feature], places.shape[1])
-        logits = bias + np.bincount(token_sentence, word_weights[token_word], len(sentences.owner))
-        hazards = _softplus(leak) + np.bincount(sentences.owner, _softplus(logits), len(toxic))
+    suspects, token_sentence = np.unique(np.searchsorted(sentences.edges, tokens, "right") - 1, return_inverse=True)
+    token_word, owner = sentences.codes[tokens], sentences.owner[suspects]
+    # Sentences without a candidate all score the bias, so only their number matters.
+    featureless = np.bincount(np.delete(sentences.owner, suspects), minlength=len(toxic))
+
+    def gradient(parameters: np.ndarray) -> np.ndarray:
+        weights, (bias, leak) = parameters[:-2], parameters[-2:]
+        word_weights = np.bincount(word, weights[feature], vocabulary)
+        logits = bias + np.bincount(token_sentence, word_weights[token_word], len(owner))
+        hazards = _softplus(leak) + featureless * _softplus(bias) + np.bincount(owner, _softplus(logits), len(toxic))
         by_hazard = importance * np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
-        by_logit = by_hazard[sentences.owner] * _sigmoid(logits)
-        by_word = np.bincount(token_word, by_logit[token_sentence], places.shape[1])
-        by_weight = np.bincount(feature, by_word[word], len(features)) + penalty
-        return np.append(by_weight, [by_logit.sum(), by_hazard.sum() * _sigmoid(leak)])
+        by_logit = by_hazard[owner] * _sigmoid(logits)
+        by_word = np.bincount(token_word, by_logit[token_sentence], vocabulary)
+        by_weight = np.bincount(feature, by_word[word], len(features)) + penalty / evidence
+        by_bias = by_logit.sum() + np.sum(by_hazard * featureless) * _sigmoid(bias)
+        return np.append(by_weight, [by_bias, by_hazard.sum() * _sigmoid(leak)])
+
+    fitted = _minimise(gradient, lowest=np.append(np.zeros(len(features)), [MIN_LOGIT, MIN_LOGIT]))
+    is_used = fitted[:-2] > 0
+    return ToxicityModel(features[is_used], fitted[:-2][is_used], *fitted[-2:])
+
 
-    lowest = np.append(np.zeros(len(features)), [MIN_LOGIT, MIN_LOGIT])
+def _minimise(gradient: Callable[[np.ndarray], np.ndarray], lowest: np.ndarray) -> np.ndarray:
+    """Adam, projected onto the parameters that are not below `lowest`, with a rate that fades in the second half."""
     parameters = np.maximum(lowest, START_LOGIT)
     momentum, variance = np.zeros((2, len(parameters)))
     for step in range(1, STEPS + 1):
-        slope = gradient(parameters[:-2], *parameters[-2:])
-        momentum += (slope - momentum) * 0.1 / (1 - 0.9**step)
-        variance += (slope**2 - variance) * 0.05 / (1 - 0.95**step)
+        slope = gradient(parameters)
+        momentum += (slope - momentum) * (1 - DECAYS[0]) / (1 - DECAYS[0] ** step)
+        variance += (slope**2 - variance) * (1 - DECAYS[1]) / (1 - DECAYS[1] ** step)
         rate = LEARNING_RATE * min(1, 2 * (1 - step / STEPS))
         parameters = np.maximum(lowest, parameters - rate * momentum / (np.sqrt(variance) + 1e-8))
-    is_used = parameters[:-2] > 0
-    return ToxicityModel(features[is_used], parameters[:-2][is_used], *parameters[-2:])
+    return parameters
 
 
 def _softplus(logits: np.ndarray | float) -> np.ndarray:
