@@ -46,7 +46,8 @@ def connected_components(links: DataFrame, store: Store, task_links: int = TASK_
     merged = store(both_ways.groupBy("node").agg(F.min(F.least(node, other))["id"].alias("merged")))
     half = salted_join(links, merged, "node", spread_by="other").select(F.col("merged").alias("first"), "other")
     contracted = salted_join(half, merged.withColumnRenamed("node", "other"), "other", spread_by="first")
-    above = connected_components(contracted.select("first", "merged").toDF("node", "other"), store, task_links, depth + 1)
+    rest = contracted.select("first", "merged").toDF("node", "other")
+    above = connected_components(rest, store, task_links, depth + 1)
     labelled = salted_join(merged, above.toDF("merged", "above"), "merged", spread_by="node", how="left")
     labels = labelled.select("node", F.coalesce("above", "merged").alias("label"))
     return store(with_group_values(labels, "label", "node", component=(F.min, "node")).drop("label"))

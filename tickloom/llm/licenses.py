@@ -102,9 +102,8 @@ def _beats(rival: Column, found: Column) -> Column:
     overlaps = (rival["first"] <= found["last"]) & (found["first"] <= rival["last"])
     contains = (rival["first"] <= found["first"]) & (found["last"] <= rival["last"])
     is_longer = rival["last"] - rival["first"] > found["last"] - found["first"]
-    return F.when(rival["priority"] == found["priority"], contains & (is_longer | (rival["rule"] < found["rule"]))).otherwise(
-        overlaps & (rival["priority"] > found["priority"])
-    )
+    wins_tie = contains & (is_longer | (rival["rule"] < found["rule"]))
+    return overlaps & (rival["priority"] > found["priority"]) | wins_tie & (rival["priority"] == found["priority"])
 
 
 def _summarise(words: Column, detections: Column) -> Column:

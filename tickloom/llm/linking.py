@@ -94,8 +94,8 @@ class Linker:
                     sets = decode(rows["payload"][low:high])
                     codes, entries = factorize(sets.element)
                     group, node = (rows[name].take(low + sets.owner[entries]) for name in ("group", "node"))
-                    columns = [group, sets.element[entries].astype(np.int64), np.bincount(codes), node, sets.weight[entries]]
-                    yield pa.record_batch(columns, ELEMENTS.names)
+                    element, weight = sets.element[entries].astype(np.int64), sets.weight[entries]
+                    yield pa.record_batch([group, element, np.bincount(codes), node, weight], ELEMENTS.names)
 
         elements = self._in_parts(members.select("group", "part", "node")).mapInArrow(count_holders, ELEMENTS)
         totals = elements.groupBy("group", "element").agg(

@@ -6,7 +6,8 @@ in small circles, pool the pieces of their unfilled sequences and pack them agai
 """
 
 import math
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -46,8 +47,8 @@ def pack_pieces(
         # Dealing by rank gives all partitions the same number of pieces and the same mix of lengths.
         ranked = with_running_total(sizes, "rank", F.lit(1), [], [F.desc("length"), "doc_id", "piece", "key"], store)
         partition = F.col("rank") % max(1, math.ceil(total / partition_pieces))
-        dealt = spread_work(ranked.select("key", "rank", "length", partition.alias("partition")), "partition")
-        packed = store(dealt.groupBy("partition").applyInPandas(partial(_pack_partition, max_tokens), PLACES))
+        dealt = ranked.select("key", "rank", "length", partition.alias("partition"))
+        packed = store(_for_each(dealt, "partition", _pack_partition, max_tokens))
         places = snapshot(_repack(packed, max_tokens, exchanges, store).drop("rank", "length"), "places")
     return attach(numbered, F.col(name), places).drop(name)
 
@@ -65,34 +66,41 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _for_each(
+    pieces: DataFrame, key: str, pack: Callable[[pd.DataFrame, int], pd.DataFrame], max_tokens: int
+) -> DataFrame:
+    def apply(group: pd.DataFrame) -> pd.DataFrame:
+        return pack(group, max_tokens)[PLACES.names]
+
+    return spread_work(pieces, key).groupBy(key).applyInPandas(apply, PLACES)
+
+
 def _repack(packed: DataFrame, max_tokens: int, exchanges: int, store: Store) -> DataFrame:
-    has_gap, opens_sequence = F.col("sequences") > F.col("lower_bound"), F.col("offset") == 0
+    has_gap = F.col("sequences") > F.col("lower_bound")
+    tallies = F.count("*"), F.count_if(has_gap), F.count_distinct(F.when(has_gap, F.col("partition")))
     certified, sequences_before = [], math.inf
     for exchange in range(exchanges):
-        uncertified = F.count_distinct(F.when(has_gap, F.col("partition")))
-        sequences, with_gap, partitions = packed.where(opens_sequence).agg(
-            F.count("*"), F.count_if(has_gap), uncertified
-        ).first()
+        sequences, uncertified, partitions = packed.where(F.col("offset") == 0).agg(*tallies).first()
         if partitions < 2 or sequences == sequences_before:
             break
         certified.append(packed.where(~has_gap))
         circle = F.pmod(F.xxhash64("partition", F.lit(exchange)), F.lit(math.ceil(partitions / CIRCLE_PARTITIONS)))
-        circles = spread_work(packed.where(has_gap).withColumn("circle", circle), "circle").groupBy("circle")
-        packed, sequences_before = store(circles.applyInPandas(partial(_exchange, max_tokens), PLACES)), with_gap
+        packed = store(_for_each(packed.where(has_gap).withColumn("circle", circle), "circle", _exchange, max_tokens))
+        sequences_before = uncertified
     return reduce(DataFrame.unionByName, certified, packed)
 
 
-def _pack_partition(max_tokens: int, pieces: pd.DataFrame) -> pd.DataFrame:
+def _pack_partition(pieces: pd.DataFrame, max_tokens: int) -> pd.DataFrame:
     return _certify(_best_fit(pieces, max_tokens), max_tokens)
 
 
-def _exchange(max_tokens: int, pieces: pd.DataFrame) -> pd.DataFrame:
+def _exchange(pieces: pd.DataFrame, max_tokens: int) -> pd.DataFrame:
     """Pack the unfilled sequences of a circle together. If that saves any, share the new ones out again."""
     is_full = pieces.groupby("sequence_id")["length"].transform("sum") == max_tokens
     loose = pieces[~is_full]
     pooled = _best_fit(loose, max_tokens)
     if pooled["sequence_id"].nunique() >= loose["sequence_id"].nunique():
-        return pieces[PLACES.names]
+        return pieces
     partitions = np.unique(pieces["partition"])
     pooled["partition"] = partitions[pd.factorize(pooled["sequence_id"])[0] % len(partitions)]
     return _certify(pd.concat([pieces[is_full], pooled]), max_tokens)
@@ -113,4 +121,4 @@ def _certify(pieces: pd.DataFrame, max_tokens: int) -> pd.DataFrame:
     return pieces.assign(
         sequences=partitions["sequence_id"].transform("nunique"),
         lower_bound=partitions["length"].transform(lambda lengths: lower_bound(lengths.to_numpy(), max_tokens)),
-    )[PLACES.names]
+    )

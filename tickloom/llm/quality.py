@@ -16,6 +16,7 @@ from tickloom.llm.arrays import covered, factorize, lists_of, offsets_of, scramb
 from tickloom.llm.groups import with_fields
 from tickloom.llm.text import NOT_SPACE, Words, bytes_of, map_texts, window_hashes
 
+MENU_ITEM = r"((\S+\s+){1,4}[|>»›•·]\s+)"
 MENU_WORDS = (
     "home|menu|search|about( us)?|contact( us)?|log ?(in|out)|sign ?(in|up|out)|register|my account|cart|sitemap|faq"
     "|(next|previous)( page| post| article)?|back( to top)?|skip to( main)? content|(read|learn|show|load) more"
@@ -29,7 +30,7 @@ BOILERPLATE_PHRASES = (
 
 # A line that matches one of these RE2 patterns is removed, for the first reason that applies.
 LINE_RULES = {
-    "navigation": rf"(\s[|>»›•·]\s(\S+\s){{0,3}}\S+){{2}}|(?i:^[^\pL\pN]*({MENU_WORDS})[^\pL\pN]*$)",
+    "navigation": rf"^\s*{MENU_ITEM}{{2}}|{MENU_ITEM}{{4}}|(?i:^[^\pL\pN]*({MENU_WORDS})[^\pL\pN]*$)",
     "boilerplate": rf"(?i)lorem ipsum|^\s*(©|copyright (©|\(c\)|\d{{4}}))|^\s*(\S+\s+){{0,12}}({BOILERPLATE_PHRASES})"
     r"\S*(\s+\S+){0,24}\s*$",
     "punctuation_noise": r"([#*$%&|<>!?=~^]{2,}\s+\S*){3}|^[^\pL\pN]*$",

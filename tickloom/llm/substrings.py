@@ -89,7 +89,7 @@ def _cut(docs: DataFrame, window: int, period: int | None) -> DataFrame:
         F.hash("text").alias("version"),
         whole_text().alias("text"),
         F.isnull("text").alias("is_null"),
-        F.struct(*(docs[place] for place, name in enumerate(docs.columns) if name != "text")).alias("others"),
+        F.struct("*").dropFields("text").alias("others"),
     )
     cover = difference_cover(period)
     (text_bytes,) = docs.agg(F.sum(F.octet_length("text"))).first()
