@@ -15,16 +15,17 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.samples import frame_of, odd_docs, stored_rows
+from tests.llm.samples import frame_of, odd_docs, prose, stored_rows
 from tests.plain import grouped
-from tickloom.llm import queries, tokens
+from tickloom.llm import queries
+from tickloom.llm.encoder import Encoder
 from tickloom.llm.packing import assemble_sequences, pack_pieces
-from tickloom.llm.tokens import PIECES, Encoder, token_pieces
+from tickloom.llm.tokens import PIECES, token_pieces
 from tickloom.session import small_frame
 
 TOKENIZER = Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
 PLAIN, ENCODER = Tokenizer.from_file(str(TOKENIZER)), Encoder(TOKENIZER.read_text(encoding="utf-8"))
-FRAGMENTS = [*" \n\t\r\x00\x1f\x85\xa0 　aé7.'世🙂", "  ", " the", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x00\x1f\x85\xa0 　aé×я7.,?'世🙂", "  ", " the", "'s", "'ll", "<|endoftext|>"]
 
 
 def plain_pieces(row: dict, size: int = 2_048) -> list[tuple]:
@@ -54,12 +55,15 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
 
 
-def test_another_kind_of_tokenizer_gets_whole_texts_and_a_full_memory_is_emptied(monkeypatch):
-    monkeypatch.setattr(tokens, "MEMORY_BYTES", 0)
-    encoder = Encoder(TOKENIZER.with_name("word_bpe_49k.json").read_text(encoding="utf-8"))
-    for text in ("First  text.", "Second Text"):
-        assert encoder.encode(pa.array([text]))[0].tolist() == encoder.tokenizer.encode(text, None, False, False).ids
-        assert list(encoder.known) == [text]
+@pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
+def test_a_memory_that_is_far_too_small_changes_no_id(monkeypatch, name):
+    monkeypatch.setattr("tickloom.llm.encoder.MEMORY_WORDS", 8)
+    monkeypatch.setattr("tickloom.llm.encoder.MEMORY_IDS", 100)
+    encoder = Encoder(TOKENIZER.with_name(name).read_text(encoding="utf-8"))
+    assert encoder.cuts_words == (name == queries.TOKENIZER_FILE)
+    for text in (prose(seed % 7, 30, vocabulary=5) for seed in range(30)):
+        expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text]))[0].tolist() == expected
 
 
 def test_the_dataset_is_cut_as_stated_and_packed_almost_without_waste(spark, data_dir):
@@ -83,7 +87,7 @@ def test_exchanges_save_sequences_and_leave_certified_partitions_alone(spark):
     draw = random.Random(0)
     rows = [{"doc_id": n, "piece": 0, "length": draw.randint(20, 45)} for n in range(1_500)]
     pieces = small_frame(spark, rows, PIECES).selectExpr("*", "'extra' AS key", "'extra' AS rank", "'extra' AS offset")
-    before, after = (rows_of(pack_pieces(pieces, 100, 20, exchanges).orderBy("doc_id")) for exchanges in (0, 3))
+    before, after = (rows_of(pack_pieces(pieces, 100, 22, exchanges).orderBy("doc_id")) for exchanges in (0, 3))
     assert count_sequences(after, 100) < count_sequences(before, 100)
     assert all(new == old for old, new in zip(before, after) if old["sequences"] == old["lower_bound"])
     assert [(row["doc_id"], row["key"], row["rank"]) for row in after] == [(n, "extra", "extra") for n in range(1_500)]

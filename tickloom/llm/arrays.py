@@ -70,3 +70,9 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """An Arrow list column that cuts `values` at `offsets`."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
+def binaries_of(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """An Arrow binary column with the bytes of `values` between consecutive `offsets`."""
+    bounds = (offsets * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(values)])

@@ -95,25 +95,25 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return self.range_hashes(self.starts, self.ends)
-
-    def range_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each non-empty range of `data`, which is read eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(self.data), "<u8", padded, strides=1)
-        lengths = ends - starts
-        hashes = scramble(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)], lengths)
-        owner, step = unfold((lengths - 1) // 8)
-        places = starts[owner] + 8 * (step + 1)
-        rest = scramble(eights[places] & _LOW_BYTES[np.minimum(ends[owner] - places, 8)])
-        np.add.at(hashes, owner, scramble(rest, step))
-        return hashes
+        return range_hashes(self.data, self.starts, self.ends)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The text of every run of `width` consecutive words, and the run's position in it."""
         return unfold(np.maximum(self.counts - width + 1, 0))
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty range of the bytes `data`, which are read eight at a time."""
+    eights = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=1)
+    lengths = ends - starts
+    hashes = scramble(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)], lengths)
+    owner, step = unfold((lengths - 1) // 8)
+    places = starts[owner] + 8 * (step + 1)
+    rest = scramble(eights[places] & _LOW_BYTES[np.minimum(ends[owner] - places, 8)])
+    np.add.at(hashes, owner, scramble(rest, step))
+    return hashes
+
+
 def window_hashes(word_hashes: np.ndarray, starts: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of the `width` words from each of `starts` on."""
     hashes = np.full(len(starts), seed, np.uint64)

@@ -1,71 +1,19 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
-import json
 from collections.abc import Iterator
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tickloom.llm.arrays import offsets_of, unfold
-from tickloom.llm.text import bytes_of, text_slices, texts_of, whole_text
+from tickloom.llm.arrays import binaries_of, offsets_of, unfold
+from tickloom.llm.encoder import Encoder
+from tickloom.llm.text import text_slices, whole_text
 from tickloom.schemas import BINARY, INT, LONG, schema
 
 PIECES = schema(doc_id=LONG, piece=INT, start=LONG, length=LONG, ids=BINARY)
-ID = np.dtype("<u4")
-
-# A worker forgets its encoded words when they take about this much memory.
-MEMORY_BYTES = 128 << 20
-ENTRY_BYTES = 130
-WORDS_PER_CALL = 4_096
-
-
-class Encoder:
-    """A `tokenizers` tokenizer that encodes each distinct word once.
-
-    Byte-level BPE never merges a visible character with the blank after it, so texts can be
-    cut there without changing an id. Tokenizers that might look further are given whole texts.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.cuts_at_blanks = _splits_at_blanks(json.loads(definition))
-        self.known: dict[str, bytes] = {}
-        self.known_bytes = 0
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of consecutive texts, and the offsets that separate the texts."""
-        data, bounds = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self.cuts_at_blanks:
-            is_visible = (data > 0x20) & (data < 0x7F)
-            is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)  # U+00C0 to U+07FF hold no white space
-            is_cut[1:-1] = is_visible[:-1] & (data[1:] == 0x20)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = texts_of(data, cuts).dictionary_encode()
-        encoded = self._ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
-        content, offsets = bytes_of(encoded.view(pa.large_string()))
-        return content.view(ID), offsets[np.searchsorted(cuts, bounds)] // ID.itemsize
-
-    def _ids(self, words: list[str]) -> pa.Array:
-        if self.known_bytes > MEMORY_BYTES:
-            self.known, self.known_bytes = {}, 0
-        ids = list(map(self.known.get, words))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        for start in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[start : start + WORDS_PER_CALL]
-            encodings = self.tokenizer.encode_batch_fast([words[place] for place in places], add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                ids[place] = self.known[words[place]] = np.array(encoding.ids, ID).tobytes()
-                self.known_bytes += ENTRY_BYTES + len(words[place]) + len(ids[place])
-        return pa.array(ids, pa.large_binary())
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2_048, end_id: int = 0) -> DataFrame:
@@ -94,13 +42,5 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_tokens:
     doc, piece = unfold(full_pieces + 1)
     end = remainder[doc] + 1 + piece * max_tokens
     start = np.maximum(end - max_tokens, 0)
-    contents = pa.array([ids[low:high].tobytes() for low, high in pairwise(offsets_of(end - start))], pa.binary())
+    contents = binaries_of(ids, offsets_of(end - start))
     return pa.record_batch([doc_ids.take(doc), piece.astype(np.int32), start, end - start, contents], PIECES.names)
-
-
-def _splits_at_blanks(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    added = definition.get("added_tokens") or []
-    takes_blanks = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-    return is_byte_level and not (splitter["add_prefix_space"] or definition.get("normalizer") or takes_blanks)

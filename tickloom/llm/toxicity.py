@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import factorize, lists_of, scramble, struct_of
 from tickloom.llm.groups import row_key, with_fields, workspace
-from tickloom.llm.text import Words, map_texts, whole_text
+from tickloom.llm.text import Words, map_texts, range_hashes, whole_text
 
 SCORED = "struct<score: double, offending_sentences: array<struct<start: long, end: long, score: double>>>"
 
@@ -107,7 +107,7 @@ class _Sentences:
         self.features[0] = hashes[examples]
         for kind, (low, high) in enumerate(ranges, 1):
             fits = high - low <= ends - starts
-            self.features[kind, fits] = scramble(words.range_hashes(low[fits], high[fits]) + np.uint64(kind))
+            self.features[kind, fits] = scramble(range_hashes(words.data, low[fits], high[fits]) + np.uint64(kind))
 
     def character_ranges(self, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where these sentences start and end in their texts."""
