@@ -18,7 +18,7 @@ from tickloom.llm.arrays import unfold
 from tickloom.llm.bins import best_fit_decreasing, lower_bound
 from tickloom.llm.groups import Store, attach, unused_name, with_running_total, workspace
 from tickloom.schemas import LONG, schema
-from tickloom.session import spread_work
+from tickloom.session import shuffle_partitions
 from tickloom.sources.folders import snapshot
 
 PLACES = schema(
@@ -72,7 +72,8 @@ def _for_each(
     def apply(group: pd.DataFrame) -> pd.DataFrame:
         return pack(group, max_tokens)[PLACES.names]
 
-    return spread_work(pieces, key).groupBy(key).applyInPandas(apply, PLACES)
+    dealt = pieces.withColumn(key, F.col(key).cast("int")).repartitionById(shuffle_partitions(pieces.sparkSession), key)
+    return dealt.groupBy(key).applyInPandas(apply, PLACES)
 
 
 def _repack(packed: DataFrame, max_tokens: int, exchanges: int, store: Store) -> DataFrame:
@@ -84,12 +85,19 @@ def _repack(packed: DataFrame, max_tokens: int, exchanges: int, store: Store) ->
         if partitions < 2 or sequences == sequences_before:
             break
         certified.append(packed.where(~has_gap))
-        circle = F.pmod(F.xxhash64("partition", F.lit(exchange)), F.lit(math.ceil(partitions / CIRCLE_PARTITIONS)))
-        packed = store(_for_each(packed.where(has_gap).withColumn("circle", circle), "circle", _exchange, max_tokens))
+        in_circles = _in_circles(packed.where(has_gap), math.ceil(partitions / CIRCLE_PARTITIONS), exchange, store)
+        packed = store(_for_each(in_circles, "circle", _exchange, max_tokens))
         sequences_before = uncertified
     return reduce(DataFrame.unionByName, certified, packed)
 
 
+def _in_circles(pieces: DataFrame, circles: int, seed: int, store: Store) -> DataFrame:
+    """Deal the partitions of `pieces` evenly into circles, in an order that differs with `seed`."""
+    partitions = pieces.select("partition", F.xxhash64("partition", F.lit(seed)).alias("draw")).distinct()
+    seated = with_running_total(partitions, "seat", F.lit(1), [], ["draw"], store)
+    return pieces.join(seated.select("partition", (F.col("seat") % circles).alias("circle")), "partition")
+
+
 def _pack_partition(pieces: pd.DataFrame, max_tokens: int) -> pd.DataFrame:
     return _certify(_best_fit(pieces, max_tokens), max_tokens)
 
