@@ -11,7 +11,7 @@ Neither step forms pairs: occurrences with equal hashes only need the smallest a
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import combinations
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -21,9 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tickloom.llm.arrays import covered, flat_values, lists_of, offsets_of, run_offsets, struct_of, sums_between
+from tickloom.functions.stats import varies
+from tickloom.llm.arrays import (
+    binaries_of,
+    covered,
+    flat_values,
+    lists_of,
+    offsets_of,
+    run_offsets,
+    struct_of,
+    sums_between,
+)
 from tickloom.llm.text import Words, text_slices, texts_of, whole_text, window_hashes
 from tickloom.schemas import BINARY, INT, LONG, STRING, schema
+from tickloom.session import shuffle_partitions
 
 # A task sorts this many occurrences before it sends them, and receives about this many per bucket.
 BUFFER_OCCURRENCES = 1 << 20
@@ -84,17 +95,21 @@ def _cut(docs: DataFrame, window: int, period: int | None) -> DataFrame:
     period = period or (window + 1) // 2
     if not 1 <= period <= window:
         raise ValueError("the period must lie between 1 and the window")
+    version = F.hash("text")
+    per_id = docs.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("bytes"), varies(version).alias("reused"))
+    text_bytes, has_reused_ids = per_id.agg(F.sum("bytes"), F.max("reused")).first()
     texts = docs.select(
         F.col("doc_id").cast("long"),
-        F.hash("text").alias("version"),
+        # A constant costs next to nothing in a compressed shuffle.
+        (version if has_reused_ids else F.lit(0)).alias("version"),
         whole_text().alias("text"),
         F.isnull("text").alias("is_null"),
         F.struct("*").dropFields("text").alias("others"),
     )
     cover = difference_cover(period)
-    (text_bytes,) = docs.agg(F.sum(F.octet_length("text"))).first()
     anchor_count = (text_bytes or 1) / BYTES_PER_WORD * len(cover) / period
-    search = _Search(window, period, cover, buckets=math.ceil(anchor_count / BUCKET_OCCURRENCES))
+    buckets = max(math.ceil(anchor_count / BUCKET_OCCURRENCES), shuffle_partitions(docs.sparkSession))
+    search = _Search(window, period, cover, buckets)
 
     anchors = texts.select("doc_id", "version", "text").dropna().mapInArrow(search.anchors, PARCELS)
     # Both joins pass all columns to Python, so that they read one and the same shuffle of the texts.
@@ -211,8 +226,7 @@ class _Search:
         bucket = np.where(is_settled, detour, found.bucket).astype(np.int32)
         order = pc.sort_indices(bucket).to_numpy()
         edges = run_offsets(bucket[order])
-        columns = (column[order] for column in (*found[1:], is_settled))
-        packed = [pa.array([column[low:high].tobytes() for low, high in pairwise(edges)]) for column in columns]
+        packed = [binaries_of(column[order], edges) for column in (*found[1:], is_settled)]
         return pa.record_batch([bucket[order[edges[:-1]]], *packed], PARCELS.names)
 
 
@@ -236,7 +250,8 @@ def _with_marks(texts: DataFrame, parcels: DataFrame, rule: Callable[..., np.nda
         version, position = (np.frombuffer(packed[name], np.int32) for name in ("version", "position"))
         return pa.table([doc_id[is_marked], version[is_marked], position[is_marked]], MARKS.names)
 
-    marks = parcels.groupBy("bucket").applyInArrow(mark, MARKS).groupBy("doc_id", "version")
+    dealt = parcels.repartitionById(shuffle_partitions(texts.sparkSession), "bucket")
+    marks = dealt.groupBy("bucket").applyInArrow(mark, MARKS).groupBy("doc_id", "version")
     return texts.join(marks.agg(F.collect_list("position").alias("marks")), ["doc_id", "version"], "left")
 
 
