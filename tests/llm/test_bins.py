@@ -52,7 +52,8 @@ def test_the_tree_stays_balanced_under_sorted_insertions_and_removals():
 @given(st.integers(1, 30).flatmap(lambda top: st.tuples(st.lists(st.integers(1, top), max_size=8), st.just(top))))
 def test_the_lower_bound_lies_between_the_total_size_and_the_optimum(case):
     sizes, capacity = case
-    assert math.ceil(sum(sizes) / capacity) <= bins.lower_bound(np.array(sizes), capacity) <= fewest_bins(sizes, capacity)
+    bound = bins.lower_bound(np.array(sizes), capacity)
+    assert math.ceil(sum(sizes) / capacity) <= bound <= fewest_bins(sizes, capacity)
 
 
 def test_dual_feasible_functions_see_what_the_total_size_does_not():

@@ -17,7 +17,7 @@ def plain_targets(rows: list[dict]) -> dict[str | None, float]:
     weights, full = {name: 1 + place % 3 for place, name in enumerate(names)}, {}
     while True:
         level = (sum(sizes.values()) - sum(full.values())) / sum(weights[name] for name in names if name not in full)
-        above = {name: 3 * sizes[name] for name in names if name not in full and weights[name] * level > 3 * sizes[name]}
+        above = {name: 3 * sizes[name] for name in sizes.keys() - full if weights[name] * level > 3 * sizes[name]}
         if not above:
             return {name: full.get(name, weights[name] * level) for name in names}
         full |= above
@@ -38,7 +38,8 @@ def assert_meets_targets(planned: list[dict], rows: list[dict], largest_draw: in
 def test_every_source_comes_within_half_a_document_of_its_target(spark, data_dir):
     planned, rows = rows_of(queries.source_mix(spark, data_dir)), stored_rows(data_dir)
     assert_meets_targets(planned, rows)
-    assert {row["doc_id"]: row["size"] for row in planned} == {row["doc_id"]: len(words_in(row["text"])) for row in rows}
+    sizes = {row["doc_id"]: len(words_in(row["text"])) for row in rows}
+    assert {row["doc_id"]: row["size"] for row in planned} == sizes
     assert all(row["taken"] == row["size"] * row["copies"] for row in planned)
 
 

@@ -73,7 +73,7 @@ def test_signatures_agree_as_often_as_the_weighted_sets_overlap(elements):
 
 def test_a_signature_does_not_depend_on_its_neighbours_in_a_batch():
     texts = pa.array(["", "one", prose(1, 3_000), prose(2, 30)])
-    assert Similarity().sketch(texts).to_pylist() == [Similarity().sketch(texts[n : n + 1])[0].as_py() for n in range(4)]
+    assert Similarity().sketch(texts) == pa.concat_arrays([Similarity().sketch(texts[n : n + 1]) for n in range(4)])
 
 
 def test_the_classes_of_the_dataset_are_those_of_all_pairs(spark, data_dir):

@@ -20,6 +20,10 @@ def stage_outputs(spark, data_dir: str) -> list:
     return [pq.read_table(Path(urlparse(file).path).parents[1] / name) for name, _ in corpus_pipeline.STAGES]
 
 
+def sizes_of(rows: list[dict], source: str) -> list[int]:
+    return [len(words_in(row["text"])) for row in rows if row["source"] == source]
+
+
 def assert_packs_every_copy(packed: list[dict], mixed: list[dict]) -> None:
     found = Counter(tuple(row[name] for name in ("doc_id", "piece", "start", "length", "ids")) for row in packed)
     assert found == Counter(piece for row in mixed for piece in plain_pieces(row))
@@ -48,7 +52,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, data_dir):
 
     assert {row["text"] for row in mixed} <= {row["text"] for row in cut}
     for source, target in plain_targets(cut).items():
-        taken, offered = ([len(words_in(row["text"])) for row in rows if row["source"] == source] for rows in (mixed, cut))
+        taken, offered = (sizes_of(rows, source) for rows in (mixed, cut))
         assert abs(sum(taken) - target) <= max(offered) / 2
     assert_packs_every_copy(packed, mixed)
 

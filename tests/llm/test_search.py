@@ -24,7 +24,8 @@ def vectors_of(spark, rows: list[tuple]):
 
 
 def test_the_neighbours_in_the_dataset_are_those_of_its_statement(spark, data_dir):
-    assert_same_rows(queries.nearest_neighbours(spark, data_dir), run_sql(NEAREST_NEIGHBOURS_SQL, data_dir, "embeddings"))
+    expected = run_sql(NEAREST_NEIGHBOURS_SQL, data_dir, "embeddings")
+    assert_same_rows(queries.nearest_neighbours(spark, data_dir), expected)
 
 
 def test_ties_and_odd_vectors_across_many_tiles(spark):

@@ -1,5 +1,7 @@
 """Anchored passage removal against looking up every window."""
 
+from collections import Counter
+
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
@@ -18,7 +20,8 @@ def assert_removes_earlier_windows(result: list[dict], rows: list[dict], window:
     for row in rows:
         for content in windows(row):
             first[content] = min(row["doc_id"], first.get(content, row["doc_id"]))
-    assert sorted(str((row["doc_id"], row["text"])) for row in result) == sorted(str((r["doc_id"], r["text"])) for r in rows)
+    given, returned = (Counter((row["doc_id"], row["text"]) for row in side) for side in (rows, result))
+    assert returned == given
     for row in result:
         starts = [start for start, content in enumerate(windows(row)) if first[content] < row["doc_id"]]
         removed, words = {start + step for start in starts for step in range(window)}, words_in(row["text"])
@@ -63,8 +66,8 @@ def test_small_buffers_many_buckets_and_a_common_passage_change_nothing(spark, m
 
 
 def test_dropping_keeps_the_layout_and_the_columns_and_drops_emptied_documents(spark):
-    passage = prose(0, 20)
-    rows = [doc(1, passage), doc(2, f"Before é.\n{passage}\n\nAfter."), doc(3, passage.replace(" ", "\t")), doc(4, None)]
+    passage, tabbed = prose(0, 20), prose(0, 20).replace(" ", "\t")
+    rows = [doc(1, passage), doc(2, f"Before é.\n{passage}\n\nAfter."), doc(3, tabbed), doc(4, None)]
     docs = frame_of(spark, rows)
     rest = drop_repeated_passages(docs, length_column="n_chars")
     assert sorted(rest.collect()) == frame_of(spark, [rows[0], doc(2, "Before é.\n\n\nAfter."), rows[3]]).collect()

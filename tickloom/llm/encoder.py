@@ -89,7 +89,7 @@ class Encoder:
 
 
 class _Memory:
-    """A direct-mapped cache from the hash of a word to its span (start, count) in `ids`. When full, it starts afresh."""
+    """A direct-mapped cache from a word's hash to its span (start, count) in `ids`. When full, it starts afresh."""
 
     def __init__(self) -> None:
         self.hashes, self.spans = np.zeros(MEMORY_WORDS, np.uint64), np.zeros((MEMORY_WORDS, 2), np.int32)
