@@ -18,6 +18,7 @@ from tickloom.operators.indicators import bar_series
 from tickloom.operators.labels import with_close_after
 from tickloom.schemas import DOUBLE, STRING, schema
 from tickloom.session import spread_packed
+from tickloom.sources.folders import snapshot
 
 SECONDS_PER_TILE = 2_048
 SYMBOLS_PER_TILE = 256
@@ -84,9 +85,10 @@ def _tiles(returns: DataFrame, seconds_per_tile: int, symbols_per_tile: int) ->
     """Per time `period`, the `returns` of the symbols that trade in it, in tiles numbered by symbol order."""
     point = F.struct(F.pmod("second", F.lit(seconds_per_tile)).alias("offset"), "value")
     period = F.floor(F.col("second") / seconds_per_tile).alias("period")
-    lines = returns.groupBy(period, "symbol").agg(F.collect_list(point).alias("points"))
-    rank = F.row_number().over(Window.partitionBy("period").orderBy("symbol")) - 1
-    tiled = lines.withColumn("tile", whole_quotient(rank, symbols_per_tile))
+    lines = snapshot(returns.groupBy(period, "symbol").agg(F.collect_list(point).alias("points")), "returns")
+    # Only the names of a period meet in one task.
+    keys, rank = ["period", "symbol"], F.row_number().over(Window.partitionBy("period").orderBy("symbol")) - 1
+    tiled = lines.join(lines.select("period", "symbol", whole_quotient(rank, symbols_per_tile).alias("tile")), keys)
     return tiled.groupBy("period", "tile").agg(F.collect_list(F.struct("symbol", "points")).alias("returns"))
 
 

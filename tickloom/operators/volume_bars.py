@@ -10,20 +10,22 @@ from tickloom.operators.bars import as_bar, combine_bars
 from tickloom.operators.running import with_totals_before
 from tickloom.operators.ticks import IDS_PER_BLOCK, timed_ticks
 from tickloom.schemas import TRADE_ORDER
+from tickloom.sources.folders import snapshot
 
 # Quantities within a thousandth of each other share a bin when the median is looked for.
 BINS_PER_LOG = 1_024
 PIECES_PER_ARRAY = 65_536
-MAX_BLOCK_TICKS = 1_000_000
-VOLUME_BEFORE = {"before": ["symbol"]}
+# Volumes are counted in whole units of this size, so that sums are exact and do not depend on their order.
+UNIT_DIGITS = 18
+UNITS = "decimal(38, 0)"
 
 
-def median_quantities(ticks: DataFrame) -> DataFrame:
-    """Each symbol's exact lower `median` of positive quantities.
+def median_quantities(trades: DataFrame) -> DataFrame:
+    """Each symbol's exact lower `median` of positive quantities, of which each row has `copies`.
 
     A histogram finds the narrow bin that holds it, and only the distinct quantities of that bin are sorted.
     """
-    counts = ticks.groupBy("symbol", "quantity").agg(F.count("*").alias("ticks"))
+    counts = trades.groupBy("symbol", "quantity").agg(F.sum("copies").alias("ticks"))
     binned = counts.withColumn("bin", F.floor(F.log("quantity") * BINS_PER_LOG))
     # Stating the join's filter here lets both of its sides share one scan.
     binned = binned.where("symbol IS NOT NULL AND bin IS NOT NULL")
@@ -41,18 +43,25 @@ def median_quantities(ticks: DataFrame) -> DataFrame:
     return found.select("symbol", F.col("quantity").alias("median"))
 
 
-def volume_bars(
-    ticks: DataFrame, medians_per_bar: int = 100, block_ms: int = MINUTE_MS, max_block_ticks: int = MAX_BLOCK_TICKS
-) -> DataFrame:
+def volume_bars(ticks: DataFrame, medians_per_bar: int = 100, block_ms: int = MINUTE_MS) -> DataFrame:
     """Cut each symbol's priced trades into bars of `medians_per_bar` times its median quantity.
 
-    A tick belongs whole to the bar in which the volume before it ends, so large ticks skip numbers.
-    That volume is summed by time block, and in finer steps if a block holds over `max_block_ticks`.
+    A tick belongs whole to the bar in which the volume before it ends, so large ticks skip numbers. That volume
+    is summed in decimal, so a hundred ticks of 0.1 make exactly 10. Copies of a trade are merged first, and
+    time blocks are cut again by millisecond and range of ids, so no burst of ticks crowds a task.
     """
-    priced = timed_ticks(ticks.where(is_priced_trade())).withColumn("block", floor_to("time_ms", block_ms))
-    crowded = priced.groupBy("symbol", "block").count().where(F.col("count") > max_block_ticks)
-    sizes = median_quantities(priced).select("symbol", (F.col("median") * medians_per_bar).alias("bar_size"))
-    numbered = _number_ticks(priced, sizes) if crowded.isEmpty() else _number_crowded_ticks(priced, sizes)
+    priced = timed_ticks(ticks.where(is_priced_trade()))
+    alike = priced.groupBy(*TRADE_ORDER.names, "symbol", "price", "quantity", "is_buyer_maker")
+    trades = snapshot(alike.agg(F.count("*").alias("copies")), "trades")
+    sizes = median_quantities(trades).select("symbol", (_in_units("median") * medians_per_bar).alias("bar_size"))
+
+    moment = F.struct("time_ms", floor_to("agg_trade_id", IDS_PER_BLOCK))
+    blocks = {"block": floor_to("time_ms", block_ms), "moment": moment}
+    counted = trades.withColumns({"units": _in_units("quantity"), **blocks})
+    volume = F.col("units") * F.col("copies")
+    placed = with_totals_before(counted, volume, TRADE_ORDER.names, {"before": ["symbol"]}, list(blocks))
+    numbered = _copies_per_bar(placed.join(sizes, "symbol")).withColumns(as_bar(F.col("copies")))
+
     in_order = F.struct(*TRADE_ORDER.names)
     # This aggregate sorts its input, which is fastest with the more varied key in front.
     bars = numbered.groupBy("bar_no", "symbol").agg(
@@ -63,43 +72,35 @@ def volume_bars(
     return bars.select("symbol", *bars.drop("symbol").columns)
 
 
-def _number_ticks(ticks: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each tick as a bar of its own, with the `bar_no` of the bar that it belongs to."""
-    placed = with_totals_before(ticks, F.col("quantity"), TRADE_ORDER.names, VOLUME_BEFORE).join(sizes, "symbol")
-    return placed.withColumns({"bar_no": F.floor(F.col("before") / F.col("bar_size")), **as_bar()})
-
-
-def _number_crowded_ticks(ticks: DataFrame, sizes: DataFrame) -> DataFrame:
-    """`_number_ticks` with the copies of a trade merged, and blocks cut again by millisecond and range of ids."""
-    moment = F.struct("time_ms", floor_to("agg_trade_id", IDS_PER_BLOCK))
-    alike = ticks.groupBy("symbol", "block", *TRADE_ORDER.names, "price", "quantity", "is_buyer_maker")
-    trades = alike.agg(F.count("*").alias("copies"), moment.alias("moment"))
-    volume = F.col("quantity") * F.col("copies")
-    placed = with_totals_before(trades, volume, TRADE_ORDER.names, VOLUME_BEFORE, blocks=["block", "moment"])
-    return _copies_per_bar(placed.join(sizes, "symbol")).withColumns(as_bar(F.col("copies")))
+def _in_units(quantity: str) -> Column:
+    """A positive quantity as a whole number of units. Multiplying it in one step would round its last digits."""
+    exact = F.col(quantity).cast(f"decimal(38, {UNIT_DIGITS})")
+    fraction = (exact % 1).cast(f"decimal({UNIT_DIGITS}, {UNIT_DIGITS})")
+    return F.greatest(F.floor(exact) * 10**UNIT_DIGITS + (fraction * 10**UNIT_DIGITS).cast(UNITS), F.lit(1))
 
 
 def _copies_per_bar(trades: DataFrame) -> DataFrame:
     """Share the `copies` of each trade among the bars that they fall into, without listing every copy."""
-    before, quantity, copies, size = (F.col(name) for name in ("before", "quantity", "copies", "bar_size"))
-    piece, last_piece = F.col("piece"), F.col("last_piece")
+    before, units, copies, size = (F.col(name) for name in ("before", "units", "copies", "bar_size"))
+    piece, last_piece, first_bar = F.col("piece"), F.col("last_piece"), F.col("first_bar")
 
-    def bar_of(copy: Column | int) -> Column:
-        return F.floor((before + quantity * copy) / size)
+    def bar_of(copy: Column) -> Column:
+        return F.when(copy == 0, first_bar).otherwise(whole_quotient(before + units * copy, size))
 
     def first_copy_of(index: Column) -> Column:
-        from_volume = F.ceil(((bar_of(0) + index) * size - before) / quantity)
-        return F.when(index == 0, 0).when(index > last_piece, copies).otherwise(F.least(from_volume, copies))
+        from_volume = whole_quotient((first_bar + index) * size - before - 1, units) + 1
+        return F.when(index == 0, 0).when(index > last_piece, copies).otherwise(from_volume)
 
     # A piece is one bar, or one copy where a single copy is larger than a bar.
-    counted = trades.withColumn("last_piece", F.least(copies - 1, bar_of(copies - 1) - bar_of(0)))
+    started = trades.withColumn("first_bar", whole_quotient(before, size))
+    counted = started.withColumn("last_piece", F.least(copies - 1, bar_of(copies - 1) - first_bar))
     coarse = counted.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece, F.lit(PIECES_PER_ARRAY))))
     array_end = F.least(piece + (PIECES_PER_ARRAY - 1), last_piece)
     pieces = coarse.withColumn("piece", F.explode(F.sequence(piece, array_end)))
-    is_large = quantity >= size
+    is_large = units >= size
     return pieces.withColumns(
         {
-            "bar_no": F.when(is_large, bar_of(piece)).otherwise(bar_of(0) + piece),
+            "bar_no": F.when(is_large, bar_of(piece)).otherwise(first_bar + piece),
             "copies": F.when(is_large, 1).otherwise(first_copy_of(piece + 1) - first_copy_of(piece)),
         }
-    ).where(copies > 0)
+    )
