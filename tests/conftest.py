@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tickloom.session import local_session
 
@@ -19,6 +20,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """A generated dataset with all kinds of dirt."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the datasets sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -26,3 +29,16 @@ def data_dir() -> str:
 def folder(tmp_path) -> str:
     """An empty folder for the tables of one test."""
     return str(tmp_path)
+
+
+@pytest.fixture
+def written_frames(spark, monkeypatch) -> list[DataFrame]:
+    """Collects every DataFrame that is written during the test, so that its plan can be examined."""
+
+    def recording_writer(frame: DataFrame) -> DataFrameWriter:
+        frames.append(frame)
+        return DataFrameWriter(frame)
+
+    frames = []
+    monkeypatch.setattr(type(spark.range(0)), "write", property(recording_writer))
+    return frames

@@ -2,8 +2,11 @@
 
 import io
 import math
+import os
 import random
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -217,3 +220,26 @@ def data_files(path: str) -> dict[Path, bytes]:
     """The visible Parquet files of a table with their bytes, to tell whether it was touched."""
     visible = (file for file in Path(path).rglob("*.parquet") if "/_" not in str(file).removeprefix(path))
     return {file: file.read_bytes() for file in visible}
+
+
+def tear(file: Path) -> None:
+    """Wipe the first page of a Parquet file on purpose, and leave its footer intact."""
+    file.write_bytes(b"PAR1" + bytes(60) + file.read_bytes()[64:])
+
+
+@contextmanager
+def never_read(folder: str) -> Iterator[None]:
+    """Make any read of a folder's files fail within the block, while their names, sizes and times stay."""
+
+    def fill(file: Path, content: bytes) -> None:
+        before = file.stat()
+        file.write_bytes(content)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    contents = data_files(folder)
+    assert contents
+    for file, content in contents.items():
+        fill(file, bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        fill(file, content)

@@ -19,7 +19,7 @@ from tickloom.session import small_frame
 from tickloom.sources import archives, fetch
 from tickloom.sources.dataset import load
 from tickloom.sources.ledger import ledger_table
-from tickloom.sources.tables import tick_table
+from tickloom.sources.tables import Table, tick_table
 
 FOUND = plain.read_archives(odd_archives())
 STORED = [
@@ -90,6 +90,50 @@ def test_a_second_ingest_fetches_only_the_days_that_failed(spark, folder):
     assert_same_rows(summaries.select("total_days", "succeeded_days", "failed_days"), [(3, 1, 2), (3, 2, 1)])
 
 
+def test_a_restart_keeps_committed_days_and_fetches_no_intact_file_again(spark, folder, monkeypatch):
+    def add_once(table, rows):
+        if table.path == ticks and data_files(ticks):
+            raise RuntimeError("staged stop")
+        add(table, rows)
+
+    good, source, ticks, add = odd_archives()[0]["content"], Path(folder, "exchange"), f"{folder}/ticks", Table.add
+    requests = small_frame(spark, [request("AAA", 1, 3)], schemas.DOWNLOAD_REQUESTS)
+    markets = small_frame(spark, [market("AAA")], schemas.MARKETS)
+    arguments = requests, markets, ticks, folder, f"{folder}/ledger", str(source)
+    source.mkdir()
+    for day in (1, 2, 3):
+        (source / f"AAA-trades-2024-01-0{day}.zip").write_bytes(good)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="staged stop"):
+        patch.setattr(ingest, "BYTES_PER_COMMIT", 1)
+        patch.setattr(Table, "add", add_once)
+        ingest.ingest(*arguments)
+
+    for day in (1, 2):
+        (source / f"AAA-trades-2024-01-0{day}.zip").write_bytes(b"")
+    landed = {"trades-2024-01-03": good[:40], "trades-2024-01-05": good[:40]}
+    for name, content in (landed | {"a-2024-01-04": b"", "b-2024-01-04": good, "c-2024-01-04": good}).items():
+        Path(folder, f"AAA-{name}.zip").write_bytes(content)
+    expected = [("stored", "skipped"), ("landed", "loaded"), ("remote", "loaded"), ("landed", "loaded")]
+    days = ingest.ingest(*arguments).orderBy("archive_date").select("source", "status")
+    assert days.collect() == [*expected, ("landed", "extract_error")]
+    assert tick_table(spark, ticks).read().count() == 4 * 3
+
+
+def test_a_member_without_line_ends_is_cut_and_counts_as_malformed(spark, monkeypatch):
+    monkeypatch.setattr(archives, "MAX_LINE_BYTES", 50)
+    text = f"{'7' * 100_000}\n2,1,1,1,1,1,True,True"
+    files = small_frame(spark, [archive("AAA-trades-2024-01-01.zip", zipped(("a.csv", text)))], schemas.ARCHIVES)
+    lines = archives.read_lines(files, piece_bytes=10).where("line_no IS NOT NULL")
+    assert_same_rows(lines.select("line_no", "agg_trade_id", "line"), [(1, None, "7" * 60 + " [cut]"), (2, 2, None)])
+
+
+def test_recovery_takes_the_files_of_its_feed(spark, folder):
+    for name in ("AAA-deals-2024-01-01.zip", "AAA-candles-2024-01-02.zip"):
+        Path(folder, name).write_bytes(odd_archives()[0]["content"])
+    verdicts = ingest.recover_landed(spark, folder, f"{folder}/ticks", f"{folder}/ledger", feed="deals")
+    assert_same_rows(verdicts.select("file_name", "status"), [("AAA-deals-2024-01-01.zip", "loaded")])
+
+
 def test_landed_archives_of_new_days_are_loaded_whole_or_not_at_all(spark, dataset):
     expected = [row for day, found in FOUND.items() if day not in STORED_DAYS for row in plain.loaded_ticks(found)]
     assert_same_rows(queries.recover_landed_archives(spark, dataset), expected)

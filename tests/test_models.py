@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 
 from tests import plain
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import MS, data_files, labelled_rows, odd_ticks, saved_tensors, write_dataset, write_rows
+from tests.samples import MS, data_files, labelled_rows, odd_ticks, saved_tensors, tear, write_dataset, write_rows
 from tickloom.defaults import FEATURES
 from tickloom.functions.scores import LOGITS, PROBABILITIES
 from tickloom.learning import batches
 from tickloom.learning.scoring import mean_losses
-from tickloom.learning.training import NoTrainingRows, sharded
+from tickloom.learning.training import NoTrainingRows, Schedule, sharded
 from tickloom.operators.features import model_inputs
 from tickloom.plans import end_to_end, experiments, models
+from tickloom.plans.training_data import export_batches
 from tickloom.queries import models as queries
 from tickloom.schemas import MODEL_WEIGHTS
 from tickloom.sources.checkpoints import checkpoint_groups, load_checkpoint
 from tickloom.sources.dataset import load, table_path
+from tickloom.sources.health import DAMAGE_REPORTS
+from tickloom.sources.tables import training_table
 
 MONTHS = [date(2018, 1, 1), date(2018, 5, 1), date(2019, 3, 1), date(2019, 12, 1), date(2020, 2, 1)]
 ROWS = sorted(labelled_rows(6_000, MONTHS), key=lambda row: row["datetime"])
@@ -89,16 +92,59 @@ def test_a_run_keeps_and_exports_the_checkpoint_that_validates_best(spark, train
     assert all(re.fullmatch(r"-?\d+\.\d{8}", value) for value in values)
 
 
-def test_training_in_several_waves_with_two_levels_of_sums_learns_too(spark, dataset, monkeypatch):
+def test_the_model_does_not_depend_on_how_tasks_divide_the_shards(spark, dataset, monkeypatch):
+    def fitted(session) -> np.ndarray:
+        with sharded(load(session, dataset, "training_rows"), Schedule(batch_size=16, shards=3)) as shards:
+            assert shards.waves > 1
+            learners = [shards.new_learner()]
+            for epoch in (1, 2, 3):
+                learners = shards.train_epoch(learners, epoch)
+        return learners[0].network
+
+    def session(split_bytes: int, batch_rows: int):
+        other = spark.newSession()
+        other.conf.set("spark.sql.files.minPartitionNum", 1)
+        other.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        other.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        return other
+
+    in_one_task = fitted(session(1 << 30, 10_000))
     monkeypatch.setattr(batches, "MAX_FETCHED_SUMS", 2)
-    rows = load(spark, dataset, "training_rows")
-    with sharded(rows, batch_size=8) as shards:
-        assert shards.waves > 1
-        assert shards.tasks > batches.MAX_FETCHED_SUMS
-        learners = [shards.new_learner()]
-        for epoch in (1, 2):
-            learners = shards.train_epoch(learners, epoch)
-    assert mean_losses(rows, [learners[0].network]).first().losses[0] < 0.75 * plain.best_constant_loss(TARGETS)
+    np.testing.assert_allclose(fitted(session(100_000, 300)), in_one_task, atol=1e-5)
+    (loss,) = mean_losses(load(spark, dataset, "training_rows"), [in_one_task]).first().losses
+    assert loss < 0.75 * plain.best_constant_loss(TARGETS)
+
+
+@pytest.mark.parametrize(("schedule", "steps"), [(Schedule(shards=1), 2), (Schedule(100, shards=1, passes=3), 180)])
+def test_batch_size_and_passes_are_obeyed(spark, dataset, schedule, steps):
+    with sharded(load(spark, dataset, "training_rows"), schedule) as shards:
+        (learner,) = shards.train_epoch([shards.new_learner()], 1)
+    assert learner.state[-1] == steps
+
+
+def test_on_generated_data_the_network_beats_a_constant_on_later_years(spark, data_dir):
+    result = columns_of(queries.train_classifier(spark, str(Path(data_dir).with_name("sf0.1"))))
+    for split in ("train", "test"):
+        assert_beats_constant(result, result["split"] == split, factor=0.9)
+    validation = result["split"] == "validation"
+    targets, predictions = result["target"][validation], result["prediction"][validation]
+    assert np.mean([np.mean(predictions[targets == label] == label) for label in range(3)]) > 0.4
+
+
+def test_model_jobs_finish_beside_an_unreadable_month_and_name_it(spark, dataset, folder):
+    table = training_table(spark, f"{folder}/training")
+    table.add(load(spark, dataset, "training_rows").to(table.schema))
+    tear(next(iter(data_files(f"{table.path}/year=2019/month=12"))))
+
+    run = models.train_classifier(spark, table.path, f"{folder}/models", checkpoints=2)
+    assert run.split.validation == [MONTHS[3]]
+    assert load_checkpoint(spark, run.model_path).epoch == 1
+    assert_same_rows(run.scored.groupBy("split").count(), [("train", 3_600), ("test", 1_200)])
+    assert models.evaluate_model(spark, run.model_path, table.path).count() == 3 * 4
+    assert export_batches(spark, table.path, f"{folder}/batches").count() == 3_600
+    assert experiments.walk_forward(spark, table.path, f"{folder}/years", epochs=1).count() == 2_400
+    reports = spark.read.parquet(f"{table.path}/{DAMAGE_REPORTS}/*")
+    assert_same_rows(reports.where("reason LIKE '1 unreadable%'").select("month"), [(MONTHS[3],)] * 4)
 
 
 @pytest.mark.parametrize("job", [models.train_classifier, experiments.fit_linear_baseline])
@@ -108,7 +154,8 @@ def test_a_single_month_leaves_nothing_to_train_on(spark, training_path, folder,
 
 
 def test_retraining_from_ticks_validates_on_the_latest_month(spark, dataset, folder):
-    run = end_to_end.ticks_to_model(spark, table_path(dataset, "trade_ticks"), folder)
+    schedule = Schedule(batch_size=64, shards=1, passes=20)
+    run = end_to_end.ticks_to_model(spark, table_path(dataset, "trade_ticks"), folder, schedule=schedule)
     expected = plain.training_rows(plain.dense_bars(odd_ticks()))
     marked = [row | {"split": "validation" if row["datetime"].month == 3 else "train"} for row in expected]
     assert_same_rows(run.scored.select("symbol", "datetime", "split", "target"), marked)

@@ -2,17 +2,16 @@
 
 from dataclasses import replace
 from datetime import date, datetime
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.samples import MS, NEW_YEAR, bar, data_files, tick, write_rows
-from tickloom.plans.adoption import adopt_bars, adopt_ticks
-from tickloom.schemas import BARS, TICK_CSV, TICKS
+from tickloom.schemas import BARS, TICKS
 from tickloom.session import small_frame
 from tickloom.sources import folders
 from tickloom.sources.tables import HOURLY, bar_table, tick_table
@@ -79,19 +78,36 @@ def test_an_upsert_keeps_other_symbols_and_does_not_touch_other_months(spark, ta
     assert data_files(f"{table.path}/year=2024/month=2") == february
 
 
-def test_a_stopped_addition_is_invisible_and_is_finished_once(spark, table, monkeypatch):
-    def stop(*_):
-        raise KeyboardInterrupt
+def test_an_upsert_rewrites_only_the_files_that_hold_a_changed_row(spark, table):
+    before, apart = data_files(table.path), bar(NEW_YEAR, 4.0, symbol="CCC")
+    table.add(small_frame(spark, [apart], BARS))
+    others = data_files(table.path).items() - before.items()
+    rows = small_frame(spark, [JANUARY | {"close": 9.0}], BARS)
+    table.upsert(rows, rows, on=["symbol", "datetime"])
+    assert others <= data_files(table.path).items()
+    assert_same_rows(table.read(), [JANUARY | {"close": 9.0}, FEBRUARY, OTHER_SYMBOL, apart])
 
-    added = [bar(datetime(2024, 1, 20), 5.0), bar(datetime(2025, 1, 1), 6.0)]
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(folders, "move", stop)
-        table.add(small_frame(spark, added, BARS))
-    assert table.read().count() == 3
 
-    table.finish_additions()
-    table.finish_additions()
-    assert_same_rows(table.read(), [JANUARY, FEBRUARY, OTHER_SYMBOL, *added])
+def test_a_period_can_lose_its_last_row(spark, table):
+    table.upsert(small_frame(spark, [], BARS), small_frame(spark, [FEBRUARY], BARS), on=["symbol"])
+    assert_same_rows(table.read(), [JANUARY, OTHER_SYMBOL])
+    assert table.replace(small_frame(spark, [FEBRUARY], BARS), emptied=[date(2024, 1, 1)]) == [date(2024, 2, 1)]
+    assert_same_rows(table.read(), [FEBRUARY])
+
+
+@pytest.mark.parametrize("moves_made", range(5))
+def test_after_a_stop_at_any_move_readers_see_all_of_a_change_or_none(spark, table, monkeypatch, moves_made):
+    def move_or_stop(*arguments):
+        if next(counter) >= moves_made:
+            raise RuntimeError("staged stop")
+        move(*arguments)
+
+    counter, move, new = count(), folders.move, [bar(datetime(2024, 1, 20), 5.0), bar(datetime(2025, 1, 1), 6.0)]
+    rows = small_frame(spark, new, BARS)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="staged stop"):
+        patch.setattr(folders, "move", move_or_stop)
+        table.upsert(rows, rows, on=["symbol"])
+    assert_same_rows(table.read(), [FEBRUARY, OTHER_SYMBOL, *(new if moves_made else [JANUARY])])
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -100,19 +116,3 @@ def test_a_cluster_must_name_its_shared_folder():
     assert folders.shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-
-
-def test_ticks_of_one_symbol_are_adopted_once_from_folders_with_other_names(spark, folder):
-    row = tick(1, NEW_YEAR, archive_date=date(2024, 1, 2))
-    write_rows(f"{folder}/old/y=2024/m=01/d=02/ticks.parquet", [row], TICK_CSV)
-    for _ in range(2):
-        adopt_ticks(spark, f"{folder}/old", "AAA", f"{folder}/ticks", levels=("y", "m", "d"))
-    assert_same_rows(tick_table(spark, f"{folder}/ticks").read(), [row])
-
-
-def test_adopted_bars_are_widened(spark, folder, table):
-    narrow = [("datetime", pa.timestamp("ms")), *((name, pa.float32()) for name in BARS.names[2:-1])]
-    row = bar(datetime(2024, 1, 5), 0.5, symbol="CCC")
-    pq.write_table(pa.Table.from_pylist([row], pa.schema([*narrow, ("count", pa.uint32())])), f"{folder}/old.parquet")
-    adopt_bars(spark, f"{folder}/old.parquet", "CCC", table.path)
-    assert_same_rows(table.read(), [JANUARY, FEBRUARY, OTHER_SYMBOL, row])

@@ -1,6 +1,7 @@
 """Building, refreshing, splitting and exporting the training table."""
 
 import math
+from contextlib import ExitStack
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -19,8 +20,10 @@ from tests.samples import (
     bars_of,
     data_files,
     labelled_rows,
+    never_read,
     odd_archives,
     odd_bars,
+    tick,
     write_dataset,
     write_rows,
     zipped,
@@ -30,9 +33,9 @@ from tickloom.operators.splits import Split, assign_batches, chronological_split
 from tickloom.plans import end_to_end
 from tickloom.plans import training_data as jobs
 from tickloom.queries import training_data as queries
-from tickloom.schemas import BAR_KEY, BARS, TRAINING_TABLE
+from tickloom.schemas import BAR_KEY, BARS, TICKS, TRAINING_TABLE
 from tickloom.session import small_frame
-from tickloom.sources.tables import bar_table, training_table
+from tickloom.sources.tables import bar_table, tick_table, training_table
 
 
 def thin_archives() -> list[dict]:
@@ -89,7 +92,7 @@ def test_an_unreadable_month_of_bars_is_passed_over_like_an_absent_one(spark, fo
 
 
 def test_a_refresh_equals_a_full_build_and_touches_only_the_changed_months(spark, folder):
-    closes = [100 + math.sin(index / 9) for index in range(jobs.MEMORY_BARS + 200)]
+    closes = [100 + math.sin(index / 9) for index in range(1_200)]
     bars = bars_of(closes[:150], datetime(2023, 11, 9)) + bars_of(closes, NEW_YEAR - (len(closes) - 80) * STEP)
     table = training_table(spark, f"{folder}/training")
     table.add(small_frame(spark, plain.training_rows(bars[:-80]), TRAINING_TABLE))
@@ -108,6 +111,51 @@ def test_a_refresh_equals_a_full_build_and_touches_only_the_changed_months(spark
     assert data_files(table.path) == refreshed
 
 
+def waves(month: int, count: int, level: float = 100.0, **other) -> list[dict]:
+    return bars_of([level + math.sin(index / 9) for index in range(count)], datetime(2024, month, 9), **other)
+
+
+def test_a_backfill_is_carried_as_far_as_it_reaches_and_other_months_are_not_read(spark, folder):
+    # April is too short to absorb a change, so that goes on into May; after the empty June, July starts anew.
+    old = waves(1, 200) + waves(2, 20) + waves(4, 30) + waves(5, 150) + waves(7, 120) + waves(2, 1, symbol="BBB")
+    bars, table = bar_table(spark, f"{folder}/bars"), training_table(spark, f"{folder}/training")
+    bars.add(small_frame(spark, old, BARS))
+    jobs.build_training_table(spark, bars.path, table.path)
+    july, march = data_files(f"{table.path}/year=2024/month=7"), waves(3, 10, 103) + waves(3, 130, 90, symbol="BBB")
+
+    bars.add(small_frame(spark, march, BARS))
+    with ExitStack() as unread:
+        for month in (1, 2):
+            unread.enter_context(never_read(f"{bars.path}/year=2024/month={month}"))
+        jobs.refresh_training_table(spark, bars.path, table.path)
+        assert jobs.refresh_training_table(spark, bars.path, table.path).isEmpty()
+    assert_same_rows(table.read(), plain.training_rows(old + march))
+    assert july.items() <= data_files(table.path).items()
+
+    bars.replace(small_frame(spark, [], BARS), emptied=[date(2024, 3, 1)])
+    assert "deleted" in {row["action"] for row in rows_of(jobs.refresh_training_table(spark, bars.path, table.path))}
+    assert_same_rows(table.read(), plain.training_rows(old))
+
+
+def test_rebuilding_a_month_corrects_the_closes_and_features_after_it(spark, folder):
+    def trades(month: int, prices: list) -> list[dict]:
+        return [tick(1_000 * month + n, datetime(2024, month, 9) + n * STEP, price) for n, price in enumerate(prices)]
+
+    swings = [100 + math.sin(index / 9) for index in range(130)]
+    old = trades(1, swings) + trades(3, [None] * 3) + trades(4, [None, *swings]) + trades(6, swings)
+    new = trades(2, [90.0])
+    ticks, bars, training = tick_table(spark, f"{folder}/ticks"), f"{folder}/bars", f"{folder}/training"
+    ticks.add(small_frame(spark, old + new, TICKS))
+    bar_table(spark, bars).add(small_frame(spark, plain.dense_bars(old), BARS))
+    jobs.build_training_table(spark, bars, training)
+    unreached = data_files(f"{bars}/year=2024/month=1") | data_files(f"{training}/year=2024/month=6")
+
+    end_to_end.rebuild_months(spark, ticks.path, bars, training, [date(2024, 2, 1)])
+    assert_same_rows(bar_table(spark, bars).read(), plain.dense_bars(old + new))
+    assert_same_rows(training_table(spark, training).read(), plain.training_rows(plain.dense_bars(old + new)))
+    assert unreached.items() <= data_files(folder).items()
+
+
 @pytest.mark.parametrize(("months", "held_out"), [(30, 3), (29, 2), (5, 1), (1, 1)])
 def test_a_tenth_of_the_months_and_at_least_one_validate(spark, months, held_out):
     starts = [datetime(2017 + index // 12, index % 12 + 1, 1) for index in range(months)]

@@ -7,15 +7,26 @@ import argparse
 import inspect
 import logging
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from datetime import date
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
+from tickloom.learning.training import Schedule
 from tickloom.operators.gapfill import Scope
-from tickloom.plans import adoption, bars, end_to_end, experiments, ingest, models, training_data, verification
+from tickloom.plans import (
+    adoption,
+    backtest,
+    bars,
+    end_to_end,
+    experiments,
+    ingest,
+    models,
+    training_data,
+    verification,
+)
 from tickloom.queries import catalogue
 from tickloom.streaming.bars import DenseBars, TradedBars
 from tickloom.streaming.job import StreamJob
@@ -43,11 +54,13 @@ BATCH_JOBS = (
     models.continue_training,
     models.select_best_checkpoint,
     models.evaluate_model,
+    backtest.backtest_signals,
     experiments.fit_linear_baseline,
     experiments.compare_class_weights,
     experiments.walk_forward,
     experiments.cluster_regimes,
     end_to_end.archives_to_training_table,
+    end_to_end.rebuild_months,
     end_to_end.ticks_to_model,
     end_to_end.ticks_to_signals,
     adoption.adopt_ticks,
@@ -87,7 +100,7 @@ OPTION_FORMS = {
     tuple[int, int] | None: {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[str]: {"nargs": "+"},
-    date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    Collection[date]: {"type": date.fromisoformat, "nargs": "+", "metavar": "YYYY-MM-DD"},
     Collection[date] | None: {"type": date.fromisoformat, "nargs": "+", "metavar": "YYYY-MM-DD"},
 }
 SHOWN_ROWS = 50
@@ -97,6 +110,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. The session takes its settings from `spark-submit` or the Spark defaults."""
     options = vars(build_parser().parse_args(arguments))
     target, output = options.pop("target"), options.pop("output")
+    if "schedule" in inspect.signature(target).parameters:
+        options["schedule"] = Schedule(*(options.pop(field.name) for field in _options_of(Schedule)))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"tickloom {target.__name__}").getOrCreate()
@@ -134,9 +149,7 @@ def _add_command(commands, name: str, target: Callable) -> argparse.ArgumentPars
     text = inspect.getdoc(target)
     command = commands.add_parser(name.replace("_", "-"), help=text.splitlines()[0], description=text)
     command.set_defaults(target=target)
-    for parameter in inspect.signature(target).parameters.values():
-        if parameter.name == "spark":
-            continue
+    for parameter in _options_of(target):
         is_required = parameter.default is parameter.empty
         presence = {"required": True} if is_required else {"default": parameter.default, "help": "default: %(default)s"}
         form = OPTION_FORMS.get(parameter.annotation, {})
@@ -145,6 +158,15 @@ def _add_command(commands, name: str, target: Callable) -> argparse.ArgumentPars
     return command
 
 
+def _options_of(target: Callable) -> Iterator[inspect.Parameter]:
+    """The arguments of a job, with the fields of a training schedule in its place."""
+    for parameter in inspect.signature(target).parameters.values():
+        if parameter.annotation is Schedule:
+            yield from _options_of(Schedule)
+        elif parameter.name != "spark":
+            yield parameter
+
+
 def _run_batch(spark: SparkSession, job: Callable, **options) -> DataFrame | None:
     for name, schema in TABLE_ARGUMENTS.items():
         if options.get(name):

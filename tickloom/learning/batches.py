@@ -1,9 +1,11 @@
 """Handing feature rows to NumPy inside tasks, and adding up what the tasks find."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tickloom.defaults import FEATURE_LIMIT, FEATURES
@@ -30,28 +32,35 @@ def feature_matrix(features: pa.ListArray) -> np.ndarray:
 
 
 def sum_over_tasks(
-    rows: DataFrame, summarise: Callable[[Examples], np.ndarray], tasks: int | None = None
+    rows: DataFrame, summarise: Callable[[Examples], np.ndarray], tasks: int | None = None, whole: str | None = None
 ) -> np.ndarray:
     """Let each task reduce its `features` and `target` rows to a vector of fixed size, and add the vectors.
 
-    Unless there are known to be only a few `tasks`, a second stage adds them on the cluster first.
+    If `whole` names a column that is constant within each file, the examples come a whole file at a time.
+    Unless there are known to be only a few `tasks`, a second stage adds the vectors on the cluster first.
     """
 
     def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = ((feature_matrix(batch["features"]), batch["target"].to_numpy()) for batch in batches)
-        yield _as_batch(summarise(examples))
+        parts = _runs_of(batches, whole) if whole else batches
+        yield _as_batch(summarise((feature_matrix(part["features"]), part["target"].to_numpy()) for part in parts))
 
     def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (total := _total(batches)) is not None:
             yield _as_batch(total)
 
-    sums = rows.select("features", "target").mapInArrow(reduce_task, PARTIAL_SUMS)
+    sums = rows.select("features", "target", *filter(None, [whole])).mapInArrow(reduce_task, PARTIAL_SUMS)
     if tasks is None or tasks > MAX_FETCHED_SUMS:
         adders = min(MAX_FETCHED_SUMS, 1 + rows.sparkSession.sparkContext.defaultParallelism // MAX_FETCHED_SUMS)
         sums = sums.repartition(adders).mapInArrow(add_sums, PARTIAL_SUMS)
     return _total(sums.toArrow().to_batches())
 
 
+def _runs_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """One batch for each run of rows with the same value in `column`."""
+    pieces = (batch.filter(pc.equal(batch[column], value)) for batch in batches for value in batch[column].unique())
+    return (pa.concat_batches(list(run)) for _, run in groupby(pieces, lambda piece: piece[column][0]))
+
+
 def _as_batch(vector: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"total": pa.ListArray.from_arrays([0, len(vector)], vector.astype(np.float64))})
 

@@ -15,8 +15,6 @@ from tickloom.learning.batches import feature_matrix, other_columns
 from tickloom.learning.network import Network, logits
 from tickloom.schemas import DOUBLES, schema
 
-MAX_HELD_BYTES = 256 << 20
-
 # Gives the three logits of each row of a feature matrix under a model's parameters.
 Forward = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -42,20 +40,12 @@ def with_logits(
     """
 
     def run_models(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Results are much smaller than the features and wait while those stream in:
-        # a worker's socket that is full in both directions at once can stall.
-        results, held = [], 0
         for batch in batches:
             matrix = feature_matrix(batch["_features"])
             outputs = np.hstack([forward(model, matrix) for model in models])
             ends = np.arange(len(outputs) + 1, dtype=np.int32) * outputs.shape[1]
-            others = batch.drop_columns("_features").take(np.arange(len(batch)))  # A copy frees the features.
-            results.append(others.append_column("_logits", pa.ListArray.from_arrays(ends, outputs.ravel())))
-            held += results[-1].nbytes
-            if held > MAX_HELD_BYTES:
-                yield from results
-                results, held = [], 0
-        yield from results
+            others = batch.drop_columns("_features")
+            yield others.append_column("_logits", pa.ListArray.from_arrays(ends, outputs.ravel()))
 
     kept = rows.select(*other_columns(rows))
     inputs = rows.select(*kept.columns, feature_array().alias("_features"))

@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import DAY_MS, HOUR_MS, MINUTE_MS
-from tickloom.functions.clock import floor_to, period_start
+from tickloom.functions.clock import floor_to, month_start, period_start
 from tickloom.session import spread_packed
 
 BLOCK_KEYS = ["symbol", "block"]
 BLOCK_SPANS_MS = (MINUTE_MS, 10 * MINUTE_MS, HOUR_MS, 6 * HOUR_MS, DAY_MS)
 MAX_BLOCK_ROWS = 250_000
 PIECES_PER_BLOCK = 24
+# As the length of a block, this stands for a calendar month.
+MONTH_MS = 31 * DAY_MS
 
 
 def block_span(width_ms: int, max_rows: int = MAX_BLOCK_ROWS) -> int:
@@ -29,8 +31,15 @@ def block_span(width_ms: int, max_rows: int = MAX_BLOCK_ROWS) -> int:
     return max((span for span in BLOCK_SPANS_MS if span <= max_rows * width_ms), default=MINUTE_MS)
 
 
+def series_span(width_ms: int) -> int:
+    """`block_span` for series, where wide bars get whole months, so that a block stays far larger than its halo."""
+    return MONTH_MS if MONTH_MS <= MAX_BLOCK_ROWS * width_ms else block_span(width_ms)
+
+
 def in_time_blocks(rows: DataFrame, block_ms: int = HOUR_MS) -> DataFrame:
-    """Add `block`, the start of the period that holds `datetime`, and its `piece`. No block crosses midnight."""
+    """Add `block`, the start of the period that holds `datetime`, and its `piece`. No block crosses a month's end."""
+    if block_ms == MONTH_MS:
+        return rows.withColumns({"piece": F.col("datetime").cast("date"), "block": month_start().cast("timestamp_ntz")})
     if block_ms <= 0 or DAY_MS % block_ms:
         raise ValueError(f"a block of {block_ms} ms does not divide a day")
     pieces = rows.withColumn("piece", period_start("datetime", math.ceil(block_ms / PIECES_PER_BLOCK)))

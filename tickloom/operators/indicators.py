@@ -17,8 +17,11 @@ from tickloom.operators.averages import Average
 from tickloom.operators.blocks import in_time_blocks
 from tickloom.operators.halo import Blocks, with_halo
 from tickloom.operators.recurrences import trailing_mean_square
+from tickloom.schemas import BAR_KEY, DOUBLE, schema
 
 RSI_AVERAGES = ("avg_gain", "avg_loss")
+# What must be kept of a series' latest bars to continue its indicators later.
+SERIES_STATE = schema(BAR_KEY, close=DOUBLE, ofi=DOUBLE, **dict.fromkeys(RSI_AVERAGES, DOUBLE))
 
 
 def bar_series(
@@ -34,9 +37,14 @@ def bar_series(
     return with_halo(priced, ["datetime", "close", *columns], before, after, averages, era=month_number("block"))
 
 
+def with_flow_imbalance(bars: DataFrame) -> DataFrame:
+    """Add each bar's flow imbalance `ofi`."""
+    return bars.withColumn("ofi", prices.flow_imbalance())
+
+
 def bar_returns(bars: DataFrame, block_ms: int = HOUR_MS) -> DataFrame:
     """Each bar's `log_return`, `gain` and `loss` against the row before, and its flow imbalance `ofi`."""
-    series = bar_series(bars.withColumn("ofi", prices.flow_imbalance()), before=1, columns=["ofi"], block_ms=block_ms)
+    series = bar_series(with_flow_imbalance(bars), before=1, columns=["ofi"], block_ms=block_ms)
     previous, close = F.col("previous"), F.col("close")
     return series.rows("datetime", "close", "ofi", previous=("close", -1)).select(
         "symbol",
@@ -79,7 +87,7 @@ def rolling_volatility(bars: DataFrame, window: int = VOLATILITY_WINDOW, block_m
 
 def indicator_series(bars: DataFrame, after: int = 0, columns: Sequence[str] = (), block_ms: int = HOUR_MS) -> Blocks:
     """Linked blocks with all four indicators: `log_return`, `ofi`, `rsi` and `volatility`."""
-    with_flow = bars if "ofi" in bars.columns else bars.withColumn("ofi", prices.flow_imbalance())
+    with_flow = bars if "ofi" in bars.columns else with_flow_imbalance(bars)
     series = bar_series(with_flow, VOLATILITY_WINDOW, after, ["ofi", *columns], rsi_averages(RSI_PERIOD), block_ms)
     return _with_volatility(series, VOLATILITY_WINDOW).with_arrays(rsi=F.zip_with(*RSI_AVERAGES, prices.strength_index))
 

@@ -5,15 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.plans.ingest import not_stored
+from tickloom.sources import day_files
+from tickloom.sources.folders import snapshot
+from tickloom.sources.ledger import record_failures
 from tickloom.sources.tables import DAILY, Table, bar_table, tick_table, training_table
 
 
 def adopt_ticks(
-    spark: SparkSession, source_path: str, symbol: str, tick_path: str, levels: Sequence[str] = DAILY
-) -> None:
-    """Copy a symbol's ticks into the tick table. `levels` names the source's year, month and day folders."""
+    spark: SparkSession,
+    source_paths: Sequence[str],
+    symbols: Sequence[str],
+    tick_path: str,
+    ledger_path: str,
+    levels: Sequence[str] = DAILY,
+    file_name: str = "data.parquet",
+    stored_elsewhere: DataFrame | None = None,
+) -> DataFrame:
+    """Copy the days that the tick table lacks from one folder per symbol; returns each tried file's `reason` to fail.
+
+    `levels` names the sources' year, month and day folders, which give the ticks their `archive_date`. A file that
+    is damaged or has unfit columns adds nothing and goes to the ledger. The sources are left as they are.
+    """
     table = tick_table(spark, tick_path)
-    _store(table, _scan(table, source_path).withColumn("archive_date", F.make_date(*levels)), symbol)
+    found = day_files.find(spark, dict(zip(source_paths, symbols, strict=True)), levels, file_name)
+    verdicts = snapshot(day_files.inspect(not_stored(found, tick_path, stored_elsewhere)), "day-files")
+    record_failures(verdicts.withColumnRenamed("uri", "file_name"), ledger_path, once=True)
+    table.add(table.balance(day_files.read_ticks(verdicts.where(F.col("reason").isNull()))))
+    return verdicts
 
 
 def adopt_bars(spark: SparkSession, source_path: str, symbol: str, bar_path: str) -> None:

@@ -1,4 +1,7 @@
-"""Jobs that put the network in context: a baseline, other class weights, later years and market regimes."""
+"""Jobs that put the network in context: a baseline, other class weights, later years and market regimes.
+
+All of them leave out unreadable months, and name those in the training table's `_damage` folder.
+"""
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,12 +18,12 @@ from tickloom.functions.scores import LOGITS
 from tickloom.learning.linear import fit_linear, linear_logits
 from tickloom.learning.regimes import assign_regimes, regime_profiles
 from tickloom.learning.scoring import score, score_each, with_probabilities
-from tickloom.learning.training import fit_networks
+from tickloom.learning.training import Schedule, fit_networks
 from tickloom.operators.metrics import class_report, weighted_loss
-from tickloom.plans.training_data import split_training_table
+from tickloom.plans.training_data import readable_training_table, split_training_table
 from tickloom.session import small_frame
 from tickloom.sources.checkpoints import load_linear, save_linear
-from tickloom.sources.tables import keep_report, training_table
+from tickloom.sources.tables import keep_report
 
 FOLDS_AT_ONCE = 4
 FOLD_SCORES = schemas.schema(
@@ -54,25 +57,29 @@ def compare_class_weights(
     years: tuple[int, int] | None = TRAINING_YEARS,
     validation_share: float = VALIDATION_SHARE,
     epochs: int = EPOCHS,
+    schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Train the network once per weight of the buy and sell classes, and report on the validation months."""
-    table, split = split_training_table(spark, training_path, years, validation_share)
-    networks = fit_networks(table.read(split.train), epochs, [(1, weight, weight) for weight in signal_weights])
+    table, split = split_training_table(spark, training_path, years, validation_share, with_test_months=False)
+    weightings = [(1, weight, weight) for weight in signal_weights]
+    networks = fit_networks(table.read(split.train), epochs, schedule, weightings)
     report = class_report(score_each(table.read(split.validation), networks), ["variant"])
     return report.withColumn("signal_weight", F.get(F.lit(list(signal_weights)), "variant")).drop("variant")
 
 
-def walk_forward(spark: SparkSession, training_path: str, output_folder: str, epochs: int = EPOCHS) -> DataFrame:
+def walk_forward(
+    spark: SparkSession, training_path: str, output_folder: str, epochs: int = EPOCHS, schedule: Schedule = Schedule()
+) -> DataFrame:
     """Score each year with a network trained only on the rows whose labels were known before it began.
 
     The scores and a report per year are kept below `output_folder`. Returns the scored rows.
     """
-    table = training_table(spark, training_path)
+    table = readable_training_table(spark, training_path)
     history_rows = _history_sizes(table.read())
 
     def score_year(year: int) -> DataFrame:
         history = table.read_years((min(history_rows), year - 1)).where(_year_of_label() < year)
-        (network,) = fit_networks(history, epochs)
+        (network,) = fit_networks(history, epochs, schedule)
         facts = {"fold_year": F.lit(year), "history_rows": F.lit(history_rows[year])}
         return score(table.read_years((year, year)), network).withColumns(facts)
 
@@ -87,7 +94,7 @@ def walk_forward(spark: SparkSession, training_path: str, output_folder: str, ep
 
 def cluster_regimes(spark: SparkSession, training_path: str, profile_folder: str, count: int = 4) -> DataFrame:
     """Assign every labelled row to one of `count` market regimes, and keep a profile of each regime."""
-    assigned = assign_regimes(training_table(spark, training_path).read(), count)
+    assigned = assign_regimes(readable_training_table(spark, training_path).read(), count)
     keep_report(regime_profiles(assigned), profile_folder)
     return assigned
 

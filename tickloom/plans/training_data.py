@@ -1,69 +1,86 @@
 """Jobs that build, refresh and export the month-partitioned training table."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.defaults import BAR_MS, BATCH_SIZE, LOOKAHEAD, TRAINING_YEARS, VALIDATION_SHARE
-from tickloom.functions.clock import month_start
-from tickloom.operators.bars import BAR_KEYS
-from tickloom.operators.blocks import block_span
-from tickloom.operators.features import OLDEST_LAG, labelled_rows, model_inputs, training_rows
-from tickloom.operators.indicators import indicator_series
+from tickloom.defaults import BAR_MS, BATCH_SIZE, TRAINING_YEARS, VALIDATION_SHARE
+from tickloom.operators.features import model_inputs
 from tickloom.operators.splits import TRAIN, Split, assign_batches, chronological_split, find_split
-from tickloom.sources.folders import snapshot, staged
-from tickloom.sources.health import on_readable_months
-from tickloom.sources.tables import Table, bar_table, training_table
-
-# In the smoothed gain and loss, a bar this many rows back has a weight below the smallest double.
-MEMORY_BARS = 12_000
+from tickloom.plans.training_builder import TrainingBuilder
+from tickloom.sources.health import keep_damage_report, on_readable_months, unless_damaged, without_damage
+from tickloom.sources.tables import Table, bar_table, months_of, training_table
 
 
 def build_training_table(
-    spark: SparkSession, bar_path: str, training_path: str, width_ms: int = BAR_MS, keep_tail: bool = True
+    spark: SparkSession,
+    bar_path: str,
+    training_path: str,
+    width_ms: int = BAR_MS,
+    keep_tail: bool = True,
+    months: Collection[date] | None = None,
 ) -> None:
-    """Turn all readable months of bars into labelled feature rows, replacing their months whole."""
+    """Turn all readable months of bars into labelled feature rows, replacing their months whole.
+
+    With `months`, only those are built and the others brought into line, as in `refresh_training_table`.
+    Unreadable months are named in the training table's `_damage` folder.
+    """
     table = training_table(spark, training_path)
+    if months is None:
+        stored = bar_table(spark, bar_path).required()
+        on_readable_months(stored, lambda bars: TrainingBuilder(bars, table, width_ms, keep_tail).build())
+    else:
+        refresh_training_table(spark, bar_path, training_path, width_ms, keep_tail, months)
 
-    def write(bars: DataFrame) -> None:
-        table.replace(training_rows(bars, keep_tail=keep_tail, block_ms=block_span(width_ms)))
 
-    on_readable_months(bar_table(spark, bar_path).required(), write)
+def refresh_training_table(
+    spark: SparkSession,
+    bar_path: str,
+    training_path: str,
+    width_ms: int = BAR_MS,
+    keep_tail: bool = True,
+    months: Collection[date] | None = None,
+) -> DataFrame:
+    """Make the training table equal to a full build after months of bars were added, corrected or backfilled.
 
+    Only those months, any further `months` and the ones that a change reaches are read, and only files with a changed
+    row are rewritten. Returns the changed keys with their `old_target` and the `action`: inserted, updated or deleted.
+    """
+    bars = bar_table(spark, bar_path).required()
 
-def refresh_training_table(spark: SparkSession, bar_path: str, training_path: str, width_ms: int = BAR_MS) -> DataFrame:
-    """Add rows for the bars after each symbol's last training row, and correct the labels that now have a future.
+    def builder(view: Table) -> TrainingBuilder:
+        return TrainingBuilder(view, training_table(spark, training_path), width_ms, keep_tail)
 
-    Only the new bars and the history that can still affect them are processed, and only months with a
-    change are rewritten. Returns the changed keys with their `action` and `old_target`.
-    """
-    table = training_table(spark, training_path)
-    time, since, last_row = F.col("datetime"), F.col("since"), F.col("last_row")
-    bars = (
-        bar_table(spark, bar_path)
-        .required()
-        .read()
-        .join(snapshot(_progress(table.read()), "training-progress"), "symbol", "left")
-        .where(since.isNull() | (time >= since))
-        .withColumn("is_new", last_row.isNull() | (time > last_row))
+    plausible = without_damage(bars, builder(bars).changed_months(), decode=False) if bars.is_partitioned() else bars
+    return unless_damaged(
+        lambda: builder(plausible).refresh(months or ()), lambda: builder(without_damage(bars)).refresh(months or ())
     )
-    series = indicator_series(bars, OLDEST_LAG + LOOKAHEAD, ["is_new"], block_span(width_ms))
-    touched = series.where(F.array_contains("is_new", True))
-    labelled = labelled_rows(touched, is_new=("is_new", 0), has_new_future=("is_new", LOOKAHEAD))
-    with staged(labelled.where(F.col("is_new") | F.col("has_new_future"))) as candidates:
-        stored = table.read(table.periods_of(candidates)).select(*BAR_KEYS, F.col("target").alias("old_target"))
-        action = F.when(F.col("old_target").isNull(), "inserted").otherwise("updated").alias("action")
-        differing = candidates.join(stored, BAR_KEYS, "left").where(~F.col("target").eqNullSafe(F.col("old_target")))
-        changes = snapshot(differing.select(*BAR_KEYS, action, "old_target"), "training-changes")
-        table.upsert(candidates.join(changes, BAR_KEYS, "left_semi"), changes, on=BAR_KEYS)
-    return changes
+
+
+def readable_training_table(spark: SparkSession, training_path: str, months: Collection[date] | None = None) -> Table:
+    """The training table without the unreadable ones of all or some `months`, which its `_damage` folder names."""
+    table = training_table(spark, training_path)
+    if table.is_partitioned():
+        table = without_damage(table, months)
+        keep_damage_report(table, training_path)
+    return table
 
 
 def split_training_table(
-    spark: SparkSession, training_path: str, years: tuple[int, int] | None, validation_share: float
+    spark: SparkSession,
+    training_path: str,
+    years: tuple[int, int] | None,
+    validation_share: float,
+    with_test_months: bool = True,
 ) -> tuple[Table, Split]:
-    """The training table and its months that train and validate, so that each part can be read alone."""
-    table = training_table(spark, training_path)
-    return table, find_split(table.read_years(years), years, validation_share)
+    """The readable training table and its months that train and validate, so that each part can be read alone.
+
+    An unreadable month has no rows but keeps its place, so damage does not move the boundary.
+    """
+    table = readable_training_table(spark, training_path, None if with_test_months else years and months_of(years))
+    return table, find_split(table.read_years(years), years, validation_share, without_rows=table.damage)
 
 
 def export_batches(
@@ -80,21 +97,9 @@ def export_batches(
     Train months are shuffled and validation months keep their time order. Files follow `position`,
     and no batch is divided between two files.
     """
-    table, split = split_training_table(spark, training_path, years, validation_share)
+    table, split = split_training_table(spark, training_path, years, validation_share, with_test_months=False)
     inputs = model_inputs(chronological_split(table.read_years(years), split))
     batches = assign_batches(inputs, ["month"], F.col("split") == TRAIN, batch_size, seed)
     ordered = batches.repartitionByRange("split", "month", "batch").sortWithinPartitions("split", "month", "position")
     ordered.write.partitionBy("split", "month").option("compression", "zstd").parquet(export_path)
     return spark.read.schema(batches.schema).parquet(export_path)
-
-
-def _progress(rows: DataFrame) -> DataFrame:
-    """Per symbol: its `last_row`, and a time `since` which it has enough rows to forget the rest, if any."""
-    months = rows.groupBy("symbol", month_start()).agg(
-        F.count("*").alias("rows"), F.min("datetime").alias("first_row"), F.max("datetime").alias("last_row")
-    )
-    from_here_on = Window.partitionBy("symbol").orderBy(F.desc("first_row"))
-    counted = months.withColumn("is_enough", F.sum("rows").over(from_here_on) >= MEMORY_BARS)
-    return counted.groupBy("symbol").agg(
-        F.max("last_row").alias("last_row"), F.max(F.when(F.col("is_enough"), F.col("first_row"))).alias("since")
-    )

@@ -6,31 +6,38 @@ from tickloom.functions.scores import LOGITS, PROBABILITIES
 from tickloom.learning import sensitivity
 from tickloom.learning.network import Network
 from tickloom.learning.scoring import score
+from tickloom.learning.training import Schedule
 from tickloom.operators.bars import BAR_KEYS
-from tickloom.plans import end_to_end, experiments, models
+from tickloom.plans import backtest, end_to_end, experiments, models
 from tickloom.sources.checkpoints import load_checkpoint
 from tickloom.sources.dataset import load, table_path
 from tickloom.sources.folders import work_folder
 
 SPLIT_ROW = (*BAR_KEYS, "split", "target")
+# Small batches, so that even a few thousand rows give the optimiser enough steps. Ticks give a row for every slot,
+# far more than the sampled runs of `training_rows`, and need fewer passes.
+SCHEDULE = Schedule(batch_size=64, shards=4, passes=4)
+TICK_SCHEDULE = Schedule(batch_size=128, shards=4)
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a new network and keep its best checkpoint; one row per training row with its probabilities."""
-    run = models.train_classifier(spark, table_path(data_dir, "training_rows"), work_folder(spark, "models"))
+    training = table_path(data_dir, "training_rows")
+    run = models.train_classifier(spark, training, work_folder(spark, "models"), schedule=SCHEDULE)
     return run.scored.select(*SPLIT_ROW, *PROBABILITIES, "prediction")
 
 
 def ticks_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain from raw ticks in one run; one row per training row with its probabilities."""
-    run = end_to_end.ticks_to_model(spark, table_path(data_dir, "trade_ticks"), work_folder(spark, "ticks-to-model"))
+    ticks = table_path(data_dir, "trade_ticks")
+    run = end_to_end.ticks_to_model(spark, ticks, work_folder(spark, "ticks-to-model"), schedule=TICK_SCHEDULE)
     return run.scored.select(*SPLIT_ROW, *PROBABILITIES, "prediction")
 
 
 def continue_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the latest saved checkpoint further; one row per training row with its loss before and after."""
     training, model = table_path(data_dir, "training_rows"), table_path(data_dir, "model_weights")
-    losses = models.continue_training(spark, training, model, work_folder(spark, "continued-model"))
+    losses = models.continue_training(spark, training, model, work_folder(spark, "continued-model"), schedule=SCHEDULE)
     return losses.select(*SPLIT_ROW, "loss_before", "loss_after")
 
 
@@ -68,6 +75,11 @@ def ticks_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.ticks_to_signals(spark, ticks, model, work_folder(spark, "signals"))
 
 
+def backtest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade the latest saved network's signals over the stored bars; one row per position, with profit and drawdown."""
+    return backtest.backtest_signals(spark, table_path(data_dir, "stored_bars"), table_path(data_dir, "model_weights"))
+
+
 def fit_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the linear classifier that the network has to beat; one row per training row with its probabilities."""
     training = table_path(data_dir, "training_rows")
@@ -77,13 +89,15 @@ def fit_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation precision and recall when buy and sell rows weigh 1, 5, 10 or 25 times a wait row."""
-    report = experiments.compare_class_weights(spark, table_path(data_dir, "training_rows"), (1, 5, 10, 25))
+    training = table_path(data_dir, "training_rows")
+    report = experiments.compare_class_weights(spark, training, (1, 5, 10, 25), schedule=SCHEDULE)
     return report.select("signal_weight", "label", "support", "predicted", "correct", "precision", "recall")
 
 
 def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each year from the history before it; one row per training row of those years."""
-    scored = experiments.walk_forward(spark, table_path(data_dir, "training_rows"), work_folder(spark, "walk-forward"))
+    training = table_path(data_dir, "training_rows")
+    scored = experiments.walk_forward(spark, training, work_folder(spark, "walk-forward"), schedule=SCHEDULE)
     return scored.select(*BAR_KEYS, "fold_year", "history_rows", "target", *PROBABILITIES, "prediction")
 
 

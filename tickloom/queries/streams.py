@@ -5,6 +5,7 @@ Jobs that accept rows in any order read the table's files as they are. Jobs that
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.queries.models import SCHEDULE
 from tickloom.sources.dataset import load, load_stream, table_path
 from tickloom.sources.folders import work_folder
 from tickloom.streaming.bars import DenseBars, TradedBars
@@ -71,5 +72,6 @@ def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep training the saved network as labelled rows arrive; one row per batch, scored before learning."""
-    job = OnlineTraining(spark, work_folder(spark, "online-training"), table_path(data_dir, "model_weights"))
+    model = table_path(data_dir, "model_weights")
+    job = OnlineTraining(spark, work_folder(spark, "online-training"), model, schedule=SCHEDULE)
     return replay(job, load(spark, data_dir, "training_rows"), slices=3)

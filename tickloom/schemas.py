@@ -47,6 +47,7 @@ ARCHIVE_DAY = schema(symbol=STRING, archive_date=DATE)
 TICKS = schema(ARCHIVE_DAY, TICK_CSV)
 
 ARCHIVES = schema(file_name=STRING, published_at=TIME, content=BINARY)
+STORED_FILES = schema(path=STRING, content=BINARY)
 DOWNLOAD_REQUESTS = schema(request_id=LONG, symbol=STRING, start_date=DATE, end_date=DATE)
 MARKETS = schema(symbol=STRING, base_asset=STRING, quote_asset=STRING, tick_size=DOUBLE, base_url=STRING)
 FAILURE_LOG = schema(line_id=LONG, line=STRING)

@@ -8,6 +8,7 @@ from tickloom import schemas
 TABLES = {
     "download_requests": schemas.DOWNLOAD_REQUESTS,
     "failure_log": schemas.FAILURE_LOG,
+    "legacy_tick_files": schemas.STORED_FILES,
     "markets": schemas.MARKETS,
     "model_weights": schemas.MODEL_WEIGHTS,
     "scored_rows": schemas.SCORES,
@@ -19,6 +20,8 @@ TABLES = {
 
 # A micro-batch takes at most this many bytes of files for each core of the cluster.
 STREAM_BYTES_PER_CORE = 512 << 20
+# Spark would silently pass over files that are a week older than the newest, as a backfill brings them.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,4 +44,5 @@ def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files that appear under `path`, as a stream with a declared schema and bounded micro-batches."""
     batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path).select(*schema.names)
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
+    return reader.parquet(path).select(*schema.names)

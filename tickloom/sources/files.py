@@ -4,17 +4,22 @@ import re
 import shutil
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tickloom.schemas import STRING, schema
+from tickloom.schemas import LONG, STRING, schema
 from tickloom.session import small_frame, spread_work
 
 COPY_BYTES = 1 << 20
+FILES_PER_BATCH = 10_000
+# `root` is the listed folder, and `modified` is in nanoseconds since the epoch.
+LISTING = schema(root=STRING, uri=STRING, size=LONG, modified=LONG)
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -22,8 +27,8 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def child_uri(folder_uri: str, name: str) -> str:
-    """The URI of the file `name` inside a folder."""
-    return f"{folder_uri.rstrip('/')}/{quote(name, safe='')}"
+    """The URI of the file `name`, which may be a relative path, inside a folder."""
+    return f"{folder_uri.rstrip('/')}/{quote(name, safe='/=')}"
 
 
 def open_file(uri: str) -> BinaryIO:
@@ -32,6 +37,12 @@ def open_file(uri: str) -> BinaryIO:
     return system.open_input_file(path)
 
 
+def file_size(uri: str) -> int | None:
+    """The length of a file in bytes; None if there is none."""
+    system, path = _locate(uri)
+    return system.get_file_info(path).size
+
+
 def store_file(source: BinaryIO, uri: str) -> None:
     """Stream `source` into a file that appears under its name only when it is complete."""
     system, path = _locate(uri)
@@ -48,26 +59,29 @@ def store_file(source: BinaryIO, uri: str) -> None:
     system.move(partial, path)
 
 
-def _data_files(uri: str, recursive: bool) -> list[str]:
+def _data_files(uri: str, recursive: bool) -> Iterator[dict]:
     system, path = _locate(uri)
-    if system.get_file_info(path).is_file:
-        return [uri]
-    entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
-    below = (entry.path.removeprefix(path) for entry in entries if entry.is_file)
-    return [uri + quote(name, safe="/=") for name in below if not re.search(r"/[._]", name)]
+    entries = [system.get_file_info(path)]
+    if not entries[0].is_file:
+        entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
+    for entry in entries:
+        below = entry.path.removeprefix(path)
+        if entry.is_file and not re.search(r"/[._]", below):
+            yield {"root": uri, "uri": uri + quote(below, safe="/="), "size": entry.size, "modified": entry.mtime_ns}
 
 
 def list_files(spark: SparkSession, folder_uris: list[str], recursive: bool = True) -> DataFrame:
-    """The `uri` of every file in the folders, spread over tasks; hidden files are left out.
+    """The `LISTING` of every file in the folders, spread over tasks; hidden files are left out.
 
     Unlike Spark's file sources this also lists empty files, which are damage worth reporting.
     """
+    arrow_schema = to_arrow_schema(LISTING)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch["uri"].to_pylist():
-                yield pa.record_batch({"uri": pa.array(_data_files(folder.rstrip("/"), recursive), pa.string())})
+        roots = (root.rstrip("/") for batch in batches for root in batch["root"].to_pylist())
+        entries = (entry for root in roots for entry in _data_files(root, recursive))
+        while rows := list(islice(entries, FILES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    listing = schema(uri=STRING)
-    folders = small_frame(spark, [{"uri": uri} for uri in folder_uris], listing)
-    return spread_work(folders.mapInArrow(expand, listing), "uri")
+    folders = small_frame(spark, [{"root": uri} for uri in folder_uris], schema(root=STRING))
+    return spread_work(folders.mapInArrow(expand, LISTING), "uri")

@@ -1,15 +1,25 @@
 """Folder bookkeeping through the session's Hadoop file systems, and the shared work folder."""
 
+import json
+import math
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
+from functools import cache
+from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.session import is_one_machine
 
+# A glob for the names that Spark does not hide.
+VISIBLE = "[!_.]*"
+MOVING_THREADS = 32
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,32 +52,63 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def move_contents(spark: SparkSession, source: str, target: str) -> None:
-    """Move the data below `source` to the same place below `target`, replacing nothing.
+def move_all(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
+    """Make many moves side by side, except those that have been made, so that they can simply be repeated."""
+
+    def move_once(source: str, target: str) -> None:
+        try:
+            if not exists(spark, target):
+                move(spark, source, target)
+        except (OSError, Py4JJavaError):
+            if exists(spark, source):
+                raise
+
+    if moves:
+        with ThreadPoolExecutor(min(MOVING_THREADS, math.ceil(len(moves) / MOVING_THREADS))) as pool:
+            list(pool.map(move_once, *zip(*moves)))
+
+
+def merging_moves(spark: SparkSession, source: str, target: str) -> list[tuple[str, str]]:
+    """The fewest moves that bring the data below `source` to the same place below `target`, replacing nothing."""
+    moves = []
+    for path in matching(spark, f"{source}/{VISIBLE}"):
+        place = f"{target}/{path.rpartition('/')[2]}"
+        moves += merging_moves(spark, path, place) if exists(spark, place) else [(path, place)]
+    return moves
 
-    Folders that `target` lacks move in one step. An interrupted move can simply be repeated.
-    """
-    system, location = _locate(spark, source)
-    for status in system.listStatus(location):
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
-            step = move_contents if status.isDirectory() and exists(spark, f"{target}/{name}") else move
-            step(spark, f"{source}/{name}", f"{target}/{name}")
+
+def write_note(spark: SparkSession, path: str, content: object) -> None:
+    """Store a small value as a new JSON file, which appears complete or not at all."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    with closing(system.create(location)) as stream:
+        stream.write(json.dumps(content).encode())
+    move(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> object:
+    """The value that `write_note` has stored."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: the session's `spark.checkpoint.dir`.
 
-    Only a session on one machine may do without the setting; it gets a temporary folder.
+    Only a session on one machine may do without the setting; it gets a folder that lasts as long as the process.
     """
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not is_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
-    return context.getCheckpointDir()
+    return Path(_own_folder().name).as_uri()
+
+
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tickloom-", ignore_cleanup_errors=True)
 
 
 def run_name() -> str:

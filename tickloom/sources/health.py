@@ -2,7 +2,8 @@
 
 import logging
 import re
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple, TypeVar
 
@@ -15,47 +16,84 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from tickloom.schemas import LONG, STRING, schema
+from tickloom.schemas import DATE, LONG, STRING, schema
+from tickloom.session import small_frame
 from tickloom.sources import files, folders
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import Table, keep_report
 
 FOOTERS = schema(uri=STRING, rows=LONG, missing=ArrayType(STRING))
+DAMAGE = schema(month=DATE, reason=STRING)
+DAMAGE_REPORTS = "_damage"
 Result = TypeVar("Result")
 log = logging.getLogger(__name__)
 
 
 class Health(NamedTuple):
-    """Whether all files of a month can be read in full, and which declared columns any of them lacks."""
+    """The files of a month that cannot be read in full, and the declared columns that any of its files lacks."""
 
-    readable: bool
+    damaged_files: list[str]
     missing_columns: frozenset[str]
 
+    @property
+    def readable(self) -> bool:
+        """Whether no file is damaged."""
+        return not self.damaged_files
 
-def month_health(table: Table, months: Collection[date] | None = None) -> dict[date | None, Health]:
+
+def month_health(
+    table: Table, months: Collection[date] | None = None, decode: bool = True
+) -> dict[date | None, Health]:
     """The health of each of the `months` (default: all) that has a file. A flat table has one entry, None.
 
-    A month is readable if every footer opens and Spark decodes as many rows as the footers promise.
+    A file is sound if its footer opens and, with `decode`, Spark reads as many rows as the footer promises.
     """
-    stored = table.month_folders()
-    roots = [path for path, month in stored.items() if months is None or month in months] if stored else [table.path]
-    levels = table.partitions[:2] if stored else ()
-    decoded = _decoded_rows(table.scan(months if stored else None, skip_corrupt=True), levels)
+    found = _footers(_listing(table, months), table).withColumn("file", table.file_name("uri"))
+    is_sound, rows = F.col("rows").isNotNull(), table.monthly.scan(months if table.is_partitioned() else None, True)
+    if decode and rows.inputFiles():
+        by_file = rows.withColumn("uri", F.col("_metadata.file_path")).groupBy("uri")
+        tallies = folders.snapshot(by_file.agg(F.count("*").alias("read"), checksum(table)), "decoded")
+        decoded = tallies.select(table.file_name("uri").alias("file"), "read")
+        found, is_sound = found.join(decoded, "file", "left"), F.col("rows").eqNullSafe(F.zeroifnull("read"))
+    damaged = F.sort_array(F.collect_list(F.when(~is_sound, F.col("file"))))
+    per_month = found.groupBy(_month_of_file(table)).agg(damaged, F.flatten(F.collect_set("missing")))
+    return {month: Health(names, frozenset(missing)) for month, names, missing in per_month.collect()}
+
+
+def month_versions(table: Table) -> dict[date, int]:
+    """A number for each stored month that changes with the name, size or time of any file. No file is opened."""
+    if not table.is_partitioned():
+        return {}
+    listing = _listing(table, None).withColumn("file", table.file_name("uri"))
+    return dict(listing.groupBy(_month_of_file(table)).agg(F.bit_xor(F.xxhash64("file", "size", "modified"))).collect())
+
+
+def checksum(table: Table) -> Column:
+    """An aggregate that makes Spark decode every page of every column, so that damage shows."""
+    return F.max(F.hash(*table.schema.names)).alias("checksum")
 
-    listing = files.list_files(table.spark, [folders.as_uri(table.spark, root) for root in roots])
-    folder = _month([F.regexp_extract("uri", rf".*/{level}=(\d+)/", 1).cast("int") for level in levels])
-    all_open = F.count("rows") == F.count("*")
-    by_folder = _footers(listing, table).groupBy(folder)
-    promised = by_folder.agg(all_open, F.sum("rows"), F.flatten(F.collect_set("missing")))
-    return {
-        month: Health(opened and rows == decoded.get(month, 0), frozenset(missing))
-        for month, opened, rows, missing in promised.collect()
-    }
 
+def without_damage(table: Table, months: Collection[date] | None = None, decode: bool = True) -> Table:
+    """A view of `table` that passes over those of all or some `months` that have a damaged file."""
+    health = month_health(table, months, decode)
+    damage = {month: state.damaged_files for month, state in health.items() if not state.readable}
+    if damage:
+        log.warning("%s: passing over the unreadable months %s", table.path, sorted(map(str, damage)))
+    return replace(table.monthly, damage=damage)
 
-def read_healthy(table: Table, health: dict[date | None, Health]) -> DataFrame:
-    """The rows of the readable months in `health`; of a flat table, whatever can be read."""
-    months = None if None in health else [month for month, state in health.items() if state.readable]
-    return table.read(months, skip_corrupt=months is None)
+
+def damage_report(table: Table) -> DataFrame:
+    """Each `month` that a view from `without_damage` passes over, with the `reason`."""
+    rows = [
+        {"month": month, "reason": f"{len(names)} unreadable file(s), the first being {table.path}/{names[0]}"}
+        for month, names in table.damage.items()
+    ]
+    return small_frame(table.spark, rows, DAMAGE)
+
+
+def keep_damage_report(table: Table, folder: str) -> None:
+    """If the view passes over any month, keep its `damage_report` in the `_damage` folder below `folder`."""
+    if table.damage:
+        keep_report(damage_report(table), f"{folder}/{DAMAGE_REPORTS}")
 
 
 def unless_damaged(attempt: Callable[[], Result], fallback: Callable[[], Result]) -> Result:
@@ -70,31 +108,28 @@ def unless_damaged(attempt: Callable[[], Result], fallback: Callable[[], Result]
     return fallback()
 
 
-def on_readable_months(table: Table, job: Callable[[DataFrame], Result]) -> Result:
-    """Run `job` on a table's rows. If a file is damaged, run it again without the damaged months.
+def on_readable_months(
+    table: Table, job: Callable[[Table], Result], months: Collection[date] | None = None
+) -> Result:
+    """Run `job` on a view of the table without the months whose footers are damaged.
 
-    A healthy table is read once, and no error is hidden by skipping files wholesale.
+    If damage turns up behind a sound footer, run it again without those months too. So a healthy table is
+    read once, and no error is hidden by skipping files wholesale.
     """
+    plausible = without_damage(table, months, decode=False) if table.is_partitioned() else table
+    return unless_damaged(lambda: job(plausible), lambda: job(without_damage(table, months)))
 
-    def without_damage() -> Result:
-        health = month_health(table)
-        log.warning("%s: passing over %s", table.path, [str(month) for month in health if not health[month].readable])
-        return job(read_healthy(table, health))
 
-    return unless_damaged(lambda: job(table.read()), without_damage)
-
-
-def _month(year_and_month: Sequence[Column | str]) -> Column:
-    """The first day of a folder's month; null for a flat table, which has no such levels."""
-    return F.make_date(*year_and_month, F.lit(1)) if year_and_month else F.lit(None).cast("date")
+def _listing(table: Table, months: Collection[date] | None) -> DataFrame:
+    stored = table.monthly.period_folders()
+    roots = [path for path, month in stored.items() if months is None or month in months] if stored else [table.path]
+    return files.list_files(table.spark, [folders.as_uri(table.spark, root) for root in roots])
 
 
-def _decoded_rows(rows: DataFrame, levels: Sequence[str]) -> dict[date | None, int]:
-    """Per month folder, how many rows Spark can read in full."""
-    by_folder = rows.groupBy(_month([level for level in levels if level in rows.columns]))
-    # Asking for a hash of every column makes Spark decode all pages instead of answering from the footers.
-    tallies = by_folder.agg(F.count("*"), F.max(F.hash(*rows.columns)))
-    return {month: count for month, count, _ in tallies.collect()}
+def _month_of_file(table: Table) -> Column:
+    """The first day of the month whose folder holds `file`; null in a flat table."""
+    parts = (F.regexp_extract("file", rf"\b{level}=(\d+)/", 1).try_cast("int") for level in table.partitions[:2])
+    return F.make_date(*parts, F.lit(1))
 
 
 def _footers(listing: DataFrame, table: Table) -> DataFrame:

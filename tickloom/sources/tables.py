@@ -1,8 +1,14 @@
-"""Parquet tables partitioned by calendar month, day or hour."""
+"""Parquet tables partitioned by calendar month, day or hour.
+
+A change is one commit. Its new files are written to a hidden folder, and a note beside them names the files that
+they supersede. From the moment that this note exists, the commit counts: whoever opens the table next completes
+the moves if the writer could not. Superseded files are kept in `_replaced`.
+"""
 
 import re
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from functools import reduce
 from typing import Self
@@ -24,6 +30,9 @@ FEW_PERIODS = 32
 # How a period is written as a number, by the number of folder levels.
 PERIOD_FORMATS = {len(MONTHLY): "%Y%m", len(DAILY): "%Y%m%d", len(HOURLY): "%Y%m%d%H"}
 
+COMMITS, REPLACED = "_commits", "_replaced"
+PENDING, FINISHED = "_pending", "_finished"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -33,6 +42,7 @@ class Table:
     `partitions` names the calendar levels, and `subfolders` any columns that split a period further.
     A period is given by its start: a `date`, or a `datetime` for an hour.
     A flat file or folder of the same rows can be read as well. A table takes one writer at a time.
+    Reading passes over the periods in `damage`, which names their unreadable files; None stands for a flat table.
     """
 
     spark: SparkSession
@@ -42,6 +52,12 @@ class Table:
     date_column: str = "datetime"
     order: Sequence[Column | str] = ("symbol", "datetime")
     subfolders: Sequence[str] = ()
+    damage: Mapping[date | None, Sequence[str]] = field(default_factory=dict)
+
+    @property
+    def monthly(self) -> Self:
+        """This table for reading by whole months, however finely it is divided."""
+        return replace(self, partitions=self.partitions[:2])
 
     def calendar(self, time: str | None = None) -> dict[str, Column]:
         """The folder columns of a row, from the table's date column or from `time`."""
@@ -69,6 +85,7 @@ class Table:
 
     def is_partitioned(self) -> bool:
         """Whether the table's path holds period folders, unlike an absent, empty or flat table."""
+        self.finish_commits()
         return bool(folders.matching(self.spark, f"{self.path}/{self.partitions[0]}=*"))
 
     def periods_of(self, rows: DataFrame, time: str | None = None) -> list[date]:
@@ -81,18 +98,28 @@ class Table:
         start = datetime.strptime(str(period), PERIOD_FORMATS[len(self.partitions)])
         return start if len(self.partitions) == len(HOURLY) else start.date()
 
-    def month_folders(self) -> dict[str, date]:
-        """The folder of each stored month, with the month's first day. A flat table has none."""
-        year, month = self.partitions[:2]
-        paths = folders.matching(self.spark, f"{self.path}/{year}=[0-9]*/{month}=[0-9]*")
-        return {path: date(*map(int, re.findall(r"=(\d+)", path)[-2:]), 1) for path in paths}
+    def period_folders(self) -> dict[str, date]:
+        """The folder of each stored period, with the period's start. A flat table has none."""
+        self.finish_commits()
+        paths = folders.matching(self.spark, "/".join([self.path, *(f"{level}=[0-9]*" for level in self.partitions)]))
+        parts = {path: re.findall(r"=(\d+)", path)[-len(self.partitions) :] for path in paths}
+        return {path: self.start_of(int("".join(part.zfill(2) for part in own))) for path, own in parts.items()}
+
+    def file_name(self, uri: str = "_metadata.file_path") -> Column:
+        """A file's path below the table, from its URI; by default that of the file that a scanned row comes from."""
+        name = F.regexp_extract(uri, rf"/(({self.partitions[0]}=\d+/([^/]+=[^/]*/)*)?[^/]+)\z", 1)
+        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
     def scan(self, periods: Collection[date] | None = None, skip_corrupt: bool = False) -> DataFrame:
         """The rows with their folder columns. Months outside `periods` are not even listed."""
-        reader = self.spark.read.schema(self.schema).option("ignoreCorruptFiles", skip_corrupt)
-        if periods is not None and self.is_partitioned():
-            if paths := self._folders_around(periods):
-                rows = reader.option("basePath", self.path).parquet(*paths)
+        reader = self.spark.read.schema(self.schema).option("ignoreCorruptFiles", skip_corrupt or None in self.damage)
+        is_partitioned = self.is_partitioned()
+        if is_partitioned and self.damage:
+            periods = set(self.period_folders().values() if periods is None else periods) - set(self.damage)
+        if is_partitioned and periods is not None:
+            paths = self._folders_around(periods)
+            # Folders that have lost their last file give no folder columns.
+            if paths and self.partitions[0] in (rows := reader.option("basePath", self.path).parquet(*paths)).columns:
                 return rows.where(_number(map(F.col, self.partitions)).isin(self._numbers(periods)))
         elif self.exists():
             rows = reader.parquet(self.path)
@@ -116,40 +143,72 @@ class Table:
             return rows.repartitionByRange(tasks, self.period, *self.order)
         return rows.withColumn("_period", self.period).hint("rebalance", "_period").drop("_period")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace whole every period that `rows` fall into, and leave the others alone.
-
-        Rows are written by the tasks that hold them; `balance` them first if they are scattered.
-        """
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
     def add(self, rows: DataFrame) -> None:
-        """Add `rows` without rewriting stored files, all of them or none.
+        """Add `rows`, all of them or none, without rewriting stored files.
 
-        They are written to a hidden folder and then moved in. If the run stops during the move,
-        `finish_additions` completes it; if it stops earlier, the table is unchanged.
+        Rows are written by the tasks that hold them; `balance` them first if they are scattered.
         """
-        with folders.scratch_folder(self.spark, f"{self.path}/_additions") as staged:
-            self._writer(rows).parquet(staged)
-            folders.move_contents(self.spark, staged, self.path)
-
-    def finish_additions(self) -> None:
-        """Move in what a stopped `add` had completely written. Call it before deciding what is missing."""
-        for marker in folders.matching(self.spark, f"{self.path}/_additions/*/_SUCCESS"):
-            folders.move_contents(self.spark, marker.removesuffix("/_SUCCESS"), self.path)
-
-    def upsert(self, rows: DataFrame, keys: DataFrame, on: Sequence[str], skip_corrupt: bool = False) -> None:
+        with self._commit(rows):
+            pass
+
+    def replace(self, rows: DataFrame, emptied: Collection[date] = ()) -> list[date]:
+        """Replace whole the periods that `rows` fall into, which are returned, and those of `emptied`."""
+        with self._commit(rows) as (staged, superseded):
+            written = sorted(staged.period_folders().values())
+            periods = {*written, *emptied}
+            for folder in (path for path, period in self.period_folders().items() if period in periods):
+                paths = folders.matching(self.spark, f"{folder}/{folders.VISIBLE}")
+                superseded += ["/".join(path.split("/")[-len(self.partitions) - 1 :]) for path in paths]
+        return written
+
+    def upsert(self, rows: DataFrame, keys: DataFrame, on: Sequence[str], discard: Collection[str] = ()) -> None:
         """Put `rows` in place of the stored rows that agree with one of `keys` in period and `on`.
 
-        With `on=["symbol"]` a symbol's whole day or month gives way. `keys` holds the columns `on`
-        and the date column, and must cover `rows`. Only the periods of `keys` are rewritten.
+        With `on=["symbol"]` a symbol's whole day or month gives way. `keys` holds the columns `on` and the date
+        column, and must cover `rows`. Only the files that hold such a row are rewritten. The files named in
+        `discard` leave the table unread.
         """
         periods = self.periods_of(keys)
-        if not periods:
+        if not (periods or discard):
             return
-        stored = self.read(periods, skip_corrupt).withColumn("_period", self.period)
-        kept = stored.join(keys.select(*on, self.period.alias("_period")), [*on, "_period"], "left_anti")
-        self.replace(self.balance(kept.drop("_period").unionByName(rows.select(*self.schema.names))))
+        rows, stored, touched = rows.select(*self.schema.names), self.scan(periods), []
+        if stored.inputFiles():
+            wanted, match = keys.select(*on, self.period.alias("_period")), [*on, "_period"]
+            stored = stored.where(~self.file_name().isin(*discard)).withColumn("_period", self.period)
+            hits = stored.select(*match, self.file_name().alias("_file")).join(wanted, match, "left_semi")
+            touched = [name for (name,) in hits.select("_file").distinct().collect()]
+            kept = stored.where(self.file_name().isin(touched)).join(wanted, match, "left_anti")
+            rows = rows.unionByName(kept.select(*self.schema.names))
+        with self._commit(self.balance(rows)) as (_, superseded):
+            superseded += [*touched, *discard]
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the innermost folders that `rows` fall into, keeping no old files.
+
+        A stop can leave such a folder empty, so this is only for rows that a restart writes again in any case.
+        """
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+    def finish_commits(self) -> None:
+        """Complete the moves of a commit whose writer has stopped. Every read starts with this."""
+        for note in folders.matching(self.spark, f"{self.path}/{COMMITS}/*/{PENDING}"):
+            staged = note.removesuffix(f"/{PENDING}")
+            aside = f"{self.path}/{REPLACED}/{staged.rpartition('/')[2]}"
+            retiring = [(f"{self.path}/{name}", f"{aside}/{name}") for name in folders.read_note(self.spark, note)]
+            folders.move_all(self.spark, retiring)
+            folders.move_all(self.spark, folders.merging_moves(self.spark, staged, self.path))
+            folders.move_all(self.spark, [(note, f"{staged}/{FINISHED}")])
+
+    @contextmanager
+    def _commit(self, rows: DataFrame) -> Iterator[tuple[Self, list[str]]]:
+        """Stage `rows`, let the block name the files that they supersede, and swap the two."""
+        self.finish_commits()
+        with folders.scratch_folder(self.spark, f"{self.path}/{COMMITS}") as staged:
+            self._writer(rows).parquet(staged)
+            superseded = []
+            yield replace(self, path=staged), superseded
+            folders.write_note(self.spark, f"{staged}/{PENDING}", superseded)
+            self.finish_commits()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if folders.matching(self.spark, f"{self.path}/*.parquet"):

@@ -1,18 +1,23 @@
 """Streaming jobs that keep bars current from a live feed of ticks."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.defaults import BAR_MS, DAY_MS, HOUR_MS
+from tickloom.functions.clock import month_start
 from tickloom.operators.bars import BAR_KEYS, merge_bars, mergeable_bars
 from tickloom.operators.gapfill import block_summaries, fill_block_span, fill_blocks, grid_outline
-from tickloom.schemas import BARS, DOUBLE, MERGEABLE_BARS, STRING, TICKS, TIME, schema
+from tickloom.schemas import BARS, DATE, DOUBLE, MERGEABLE_BARS, STRING, TICKS, TIME, schema
 from tickloom.session import cached
-from tickloom.sources.tables import DAILY, HOURLY, Table
-from tickloom.streaming.job import Journal, LiveView, StreamJob, Versions
+from tickloom.sources.tables import DAILY, HOURLY, MONTHLY, Table
+from tickloom.streaming.job import LiveView, State, StreamJob, Versions
 
 BLOCK_SUMMARIES = schema(
     symbol=STRING, block=TIME, first_bar=TIME, last_bar=TIME, first_close=DOUBLE, last_close=DOUBLE
 )
+MONTH_CLOSES = schema(symbol=STRING, month=DATE, last_close=DOUBLE)
 
 
 class TradedBars(LiveView):
@@ -23,8 +28,8 @@ class TradedBars(LiveView):
     result_schema = BARS
     keys = BAR_KEYS
 
-    def __init__(self, spark: SparkSession, folder: str, width_ms: int = BAR_MS) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, width_ms: int = BAR_MS, buckets: int = 1) -> None:
+        super().__init__(spark, folder, buckets)
         self.width_ms = width_ms
 
     def reduce(self, batch: DataFrame) -> DataFrame:
@@ -39,7 +44,8 @@ class DenseBars(StreamJob):
 
     A tick can change more than its own hour: it can extend the month's grid over quiet hours, or supply the
     price carried into later ones. Comparing the grid's outline before and after the batch finds exactly
-    those hours. Months are divided into day and hour folders, so that only they need rewriting.
+    those hours. Months are divided into day and hour folders, so that only they need rewriting. Of the months
+    before a batch's earliest tick, only each symbol's last close is read.
     """
 
     input_schema = TICKS
@@ -48,25 +54,44 @@ class DenseBars(StreamJob):
         super().__init__(spark, folder)
         block_ms, partitions = (DAY_MS, DAILY) if HOUR_MS % width_ms else (HOUR_MS, HOURLY)
         self.width_ms, self.block_ms = width_ms, fill_block_span(width_ms, block_ms)
-        self.journal = Journal(spark, f"{folder}/journal", MERGEABLE_BARS, partitions=partitions)
-        self.summaries = Versions(spark, f"{folder}/summaries", BLOCK_SUMMARIES)
+        self.partials = State(spark, f"{folder}/partials", MERGEABLE_BARS, partitions=partitions)
+        self.summaries = State(spark, f"{folder}/summaries", BLOCK_SUMMARIES, "block", MONTHLY)
+        self.closes = Versions(spark, f"{folder}/closes", MONTH_CLOSES, keep=2)
         self.table = Table(spark, f"{folder}/table", BARS, partitions)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.journal.append(mergeable_bars(batch, self.width_ms), batch_id)
-        before = self.summaries.read(batch_id - 1)
-        with cached(merge_bars(self.journal.read(touched))) as renewed:
-            untouched = before.where(~self.table.in_periods(touched, "block"))
-            self.summaries.write(untouched.unionByName(block_summaries(renewed, self.block_ms)), batch_id)
-
-            outline = self._outline(self.summaries.read(batch_id))
-            affected = {*self.table.periods_of(outline.subtract(self._outline(before)), "block")} - {*touched}
-            traded = renewed.unionByName(merge_bars(self.journal.read(affected)))
+        touched = self.partials.add(mergeable_bars(batch, self.width_ms), batch_id)
+        closes = self.closes.read(batch_id - 1)
+        if not touched:
+            self.closes.write(closes, batch_id)
+            return
+        months = self._months_from(touched)
+        closes = closes.where(F.col("month") < min(months))
+        with cached(merge_bars(self.partials.written_by(touched, batch_id))) as renewed:
+            untouched = self.summaries.read(months, batch_id - 1).where(~self.table.in_periods(touched, "block"))
+            self.summaries.write(untouched.unionByName(block_summaries(renewed, self.block_ms)), months, batch_id)
+            before, after = self.summaries.read(months, batch_id - 1), self.summaries.written_by(months, batch_id)
+            self.closes.write(closes.unionByName(_month_closes(after)), batch_id)
+
+            outline = self._outline(after, closes)
+            affected = {*self.table.periods_of(outline.subtract(self._outline(before, closes)), "block")} - {*touched}
+            traded = renewed.unionByName(merge_bars(self.partials.read(affected, batch_id)))
             due = outline.where(self.table.in_periods([*touched, *affected], "block"))
-            self.table.replace(fill_blocks(traded, due, self.width_ms, self.block_ms))
+            self.table.overwrite(fill_blocks(traded, due, self.width_ms, self.block_ms))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _outline(self, summaries: DataFrame) -> DataFrame:
-        return grid_outline(summaries, self.width_ms, block_ms=self.block_ms)
+    def _months_from(self, periods: list[date]) -> set[date]:
+        """The months of `periods`, and all stored months after the first of them."""
+        months = {date(period.year, period.month, 1) for period in periods}
+        return months | {month for month in self.summaries.table.period_folders().values() if month > min(months)}
+
+    def _outline(self, summaries: DataFrame, earlier_closes: DataFrame) -> DataFrame:
+        carried = earlier_closes.groupBy("symbol").agg(F.max_by("last_close", "month").alias("last_close"))
+        return grid_outline(summaries, self.width_ms, carried=carried, block_ms=self.block_ms)
+
+
+def _month_closes(summaries: DataFrame) -> DataFrame:
+    priced = summaries.where(F.col("last_close").isNotNull()).groupBy("symbol", month_start("block").alias("month"))
+    return priced.agg(F.max_by("last_close", "block").alias("last_close"))

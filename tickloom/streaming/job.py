@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
-from tickloom.session import small_frame
+from tickloom.session import cached
 from tickloom.sources import folders
 from tickloom.sources.dataset import parquet_stream
 from tickloom.sources.tables import HOURLY, Table
 
+CELL = ["period", "bucket"]
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its tables and its progress in `folder`.
@@ -70,7 +72,8 @@ class Journal:
         """Store the rows of one micro-batch; returns the periods that they fall into."""
         written = Observation()
         numbered = rows.withColumn("batch", F.lit(batch_id))
-        self.table.replace(self.table.balance(numbered).observe(written, F.collect_set(self.table.period).alias("all")))
+        periods = F.collect_set(self.table.period).alias("all")
+        self.table.overwrite(self.table.balance(numbered).observe(written, periods))
         return sorted(map(self.table.start_of, written.get["all"]))
 
     def append_unseen(
@@ -87,29 +90,101 @@ class Journal:
 
 
 class Versions:
-    """A small table with one version per micro-batch, so that a repeated batch finds its starting point."""
+    """A small table with a version per micro-batch, so that a repeated batch finds its starting point.
+
+    With `keep`, a version overwrites the one that many batches before it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keep: int | None = None) -> None:
+        self.spark, self.path, self.columns, self.keep = spark, path, schema.names, keep
+        self.schema = schemas.schema(schema, batch=schemas.LONG)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the version of one micro-batch."""
-        writer = rows.select(*self.schema.names, F.lit(batch_id).alias("batch")).write.partitionBy("batch")
+        marked = rows.select(*self.columns, F.lit(batch_id).cast("long").alias("batch"))
+        writer = marked.withColumn("slot", F.lit(self._slot(batch_id))).write.partitionBy("slot")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """One version, or all of them together. A version that was never written has no rows."""
-        path = self.path if batch_id is None else f"{self.path}/batch={batch_id}"
-        if not folders.exists(self.spark, path):
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
+    def read(self, batch_id: int) -> DataFrame:
+        """One version. A version that was never written has no rows."""
+        return self._scan(f"{self.path}/slot={self._slot(batch_id)}").where(F.col("batch") == batch_id).drop("batch")
+
+    def history(self) -> DataFrame:
+        """All versions that are kept, each with its `batch`."""
+        return self._scan(self.path)
+
+    def _slot(self, batch_id: int) -> int:
+        return batch_id % self.keep if self.keep else batch_id
+
+    def _scan(self, path: str) -> DataFrame:
+        paths = [path] if folders.exists(self.spark, path) else []
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+
+
+class State:
+    """What a job remembers per *cell*: a period, and one of `buckets` hashes of the first column.
+
+    A cell has two slots. A micro-batch reads the newer one and overwrites the other, so a repeated batch finds its
+    starting point, and neither the files to read nor the stored versions grow with the number of batches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        date_column: str = "datetime",
+        partitions: Sequence[str] = HOURLY,
+        buckets: int = 1,
+    ) -> None:
+        self.columns, self.bucket = schema.names, F.pmod(F.hash(schema.names[0]), F.lit(buckets))
+        stored = schemas.schema(schema, batch=schemas.LONG, bucket=schemas.INT, slot=schemas.INT)
+        order = [schema.names[0], date_column]
+        self.table = Table(spark, path, stored, partitions, date_column, order, subfolders=["bucket", "slot"])
+        if not folders.exists(spark, f"{path}/_buckets"):
+            folders.write_note(spark, f"{path}/_buckets", buckets)
+        if folders.read_note(spark, f"{path}/_buckets") != buckets:
+            raise ValueError(f"{path} was started with another number of buckets")
+
+    def read(self, periods: Collection[date], batch_id: int) -> DataFrame:
+        """The rows of some periods as they were after a micro-batch, which must be the latest or the one before."""
+        rows, latest = self._versions(periods, batch_id)
+        return rows.join(latest, [*CELL, "batch"], "left_semi").select(*self.columns)
+
+    def written_by(self, periods: Collection[date], batch_id: int) -> DataFrame:
+        """All rows of the cells that the latest micro-batch has written."""
+        return self.table.read(periods).where(F.col("batch") == batch_id).select(*self.columns)
+
+    def add(self, rows: DataFrame, batch_id: int) -> list[date]:
+        """Add `rows` to what their cells held before this micro-batch; returns their periods."""
+        with cached(rows.select(*self.columns)) as new:
+            periods = self.table.periods_of(new)
+            if self.table.read(periods).inputFiles():
+                earlier = self._in_cells(self.read(periods, batch_id - 1))
+                new = new.union(earlier.join(self._in_cells(new).select(*CELL).distinct(), CELL).select(*self.columns))
+            self.write(new, periods, batch_id)
+        return periods
+
+    def write(self, rows: DataFrame, periods: Collection[date], batch_id: int) -> None:
+        """Make `rows`, all of which lie in `periods`, the whole content of their cells."""
+        free = self._versions(periods, batch_id - 1)[1].select(*CELL, (1 - F.col("slot")).alias("slot"))
+        placed = self._in_cells(rows).join(free, CELL, "left").fillna({"slot": 0})
+        self.table.overwrite(self.table.balance(placed.withColumn("batch", F.lit(batch_id).cast("long"))))
+
+    def _in_cells(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"period": self.table.period, "bucket": self.bucket})
+
+    def _versions(self, periods: Collection[date], batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The rows written up to a micro-batch, and the latest `batch` of each cell with its `slot`."""
+        rows = self.table.read(periods).where(F.col("batch") <= batch_id).withColumn("period", self.table.period)
+        return rows, rows.groupBy(*CELL).agg(F.max("batch").alias("batch"), F.max_by("slot", "batch").alias("slot"))
 
 
 class LiveView(StreamJob):
     """Keeps a partitioned aggregate current, however late its input arrives.
 
-    Each micro-batch is reduced to partial results, which go to a journal. The periods that it touched,
-    by default hours, are then recombined from the journal and replaced in the table.
+    Each micro-batch is reduced to partial results, which join those of their period, by default an hour, and
+    bucket of symbols. Only those cells are then recombined and replaced in the table.
     """
 
     partial_schema: StructType
@@ -118,11 +193,11 @@ class LiveView(StreamJob):
     keys: Sequence[str]
     partitions: Sequence[str] = HOURLY
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1) -> None:
         super().__init__(spark, folder)
-        time = self.keys[-1]
-        self.journal = Journal(spark, f"{folder}/journal", self.partial_schema, time, self.partitions)
-        self.table = Table(spark, f"{folder}/table", self.result_schema, self.partitions, time, self.keys)
+        time, stored = self.keys[-1], schemas.schema(self.result_schema, bucket=schemas.INT)
+        self.partials = State(spark, f"{folder}/partials", self.partial_schema, time, self.partitions, buckets)
+        self.table = Table(spark, f"{folder}/table", stored, self.partitions, time, self.keys, subfolders=["bucket"])
 
     @abstractmethod
     def reduce(self, batch: DataFrame) -> DataFrame:
@@ -130,11 +205,12 @@ class LiveView(StreamJob):
 
     @abstractmethod
     def combine(self, partials: DataFrame) -> DataFrame:
-        """The final rows of the periods that `partials` cover in full."""
+        """The final rows of the cells that `partials` cover in full."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if periods := self.journal.append(self.reduce(batch), batch_id):
-            self.table.replace(self.table.balance(self.combine(self.journal.read(periods))))
+        if periods := self.partials.add(self.reduce(batch), batch_id):
+            rows = self.combine(self.partials.written_by(periods, batch_id))
+            self.table.overwrite(self.table.balance(rows.withColumn("bucket", self.partials.bucket)))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("bucket")

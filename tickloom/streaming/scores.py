@@ -8,7 +8,7 @@ from tickloom.functions.prices import direction_label
 from tickloom.functions.scores import LOGITS, class_weight, cross_entropy, predict_class
 from tickloom.functions.stats import weighted_mean
 from tickloom.learning.scoring import with_logits
-from tickloom.learning.training import LEARNING_RATE, Learner, sharded
+from tickloom.learning.training import LEARNING_RATE, Learner, Schedule, sharded
 from tickloom.operators.bars import BAR_KEYS
 from tickloom.operators.labels import close_offers, merge_offers, pair_offers
 from tickloom.operators.metrics import SCORE_KEYS, daily_health, daily_sums, live_signals, unpack_scores
@@ -17,7 +17,7 @@ from tickloom.session import cached
 from tickloom.sources.checkpoints import Checkpoint, latest_checkpoints, load_checkpoint, save_checkpoint
 from tickloom.sources.dataset import parquet_stream
 from tickloom.sources.tables import DAILY, MONTHLY
-from tickloom.streaming.job import Journal, LiveView, StreamJob, Versions
+from tickloom.streaming.job import Journal, LiveView, State, StreamJob, Versions
 
 SCORE_KEY = schema(schema(model_name=STRING), BAR_KEY)
 MODEL_DAY = schema(model_name=STRING, score_date=DATE, row_count=LONG, unusable_rows=LONG)
@@ -73,7 +73,7 @@ class DelayedLabels(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.waiting = Journal(spark, f"{folder}/journal", WAITING)
+        self.waiting = State(spark, f"{folder}/waiting", WAITING)
         self.labelled = Journal(spark, f"{folder}/table", schema(WAITING, target=BYTE))
 
     @staticmethod
@@ -88,8 +88,8 @@ class DelayedLabels(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = live_signals(batch).unionByName(merge_offers(close_offers(batch)), allowMissingColumns=True)
-        if hours := self.waiting.append(arrivals, batch_id):
-            known = self.waiting.read(hours)
+        if hours := self.waiting.add(arrivals, batch_id):
+            known = self.waiting.written_by(hours, batch_id)
             signals = known.select(*SCORE_KEYS, "prediction").dropna().distinct()
             resolved = signals.join(pair_offers(known), BAR_KEYS).withColumn("target", direction_label())
             self.labelled.append_unseen(resolved, SCORE_KEYS, hours, batch_id)
@@ -108,11 +108,16 @@ class OnlineTraining(StreamJob):
     input_schema = schemas.TRAINING_TABLE
 
     def __init__(
-        self, spark: SparkSession, folder: str, model_path: str, learning_rate: float = LEARNING_RATE / 10
+        self,
+        spark: SparkSession,
+        folder: str,
+        model_path: str,
+        learning_rate: float = LEARNING_RATE / 10,
+        schedule: Schedule = Schedule(),
     ) -> None:
         super().__init__(spark, folder)
         self.original = load_checkpoint(spark, model_path)
-        self.learning_rate = learning_rate
+        self.learning_rate, self.schedule = learning_rate, schedule
         self.checkpoint_path = f"{folder}/checkpoints"
         self.log = Versions(spark, f"{folder}/log", LEARNING_LOG)
 
@@ -122,7 +127,7 @@ class OnlineTraining(StreamJob):
         epoch = self.original.epoch + batch_id + 1
         (current,) = latest_checkpoints(self.spark, self.checkpoint_path, before=epoch) or [self.original]
         learner = Learner.starting_from(current.network, learning_rate=self.learning_rate, freeze_statistics=True)
-        with sharded(batch) as shards:
+        with sharded(batch, self.schedule) as shards:
             (learner,) = shards.train_epoch([learner], epoch)
         save_checkpoint(self.spark, self.checkpoint_path, Checkpoint(epoch, learner.network))
 
@@ -138,4 +143,4 @@ class OnlineTraining(StreamJob):
         self.log.write(entry.toDF(*LEARNING_LOG.names), batch_id)
 
     def read(self) -> DataFrame:
-        return self.log.read()
+        return self.log.history().drop("batch")

@@ -5,6 +5,7 @@ need. They are put in front of the next micro-batch, which then goes through the
 A busy symbol is thus split over tasks even while the job catches up on a large backlog.
 """
 
+import logging
 from abc import abstractmethod
 from dataclasses import replace
 
@@ -12,31 +13,41 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.prices import flow_imbalance
 from tickloom.learning.scoring import score
 from tickloom.operators.bars import BAR_KEYS
 from tickloom.operators.features import WARM_UP_BARS, lag_matrix
 from tickloom.operators.halo import Blocks
-from tickloom.operators.indicators import RSI_AVERAGES, indicator_rows, indicator_series
+from tickloom.operators.indicators import (
+    RSI_AVERAGES,
+    SERIES_STATE,
+    indicator_rows,
+    indicator_series,
+    with_flow_imbalance,
+)
 from tickloom.schemas import BAR_KEY, BARS, DOUBLE, SIGNALS, schema
 from tickloom.sources.checkpoints import load_checkpoint
 from tickloom.sources.folders import staged
 from tickloom.sources.tables import DAILY
 from tickloom.streaming.job import Journal, StreamJob, Versions
 
-TAILS = schema(BAR_KEY, close=DOUBLE, ofi=DOUBLE, **dict.fromkeys(RSI_AVERAGES, DOUBLE))
 INDICATORS = schema(BAR_KEY, log_return=DOUBLE, ofi=DOUBLE, rsi=DOUBLE, volatility=DOUBLE)
+log = logging.getLogger(__name__)
 
 
 class SeriesJob(StreamJob):
-    """Appends rows for each new bar. A bar that is not later than its symbol's last one is ignored."""
+    """Appends rows for each new bar, and passes over copies of bars that it has processed.
+
+    Any other bar that is not later than its symbol's last one would change rows that are already out. It goes to
+    the `quarantine`, with a warning in the log.
+    """
 
     input_schema = BARS
     result_schema: StructType
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.tails = Versions(spark, f"{folder}/tails", TAILS)
+        self.tails = Versions(spark, f"{folder}/tails", SERIES_STATE, keep=2)
+        self.quarantine = Journal(spark, f"{folder}/quarantine", BARS, partitions=DAILY)
         self.results = Journal(spark, f"{folder}/table", self.result_schema, partitions=DAILY)
 
     @abstractmethod
@@ -47,8 +58,10 @@ class SeriesJob(StreamJob):
         tails = self.tails.read(batch_id - 1)
         seen = tails.groupBy("symbol").agg(F.max("datetime").alias("seen_until"))
         is_new = F.col("seen_until").isNull() | (F.col("datetime") > F.col("seen_until"))
-        fresh = batch.join(seen, "symbol", "left").where(is_new)
-        marked = fresh.select(*BAR_KEYS, "close", flow_imbalance().alias("ofi"), F.lit(True).alias("is_new"))
+        dated = batch.join(seen, "symbol", "left")
+        if batch_id:
+            self._set_aside(dated.where(~is_new).dropna(subset="close").join(tails, BAR_KEYS, "left_anti"), batch_id)
+        marked = with_flow_imbalance(dated.where(is_new)).select(*BAR_KEYS, "close", "ofi", F.lit(True).alias("is_new"))
         bars = marked.unionByName(tails, allowMissingColumns=True)
         linked = indicator_series(bars, WARM_UP_BARS, ["is_new", *RSI_AVERAGES])
         with staged(linked.frame) as stored:
@@ -59,6 +72,12 @@ class SeriesJob(StreamJob):
     def read(self) -> DataFrame:
         return self.results.read()
 
+    def _set_aside(self, stale: DataFrame, batch_id: int) -> None:
+        if days := self.quarantine.table.periods_of(stale):
+            unknown = stale.join(self.results.read(days), BAR_KEYS, "left_anti").distinct()
+            if self.quarantine.append_unseen(unknown, BAR_KEYS, days, batch_id):
+                log.warning("batch %d brought bars out of order; see %s", batch_id, self.quarantine.table.path)
+
 
 class Indicators(SeriesJob):
     """Return, flow imbalance, relative strength and volatility of every bar."""
@@ -85,5 +104,5 @@ class Signals(SeriesJob):
 def _latest_bars(series: Blocks) -> DataFrame:
     near_an_end = series.where(F.element_at("datetime", -1).isNull())
     age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("datetime")))
-    rows = near_an_end.rows(*TAILS.names[1:], far_ahead=("datetime", WARM_UP_BARS)).where(F.col("far_ahead").isNull())
-    return rows.withColumn("age", age).where(F.col("age") <= WARM_UP_BARS)
+    rows = near_an_end.rows(*SERIES_STATE.names[1:], far_ahead=("datetime", WARM_UP_BARS))
+    return rows.where(F.col("far_ahead").isNull()).withColumn("age", age).where(F.col("age") <= WARM_UP_BARS)

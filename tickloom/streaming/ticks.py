@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from tickloom.functions.archive_names import FEED
 from tickloom.functions.clock import trade_time
 from tickloom.operators import flow
 from tickloom.operators.ticks import DAY_KEYS
 from tickloom.plans.ingest import load_archives, not_stored, with_stored_ticks
 from tickloom.schemas import ARCHIVE_DAY, ARCHIVES, BINARY, BOOLEAN, DATE, DOUBLE, LONG, STRING, TICKS, TIME, schema
 from tickloom.session import cached
-from tickloom.sources.archives import LOADED, dated
+from tickloom.sources.archives import LOADED, dated, scan_archives
+from tickloom.sources.dataset import ANY_FILE_AGE
+from tickloom.sources.folders import snapshot
 from tickloom.sources.tables import DAILY
 from tickloom.streaming.job import Journal, LiveView, StreamJob, Versions
 
@@ -33,26 +36,37 @@ class ArchiveIngest(StreamJob):
 
     input_schema = ARCHIVES
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, feed: str = FEED) -> None:
         super().__init__(spark, folder)
+        self.feed, self.watched = feed, None
         self.tick_path, self.ledger_path = f"{folder}/ticks", f"{folder}/ledger"
         self.outcomes = Versions(spark, f"{folder}/outcomes", schema(ARCHIVE_DAY, status=STRING))
 
     def watch(self, folder: str) -> DataFrame:
-        """The non-empty ZIP files that appear in a folder, however old. Tasks open them by their `uri`."""
+        """The ZIP files that appear in a folder, however old. Tasks open them by their `uri`."""
+        self.watched = folder
         reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILES)
-        files = reader.options(pathGlobFilter="*.zip", maxFilesPerTrigger=FILES_PER_BATCH).load(folder)
-        return files.select("_metadata.file_name", F.col("_metadata.file_path").alias("uri"))
+        files = reader.options(pathGlobFilter="*.zip", maxFilesPerTrigger=FILES_PER_BATCH, **ANY_FILE_AGE).load(folder)
+        return files.selectExpr("_metadata.file_name", "_metadata.file_path AS uri", "length AS size")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        files = dated(batch)
+        files = dated(batch, self.feed)
+        if self.watched:
+            files = files.unionByName(self._new_empty_files(batch_id))
         verdicts = load_archives(not_stored(files, self.tick_path), self.tick_path, self.ledger_path, log_once=True)
         # A file without a verdict was loaded by an earlier attempt at this batch.
         outcomes = files.select(*DAY_KEYS).join(verdicts, DAY_KEYS, "left").fillna({"status": LOADED})
         self.outcomes.write(outcomes, batch_id)
 
     def read(self) -> DataFrame:
-        return with_stored_ticks(self.outcomes.read(), self.tick_path)
+        latest = self.outcomes.history().groupBy(*DAY_KEYS).agg(F.max_by("status", "batch").alias("status"))
+        return with_stored_ticks(latest, self.tick_path)
+
+    def _new_empty_files(self, batch_id: int) -> DataFrame:
+        """Spark's file source gives no row for an empty file, so those are looked for in the folder itself."""
+        empty = scan_archives(self.spark, self.watched, self.feed).where(F.col("size") == 0)
+        known = self.outcomes.history().where(F.col("batch") < batch_id)
+        return snapshot(empty.join(known, DAY_KEYS, "left_anti"), "empty-archives")
 
 
 class UniqueTicks(StreamJob):
