@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import flat_values, lists_of, struct_of
@@ -40,17 +40,22 @@ class Similarity:
     bands: int = 25
     band_size: int = 5
 
+    @property
+    def signature_size(self) -> int:
+        """The number of coordinates."""
+        return self.bands * self.band_size
+
     @property
     def signature_threshold(self) -> float:
         """The similarity of two signatures, as sets of darts, below which their texts are not worth comparing."""
-        deviation = math.sqrt(self.threshold * (1 - self.threshold) / (self.bands * self.band_size))
+        deviation = math.sqrt(self.threshold * (1 - self.threshold) / self.signature_size)
         agreement = max(0.0, self.threshold - MARGIN * deviation)
         return agreement / (2 - agreement)
 
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Each text's number of shingles, their weight and their signature."""
         counts = shingle_counts(texts, self.shingle_words)
-        sets, size = damped(counts), self.bands * self.band_size
+        sets, size = damped(counts), self.signature_size
         return struct_of(
             elements=np.bincount(counts.owner, counts.weight).astype(np.int64),
             weight=np.bincount(sets.owner, sets.weight),
@@ -92,28 +97,33 @@ def _duplicates(docs: DataFrame, similarity: Similarity, chunk_members: int) ->
     with workspace(docs.sparkSession) as store:
         sketches = store(sketched.select("node", "digest", "sketch.*"))
         copies = store(with_group_values(sketches.select("node", "digest"), "digest", "node", other=(F.min, "node")))
-        firsts = copies.where(F.col("node") == F.col("other"))
-        distinct = store(sketches.join(firsts, ["node", "digest"], "left_semi").dropDuplicates(["node", "digest"]))
+        firsts = copies.where(F.col("node") == F.col("other")).select("node", "digest")
+        bands = sketches.select("node", "digest", _band_hashes(similarity).alias("bands"))
+        candidates = store(_band_groups(bands.join(firsts, firsts.columns, "left_semi"), similarity))
+        suspects = store(sketches.join(candidates, "node", "left_semi").dropDuplicates(firsts.columns))
 
-        signatures = distinct.select("node", F.col("signature").alias("payload"))
+        signatures = suspects.select("node", F.col("signature").alias("payload"))
         screen = Linker(signatures, _as_sets, similarity.signature_threshold, store, chunk_members)
-        neighbours = connected_components(screen.links(store(_band_groups(distinct, similarity))), store)
+        neighbours = connected_components(screen.links(candidates), store)
 
         wanted = filter_by_ids(texts, neighbours.withColumnRenamed("node", "doc_id"), keep=True)
         payloads = store(wanted.select(F.col("doc_id").alias("node"), whole_text().alias("payload")).distinct())
         confirm = Linker(payloads, similarity.shingles, similarity.threshold, store, chunk_members)
-        members = neighbours.withColumnRenamed("component", "group").join(distinct.drop("signature"), "node")
+        members = neighbours.withColumnRenamed("component", "group").join(suspects.drop("signature"), "node")
         classes = connected_components(confirm.links(members).union(copies.select("node", "other")), store)
         return snapshot(classes.where(F.col("node") != F.col("component")).toDF("doc_id", "class_id"), "duplicates")
 
 
-def _band_groups(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+def _band_hashes(similarity: Similarity) -> Column:
+    starts = range(1, similarity.signature_size + 1, similarity.band_size)
+    return F.array(*(F.xxhash64(F.lit(start), F.slice("signature", start, similarity.band_size)) for start in starts))
+
+
+def _band_groups(bands: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of every bucket with more than one. Buckets with the same members become one group."""
-    size = similarity.band_size
-    bands = [F.xxhash64(F.lit(band), F.slice("signature", band * size + 1, size)) for band in range(similarity.bands)]
-    buckets = sketches.select("node", F.explode(F.array(*bands)).alias("bucket"))
+    buckets = bands.distinct().select("node", F.explode("bands").alias("bucket"))
     filled = with_group_values(buckets, "bucket", "node", size=(F.sum, F.lit(1)), group=(F.bit_xor, F.xxhash64("node")))
-    darts = F.lit(similarity.bands * size)
+    darts = F.lit(similarity.signature_size)
     groups = filled.where(F.col("size") > 1).select("group", "node").distinct()
     return groups.withColumns({"elements": darts, "weight": darts.cast("double")})
 
