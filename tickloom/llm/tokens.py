@@ -24,13 +24,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2_048,
     A null or empty text is the end id alone. Every row is cut by itself, whatever its `doc_id`, and further
     columns are left out. Executors need no access to the tokenizer's file.
     """
-    # As a broadcast value of fixed size, the encoder stays in each worker from task to task.
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker keeps a broadcast value from task to task, and with it the words that its encoder has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
         for batch in batches:
             for part in text_slices(batch["text"]):
-                ids, offsets = encoder.value.encode(batch["text"][part])
+                ids, offsets = shared.value["encoder"].encode(batch["text"][part])
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][part], ended, np.diff(offsets) + 1, max_tokens)
 
