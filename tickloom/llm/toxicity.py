@@ -6,8 +6,8 @@ sentence shows. Training maximises the likelihood of the document labels, which
 sentences that explain them. Weights are never negative, so harmless words cannot hide an insult.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -21,6 +21,7 @@ from tickloom.llm.groups import row_key, with_fields, workspace
 from tickloom.llm.text import Words, map_texts, range_hashes, whole_text
 
 SCORED = "struct<score: double, offending_sentences: array<struct<start: long, end: long, score: double>>>"
+FITTED = "features binary, weights array<double>, bias double, leak double"
 
 IS_LETTER = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 IS_STOP = np.isin(np.arange(256), list(b".!?\n"))
@@ -52,7 +53,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents for which `labels` (`doc_id`, `toxic`) says 0 or 1; 1 wins if it says both.
 
-    The fit runs in this process on a bounded sample: of each class at most `sample_rows` whole documents with
+    One task fits the model on a bounded sample: of each class at most `sample_rows` whole documents with
     together at most `sample_bytes`, chosen by hash and weighted back to the class sizes. Repeated rows count once.
     A unit of weight costs `penalty` over the evidence for its feature (an adaptive lasso), which keeps rare words
     from memorising wrong labels. Without toxic examples, every text scores close to 0.
@@ -63,12 +64,12 @@ def fit_toxicity(
     with workspace(docs.sparkSession) as store:
         labelled = store(sizes.distinct().join(verdicts.agg(F.max("toxic").cast("int").alias("toxic")), "id"))
         samples = [_sample(labelled.where(F.col("toxic") == label), sample_rows, sample_bytes) for label in (0, 1)]
-    chosen = F.broadcast(docs.sparkSession.createDataFrame(pa.concat_tables(samples)))
-    sample = texts.join(chosen, "key").dropDuplicates(["key"]).drop("key").toArrow().sort_by("draw")
-    toxic, shares = sample["toxic"].to_numpy() == 1, sample["stands_for"].to_numpy()
-    if not toxic.any():
+    if not len(samples[1]):
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), MIN_LOGIT, MIN_LOGIT)
-    return _fit(_Sentences(sample["text"].combine_chunks()), toxic, shares / shares.min(), penalty)
+    chosen = F.broadcast(docs.sparkSession.createDataFrame(pa.concat_tables(samples)))
+    sample = texts.join(chosen, "key").dropDuplicates(["key"]).drop("key")
+    (fitted,) = sample.repartition(1).mapInArrow(partial(_fit_sample, penalty=penalty), FITTED).collect()
+    return ToxicityModel(np.frombuffer(fitted.features, np.uint64), np.array(fitted.weights), fitted.bias, fitted.leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> DataFrame:
@@ -136,6 +137,13 @@ def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     return drawn.append_column("stands_for", pa.array(np.full(len(drawn), labelled.count() / max(1, len(drawn)))))
 
 
+def _fit_sample(batches: Iterator[pa.RecordBatch], penalty: float) -> Iterator[pa.RecordBatch]:
+    sample = pa.concat_batches(list(batches)).sort_by("draw")
+    toxic, shares = sample["toxic"].to_numpy() == 1, sample["stands_for"].to_numpy()
+    model = _fit(_Sentences(sample["text"]), toxic, shares / shares.min(), penalty)
+    yield pa.RecordBatch.from_pylist([asdict(model) | {"features": model.features.tobytes()}])
+
+
 def _candidates(sentences: _Sentences, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features typical of toxic documents, the log-likelihood ratio of that, and each word's places among them.
 
