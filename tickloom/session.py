@@ -18,6 +18,7 @@ def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions
         .appName("tickloom")
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", shuffle_partitions)
+        .config("spark.sql.codegen.cache.maxEntries", 1_000)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -139,8 +139,8 @@ class State:
     ) -> None:
         self.columns, self.bucket = schema.names, F.pmod(F.hash(schema.names[0]), F.lit(buckets))
         stored = schemas.schema(schema, batch=schemas.LONG, bucket=schemas.INT, slot=schemas.INT)
-        order = [schema.names[0], date_column]
-        self.table = Table(spark, path, stored, partitions, date_column, order, subfolders=["bucket", "slot"])
+        order, self.bucket_folders = [schema.names[0], date_column], ["bucket"] if buckets > 1 else []
+        self.table = Table(spark, path, stored, partitions, date_column, order, [*self.bucket_folders, "slot"])
         if not folders.exists(spark, f"{path}/_buckets"):
             folders.write_note(spark, f"{path}/_buckets", buckets)
         if folders.read_note(spark, f"{path}/_buckets") != buckets:
@@ -197,7 +197,8 @@ class LiveView(StreamJob):
         super().__init__(spark, folder)
         time, stored = self.keys[-1], schemas.schema(self.result_schema, bucket=schemas.INT)
         self.partials = State(spark, f"{folder}/partials", self.partial_schema, time, self.partitions, buckets)
-        self.table = Table(spark, f"{folder}/table", stored, self.partitions, time, self.keys, subfolders=["bucket"])
+        subfolders = self.partials.bucket_folders
+        self.table = Table(spark, f"{folder}/table", stored, self.partitions, time, self.keys, subfolders)
 
     @abstractmethod
     def reduce(self, batch: DataFrame) -> DataFrame:
