@@ -81,11 +81,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def filter_by_ids(docs: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
-    """Keep, or else drop, the documents whose `doc_id` is in `ids`. Texts are shuffled only if the ids are many."""
-    ids = ids.select("doc_id")
+def filter_by_ids(rows: DataFrame, ids: DataFrame, keep: bool, column: str = "doc_id") -> DataFrame:
+    """Keep, or else drop, the rows whose `column` is also in `ids`. They are shuffled only if the ids are many."""
+    ids = ids.select(column)
     listed = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
-    return docs.join(listed, docs["doc_id"] == ids["doc_id"], "left_semi" if keep else "left_anti")
+    return rows.join(listed, rows[column] == ids[column], "left_semi" if keep else "left_anti")
 
 
 def unused_name() -> str:

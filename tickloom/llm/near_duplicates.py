@@ -99,8 +99,9 @@ def _duplicates(docs: DataFrame, similarity: Similarity, chunk_members: int) ->
         copies = store(with_group_values(sketches.select("node", "digest"), "digest", "node", other=(F.min, "node")))
         firsts = copies.where(F.col("node") == F.col("other")).select("node", "digest")
         bands = sketches.select("node", "digest", _band_hashes(similarity).alias("bands"))
-        candidates = store(_band_groups(bands.join(firsts, firsts.columns, "left_semi"), similarity))
-        suspects = store(sketches.join(candidates, "node", "left_semi").dropDuplicates(firsts.columns))
+        distinct = bands.join(firsts, firsts.columns, "left_semi").dropDuplicates(firsts.columns)
+        candidates = store(_band_groups(distinct, similarity))
+        suspects = store(filter_by_ids(sketches, candidates, keep=True, column="node").dropDuplicates(firsts.columns))
 
         signatures = suspects.select("node", F.col("signature").alias("payload"))
         screen = Linker(signatures, _as_sets, similarity.signature_threshold, store, chunk_members)
@@ -121,7 +122,7 @@ def _band_hashes(similarity: Similarity) -> Column:
 
 def _band_groups(bands: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of every bucket with more than one. Buckets with the same members become one group."""
-    buckets = bands.distinct().select("node", F.explode("bands").alias("bucket"))
+    buckets = bands.select("node", F.explode("bands").alias("bucket"))
     filled = with_group_values(buckets, "bucket", "node", size=(F.sum, F.lit(1)), group=(F.bit_xor, F.xxhash64("node")))
     darts = F.lit(similarity.signature_size)
     groups = filled.where(F.col("size") > 1).select("group", "node").distinct()
