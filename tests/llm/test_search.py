@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 from tests.llm.samples import run_sql
 from tickloom.llm import queries
 from tickloom.llm.queries_sql import NEAREST_NEIGHBOURS_SQL
-from tickloom.llm.search import BlockIndex, quantize, top_k
+from tickloom.llm.search import BlockIndex, quantize, similarity_order, top_k
 from tickloom.schemas import FLOAT, LONG, STRING, schema
 from tickloom.session import small_frame
 
@@ -64,3 +64,21 @@ def test_most_blocks_are_skipped_where_neighbouring_ids_are_alike():
     scores[np.arange(len(asking)), asking] = -(2**40)
     np.testing.assert_array_equal(ids, np.argsort(-scores, kind="stable")[:, :5])
     assert scored < 0.1 * len(asking) * 128
+
+
+def test_reordering_lets_most_blocks_be_skipped_where_ids_say_nothing():
+    draw = np.random.default_rng(0)
+    impacts = draw.integers(-50, 50, (32, 32))[draw.integers(0, 32, 4_096)] + draw.integers(-3, 4, (4_096, 32))
+    asking = np.arange(0, 4_096, 50)
+    by_id, by_similarity = (
+        BlockIndex.of(order, impacts[order], 16).search(asking, impacts[asking], 5)
+        for order in (np.arange(4_096), similarity_order(impacts, 16))
+    )
+    np.testing.assert_array_equal(by_similarity[:2], by_id[:2])
+    assert by_id[2] > 0.9 * len(asking) * 256
+    assert by_similarity[2] < 0.1 * len(asking) * 256
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 3, 1_000])
+def test_reordering_keeps_every_one_of_equal_documents(count):
+    assert similarity_order(np.ones((count, 3), np.int64), 1).tolist() == list(range(count))

@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, with block-at-a-time pruning.
 
-Every dimension is a term, and its quantised value a document's impact. Documents are cut into blocks of
-neighbouring ids. A block stores each term's extreme impacts, and its documents as a forward index. A query
-sums its best case per term into a bound for each block, scores the blocks in falling order of their bounds,
-and stops at the first bound below its k-th score.
+Every dimension is a term, and its quantised value a document's impact. Documents are numbered so that similar
+ones are neighbours, and cut into blocks of consecutive numbers. A block stores each term's extreme impacts, and
+its documents as a forward index. A query sums its best case per term into a bound for each block, scores the
+blocks in falling order of their bounds, and stops at the first bound below its k-th score.
 """
 
 import math
@@ -23,6 +23,8 @@ HITS = schema(query_id=LONG, vec_id=LONG, score=LONG)
 NO_SCORE = np.iinfo(np.int64).min + 1
 # Queries advance together in groups whose current blocks hold about this many impacts.
 STEP_IMPACTS = 1 << 19
+# How often the direction along which documents are divided is refined.
+BISECTION_STEPS = 4
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -105,6 +107,32 @@ class BlockIndex:
         return best_ids, best, scored
 
 
+def similarity_order(impacts: np.ndarray, block_size: int) -> np.ndarray:
+    """An order of documents that keeps similar ones together, so that the bounds of their blocks are tight.
+
+    Ranges are sorted along the direction in which they spread most, and divided at the widest gap of their
+    middle half, until they fit a block. The order affects only how much a search can skip.
+    """
+    order, ranges = np.arange(len(impacts)), [(0, len(impacts))]
+    while ranges:
+        low, high = ranges.pop()
+        if high - low > block_size:
+            along = _main_coordinate(impacts[order[low:high]])
+            ranked, margin = np.argsort(along, kind="stable"), (high - low) // 4
+            order[low:high] = order[low:high][ranked]
+            cut = low + margin + 1 + np.argmax(np.diff(along[ranked[margin : high - low - margin]]))
+            ranges += [(low, cut), (cut, high)]
+    return order
+
+
+def _main_coordinate(impacts: np.ndarray) -> np.ndarray:
+    centred = impacts - impacts.mean(axis=0)
+    along = centred @ centred[np.argmax(np.abs(centred).sum(axis=1))]
+    for _ in range(BISECTION_STEPS):
+        along = centred @ (np.sign(along) @ centred)
+    return along
+
+
 def _search_tile(tile: pa.Table, k: int, block_size: int) -> pa.Table:
     ids, is_query = tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
     values, lengths = flat_values(tile["impacts"])
@@ -115,7 +143,8 @@ def _search_tile(tile: pa.Table, k: int, block_size: int) -> pa.Table:
     if np.any(np.abs(weights, dtype=float) @ extremes >= 2.0**63):
         raise OverflowError("inner products of these vectors may exceed 64 bits; quantize them with a smaller scale")
 
-    index = BlockIndex.of(ids[~is_query], documents, block_size)
+    order = similarity_order(documents, block_size)
+    index = BlockIndex.of(ids[~is_query][order], documents[order], block_size)
     found, scores = np.empty((2, len(weights), k), np.int64)
     step = max(1, STEP_IMPACTS // (block_size * impacts.shape[1]))
     for start in range(0, len(weights), step):
