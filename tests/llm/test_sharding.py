@@ -65,3 +65,18 @@ def test_few_or_no_groups_leave_shards_empty(spark):
     assert assign_shards(frame_of(spark, []), shards=24).isEmpty()
     with pytest.raises(ValueError, match="either"):
         assign_shards(frame_of(spark, []), capacity=10, shards=2)
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_distinct_rows_move_only_for_the_join_to_their_places(spark):
+    sharded = assign_shards(frame_of(spark, [doc(n, prose(n % 5, 10)) for n in range(20)]), shards=3)
+    assert sharded._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
+def test_copies_of_one_row_in_several_tasks_get_consecutive_slots(spark):
+    docs = frame_of(spark, [doc(0, "the same") if n % 3 else doc(n + 1, prose(n, 10)) for n in range(600)])
+    sharded = rows_of(assign_shards(docs.repartition(4), shards=2))
+    slots = sorted(row["slot"] for row in sharded if row["doc_id"] == 0)
+    assert sum(map(len, shards_of(sharded))) == 600
+    assert slots == list(range(slots[0], slots[0] + 400))
+    assert {row["copies"] for row in sharded} == {row["odd.name"] for row in sharded} == {"extra"}

@@ -7,12 +7,13 @@ of all groups, although no process sees them all.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.bins import Run, best_fit_decreasing
-from tickloom.llm.groups import Store, attach, row_key, salted_join, with_running_total, workspace
+from tickloom.llm.groups import Store, attach, row_key, salted_join, unused_name, with_running_total, workspace
 from tickloom.llm.text import content_digest, whole_text
+from tickloom.operators.running import with_position
 from tickloom.schemas import LONG, schema
 from tickloom.session import small_frame
 from tickloom.sources.folders import snapshot
@@ -52,9 +53,8 @@ def assign_shards(
         placed = salted_join(units, _place_groups(groups, runs, store), "group", spread_by="key")
         mixed = store(placed.select("key", "size", "copies", "shard", F.xxhash64("key").alias("draw")))
         slotted = with_running_total(mixed, "slot", F.col("copies"), ["shard"], ["draw", "key"], store)
-        places = snapshot(slotted.select("key", "size", "shard", "slot"), "shards")
-    copy = F.row_number().over(Window.partitionBy("shard", "slot").orderBy("size")) - 1
-    return attach(docs, key, places).withColumn("slot", F.col("slot") + copy)
+        places = snapshot(slotted.select("key", "size", "shard", "slot", "copies"), "shards")
+    return _with_places(docs, key, places)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -77,6 +77,22 @@ def tightest_capacity(histogram: Sequence[tuple[int, int]], shards: int) -> int:
     return enough
 
 
+def _with_places(docs: DataFrame, key: Column, places: DataFrame) -> DataFrame:
+    """Join rows to their places. Only repeated rows, which share a first slot, move again to be numbered.
+
+    They are numbered within the tasks of the join, which splits a crowded key, so no task gets all copies of a row.
+    """
+    name = unused_name()
+    placed = attach(docs, key, places.withColumnRenamed("copies", name))
+    if places.where(F.col("copies") > 1).isEmpty():
+        return placed.drop(name)
+    row, is_repeated = F.struct("*").dropFields(name).alias("row"), F.col(name) > 1
+    rows = snapshot(placed.select(row, name, "shard", "slot", F.spark_partition_id().alias("block")), "placed")
+    repeats = with_position(rows.where(is_repeated), ["shard", "slot"], ["block"])
+    moved = repeats.select(F.col("row").withField("slot", F.col("slot") + F.col("position")))
+    return rows.where(~is_repeated).select("row").union(moved).select("row.*")
+
+
 def _rounded_up(size: Column) -> Column:
     step = F.pow(2, F.greatest(F.length(F.bin(size)) - SIZE_DIGITS, F.lit(0))).cast("long")
     return size + F.pmod(-size, step)
