@@ -2,7 +2,7 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on everything that the stage before it kept. All but the last
 return the columns that they were given. An empty table stays empty, and nulls, repeated rows and ties are treated
-as the operators in `tickloom.llm` describe.
+as the operators in `tickloom.llm` describe. The stages lower the session's size of Arrow batches if it names none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +15,33 @@ from tickloom.llm.substrings import drop_repeated_passages
 from tickloom.llm.toxicity import drop_toxic
 from tickloom.sources.folders import work_folder, write_and_read
 
+# A task holds a batch several times over outside the heap, in the JVM and in its Python worker. Texts fill Spark's
+# default of 64 MB, although the operators work on half a megabyte at a time.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python `BATCH_BYTES` at a time, unless the session names a size. Longer texts go whole."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the dataset's labels finds toxic. Null and empty texts stay."""
+    use_small_batches(spark)
     return drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest `doc_id` of each class of exact and near copies. Texts without a word are one class."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has, and update `n_chars`. A document that loses every word goes."""
+    use_small_batches(spark)
     return drop_repeated_passages(docs, length_column="n_chars")
 
 
@@ -38,6 +52,7 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each copy of a document, with its token `ids`, its `sequence_id` and its `offset`."""
+    use_small_batches(spark)
     return pack_pieces(queries.checked_pieces(docs))
 
 
