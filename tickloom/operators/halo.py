@@ -109,7 +109,8 @@ def with_halo(
     # An average needs one row from the block before, and two to start a series.
     outline = _outline(packed, max(before, 1), max(after, 2), averages, era)
     surrounded = F.concat(last_entries("history", before), "rows", first_entries("future", after))
-    extended = packed.join(outline.hint("shuffle_hash"), BLOCK_KEYS).withColumn("rows", surrounded)
+    # The outline grows with the data. A merge join can spill it, which a hash table or a broadcast cannot.
+    extended = packed.join(outline.hint("merge"), BLOCK_KEYS).withColumn("rows", surrounded)
 
     start, size = F.col("start"), F.col("size")
     arrays = {name: F.col(f"rows.{name}") for name in columns}
