@@ -66,8 +66,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the dataset's documents. Each result is kept as Parquet in the session's shared folder."""
+    """Apply all stages to the dataset's documents. Each result is kept as Parquet in the session's shared folder.
+
+    The session gets its own size of Arrow batches back, also if a stage fails.
+    """
     folder, docs = work_folder(spark, "corpus"), queries.read_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = write_and_read(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    own_size = spark.conf.get(BATCH_SETTING, None)
+    try:
+        for name, stage in STAGES:
+            docs = write_and_read(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    finally:
+        if own_size is None:
+            spark.conf.unset(BATCH_SETTING)
     return docs
