@@ -67,3 +67,18 @@ def test_odd_rows_and_further_columns_pass_through_all_stages(spark, folder, row
     assert len(tables[0]) == len(rows)
     assert Counter(tables[2]["doc_id"].to_pylist()) == Counter([-5, 1, 5, 5, None, 7, 2**40] if rows else [])
     assert_packs_every_copy(packed.to_pylist(), tables[-1].to_pylist())
+
+
+@pytest.mark.parametrize("own_size", [None, "4096"])
+def test_a_run_obeys_and_restores_the_batch_size_of_the_session(spark, data_dir, monkeypatch, request, own_size):
+    def failing_model(*_):
+        raise RuntimeError(f"batches of {spark.conf.get(setting)} bytes")
+
+    setting = corpus_pipeline.BATCH_SETTING
+    request.addfinalizer(lambda: spark.conf.unset(setting))
+    if own_size:
+        spark.conf.set(setting, own_size)
+    monkeypatch.setattr(corpus_pipeline.queries, "toxicity_model", failing_model)
+    with pytest.raises(RuntimeError, match=f"batches of {own_size or corpus_pipeline.BATCH_BYTES} bytes"):
+        corpus_pipeline.run(spark, data_dir)
+    assert spark.conf.get(setting, None) == own_size
