@@ -16,7 +16,8 @@ from tickloom.schemas import BINARY, DOUBLES, INT, LONG, schema
 Examples = Iterator[tuple[np.ndarray, np.ndarray]]
 
 # At most this many partial sums leave the cluster, however many tasks there are.
-MAX_FETCHED_SUMS = 64
+MAX_FETCHED_SUMS = 8
+CORES_PER_ADDER = 64
 PARTIAL_SUMS = schema(total=DOUBLES)
 # Consecutive rows of a shard as raw bytes: the cleaned features in single precision, and one byte per target.
 PIECES = schema(shard=INT, piece=LONG, features=BINARY, targets=BINARY)
@@ -88,7 +89,7 @@ def sum_over_tasks(
 
     sums = rows.mapInArrow(reduce_task, PARTIAL_SUMS)
     if tasks is None or tasks > MAX_FETCHED_SUMS:
-        adders = min(MAX_FETCHED_SUMS, 1 + rows.sparkSession.sparkContext.defaultParallelism // MAX_FETCHED_SUMS)
+        adders = min(MAX_FETCHED_SUMS, 1 + rows.sparkSession.sparkContext.defaultParallelism // CORES_PER_ADDER)
         sums = sums.repartition(adders).mapInArrow(add_sums, PARTIAL_SUMS)
     return _total(sums.toArrow().to_batches())
 
