@@ -13,6 +13,7 @@ from tickloom.operators.bars import BAR_KEYS
 from tickloom.operators.features import training_rows
 from tickloom.operators.joins import join_in_order
 from tickloom.plans.training_data import refresh_training_table
+from tickloom.queries.training_data import refresh_training_month
 from tickloom.schemas import BAR_KEY, INT, schema
 from tickloom.session import small_frame
 from tickloom.sources.dataset import load, table_path
@@ -47,3 +48,9 @@ def test_a_refresh_compares_and_keeps_rows_without_scattering_them(spark, folder
     changes = refresh_training_table(spark, table_path(dataset, "stored_bars"), table.path)
     assert changes.count() == table.read().where("target = 1").count() > 0
     assert not any(joins_by_time(frame) & {"FullOuter", "LeftAnti"} for frame in written_frames)
+
+
+def test_changed_rows_are_read_back_without_scattering_the_table(spark, folder):
+    changed = refresh_training_month(spark, write_dataset(folder, stored_bars=odd_bars()))
+    assert not changed.isEmpty()
+    assert not joins_by_time(changed)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.defaults import MINUTE_MS
+from tickloom.defaults import FEATURES, MINUTE_MS
 from tickloom.functions.clock import month_start
 from tickloom.operators import feature_profile, features, splits
 from tickloom.operators.bars import BAR_KEYS
-from tickloom.operators.months import high_water_marks
+from tickloom.operators.joins import join_in_order
+from tickloom.operators.months import high_water_marks, symbol_months, within_months
 from tickloom.plans import end_to_end
 from tickloom.plans import training_data as jobs
 from tickloom.sources.dataset import load, table_path
@@ -26,11 +27,12 @@ def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_training_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the training table up to each symbol's latest month, then refresh it; one row per changed row."""
     bars = load(spark, data_dir, "stored_bars").where(F.col("close").isNotNull())
-    earlier = bars.join(high_water_marks(bars), "symbol").where(month_start() < F.col("mark"))
+    earlier = bars.join(F.broadcast(high_water_marks(bars)), "symbol").where(month_start() < F.col("mark"))
     table = training_table(spark, work_folder(spark, "refreshed-training"))
     table.add(features.training_rows(earlier))
     changes = jobs.refresh_training_table(spark, table_path(data_dir, "stored_bars"), table.path)
-    return changes.join(table.read(), BAR_KEYS)
+    stored = within_months(table.read(), F.broadcast(symbol_months(changes)))
+    return join_in_order(stored, changes, BAR_KEYS).select(*changes.columns, *FEATURES, "target")
 
 
 def archives_to_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
