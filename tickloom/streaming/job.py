@@ -10,12 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
-from tickloom.session import cached
+from tickloom.session import cached, shuffle_partitions, small_splits
 from tickloom.sources import folders
 from tickloom.sources.dataset import parquet_stream
 from tickloom.sources.tables import HOURLY, Table
 
 CELL = ["period", "bucket"]
+# Grouping ticks takes about twenty times the memory of their files, so a task reads only this much.
+SPLIT_BYTES = 16 << 20
 
 
 class StreamJob(ABC):
@@ -44,14 +46,24 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or restart the job. `trigger` takes Spark's arguments, such as `processingTime="1 minute"`."""
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = stream.writeStream.foreachBatch(self._run).option("checkpointLocation", f"{self.folder}/progress")
+        # A stream runs in its own copy of the session, which keeps the settings that it started with.
+        with small_splits(stream.sparkSession, SPLIT_BYTES):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process whatever has arrived since the last run, stop, and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        # The file source cuts a backlog into tasks by the setting of the session that opened it.
+        with small_splits(stream.sparkSession, SPLIT_BYTES):
+            self.start(stream, availableNow=True).awaitTermination()
         return self.read()
 
+    def _run(self, batch: DataFrame, batch_id: int) -> None:
+        """`process` with shuffles as wide as the micro-batch, so that a larger one gets more tasks, not larger ones."""
+        width = max(shuffle_partitions(self.spark), batch.rdd.getNumPartitions())
+        batch.sparkSession.conf.set("spark.sql.shuffle.partitions", width)
+        self.process(batch, batch_id)
+
 
 class Journal:
     """An append-only table with a folder per period and micro-batch. A repeated batch overwrites itself."""
