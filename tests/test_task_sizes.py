@@ -1,9 +1,12 @@
 """More input must make more tasks, not larger ones."""
 
+from tests.compare import assert_same_rows, rows_of
 from tests.samples import odd_ticks, write_dataset
+from tickloom.operators.bars import ohlcv_bars
 from tickloom.session import SPLIT_SETTING, shuffle_partitions
-from tickloom.sources.dataset import load_stream
+from tickloom.sources.dataset import load, load_stream
 from tickloom.streaming import job
+from tickloom.streaming.bars import TradedBars
 from tickloom.streaming.ticks import UniqueTicks
 
 
@@ -22,3 +25,17 @@ def test_a_large_micro_batch_is_read_and_shuffled_by_more_tasks(spark, folder, m
     assert (spark.conf.get(SPLIT_SETTING), shuffle_partitions(spark)) == settings
     trades = {(tick["symbol"], tick["agg_trade_id"]) for tick in ticks if tick["timestamp"] is not None}
     assert result.count() == len(trades)
+
+
+def test_partial_bars_are_combined_in_tasks_as_small_as_those_of_their_batch(spark, folder, monkeypatch):
+    class Watched(TradedBars):
+        def combine(self, partials):
+            settings.append((partials.sparkSession.conf.get(SPLIT_SETTING), shuffle_partitions(partials.sparkSession)))
+            return super().combine(partials)
+
+    dataset, settings = write_dataset(folder, trade_ticks=odd_ticks()), []
+    monkeypatch.setattr(job, "SPLIT_BYTES", 1_000)
+    result = Watched(spark, f"{folder}/job").catch_up(load_stream(spark, dataset, "trade_ticks"))
+    ((split_bytes, width),) = settings
+    assert split_bytes == "1000" and width > shuffle_partitions(spark)
+    assert_same_rows(result, rows_of(ohlcv_bars(load(spark, dataset, "trade_ticks"))))

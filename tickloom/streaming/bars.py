@@ -67,7 +67,7 @@ class DenseBars(StreamJob):
             return
         months = self._months_from(touched)
         closes = closes.where(F.col("month") < min(months))
-        with cached(merge_bars(self.partials.written_by(touched, batch_id))) as renewed:
+        with cached(merge_bars(self.partials.written_by(touched, batch_id, batch.sparkSession))) as renewed:
             untouched = self.summaries.read(months, batch_id - 1).where(~self.table.in_periods(touched, "block"))
             self.summaries.write(untouched.unionByName(block_summaries(renewed, self.block_ms)), months, batch_id)
             before, after = self.summaries.read(months, batch_id - 1), self.summaries.written_by(months, batch_id)

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -163,9 +164,13 @@ class State:
         rows, latest = self._versions(periods, batch_id)
         return rows.join(latest, [*CELL, "batch"], "left_semi").select(*self.columns)
 
-    def written_by(self, periods: Collection[date], batch_id: int) -> DataFrame:
-        """All rows of the cells that the latest micro-batch has written."""
-        return self.table.read(periods).where(F.col("batch") == batch_id).select(*self.columns)
+    def written_by(self, periods: Collection[date], batch_id: int, spark: SparkSession | None = None) -> DataFrame:
+        """All rows of the cells that the latest micro-batch has written.
+
+        Given that batch's session `spark`, they are read and shuffled in tasks as small as the batch's own.
+        """
+        table = replace(self.table, spark=spark or self.table.spark)
+        return table.read(periods).where(F.col("batch") == batch_id).select(*self.columns)
 
     def add(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Add `rows` to what their cells held before this micro-batch; returns their periods."""
@@ -222,7 +227,7 @@ class LiveView(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if periods := self.partials.add(self.reduce(batch), batch_id):
-            rows = self.combine(self.partials.written_by(periods, batch_id))
+            rows = self.combine(self.partials.written_by(periods, batch_id, batch.sparkSession))
             self.table.overwrite(self.table.balance(rows.withColumn("bucket", self.partials.bucket)))
 
     def read(self) -> DataFrame:

@@ -89,7 +89,7 @@ class DelayedLabels(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = live_signals(batch).unionByName(merge_offers(close_offers(batch)), allowMissingColumns=True)
         if hours := self.waiting.add(arrivals, batch_id):
-            known = self.waiting.written_by(hours, batch_id)
+            known = self.waiting.written_by(hours, batch_id, batch.sparkSession)
             signals = known.select(*SCORE_KEYS, "prediction").dropna().distinct()
             resolved = signals.join(pair_offers(known), BAR_KEYS).withColumn("target", direction_label())
             self.labelled.append_unseen(resolved, SCORE_KEYS, hours, batch_id)
