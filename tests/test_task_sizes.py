@@ -1,9 +1,14 @@
 """More input must make more tasks, not larger ones."""
 
+import numpy as np
+import pyarrow as pa
+
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import odd_ticks, write_dataset
 from tickloom.operators.bars import ohlcv_bars
-from tickloom.session import SPLIT_SETTING, shuffle_partitions
+from tickloom.operators.recurrences import ELEMENTS_PER_SLICE, ewma, in_slices, trailing_mean_square
+from tickloom.schemas import DOUBLE, DOUBLES, schema
+from tickloom.session import SPLIT_SETTING, shuffle_partitions, small_frame
 from tickloom.sources.dataset import load, load_stream
 from tickloom.streaming import job
 from tickloom.streaming.bars import TradedBars
@@ -39,3 +44,20 @@ def test_partial_bars_are_combined_in_tasks_as_small_as_those_of_their_batch(spa
     ((split_bytes, width),) = settings
     assert split_bytes == "1000" and width > shuffle_partitions(spark)
     assert_same_rows(result, rows_of(ohlcv_bars(load(spark, dataset, "trade_ticks"))))
+
+
+def test_a_batch_of_long_arrays_is_computed_a_slice_at_a_time():
+    def unchanged(part: pa.Array) -> pa.Array:
+        sizes.append(len(part.flatten()))
+        return part
+
+    arrays, sizes = pa.array(list(np.arange(500_000.0).reshape(-1, 1_000))), []
+    assert in_slices(unchanged, arrays).equals(arrays)
+    assert max(sizes) <= ELEMENTS_PER_SLICE + 1_000
+
+
+def test_slices_keep_each_array_with_its_own_first_value(spark):
+    rows = [{"values": np.full(ELEMENTS_PER_SLICE // 2, level), "first": level} for level in (1.0, 2.0, 3.0, 4.0, 5.0)]
+    frame = small_frame(spark, rows, schema(values=DOUBLES, first=DOUBLE)).coalesce(1)
+    result = frame.select("first", ewma("values", "first", 0.5)[1], trailing_mean_square("values", 2)[1])
+    assert list(map(tuple, result.collect())) == [(row["first"], row["first"], row["first"] ** 2) for row in rows]

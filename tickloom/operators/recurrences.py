@@ -1,9 +1,11 @@
 """The two numeric steps that Spark SQL cannot do in linear time: recurrences and trailing means.
 
-Both run on Arrow batches and are vectorised over all arrays of a batch at once.
+Both run on Arrow batches and are vectorised over many arrays at once. A batch can hold millions of elements and
+the arithmetic needs a dozen copies of them, so it is worked through in slices.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 from tickloom.functions import ColumnOrName
 from tickloom.schemas import DOUBLES
 
+ELEMENTS_PER_SLICE = 1 << 16
+
 
 def linear_scan(keep: np.ndarray, add: np.ndarray) -> np.ndarray:
     """Solve y[i] = keep[i] * y[i - 1] + add[i] by doubling. Where `keep` is 0, y starts afresh."""
@@ -32,11 +36,18 @@ def _flatten(arrays: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return elements.fill_null(0.0).to_numpy(), elements.is_null().to_numpy(False), offsets - offsets[0]
 
 
+def in_slices(compute: Callable[..., pa.Array], arrays: pa.ListArray, *others: pa.Array) -> pa.Array:
+    """`compute` over runs of whole arrays with about `ELEMENTS_PER_SLICE` elements, and the same rows of `others`."""
+    runs = arrays.offsets.to_numpy()[:-1] // ELEMENTS_PER_SLICE
+    cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1), len(arrays)]
+    results = [compute(*(column[start:stop] for column in (arrays, *others))) for start, stop in pairwise(cuts)]
+    return pa.concat_arrays(results)
+
+
 def ewma(values: ColumnOrName, first: ColumnOrName, alpha: float) -> Column:
     """Smooth a non-empty array by y = (1 - alpha) * y + alpha * x, where `first` is y at its first element."""
 
-    @F.arrow_udf(DOUBLES)
-    def smooth(arrays: pa.Array, firsts: pa.Array) -> pa.Array:
+    def smooth_slice(arrays: pa.Array, firsts: pa.Array) -> pa.Array:
         elements, _, offsets = _flatten(arrays)
         keep, add = np.full(len(elements), 1 - alpha), alpha * elements
         keep[offsets[:-1]] = 0.0
@@ -44,6 +55,10 @@ def ewma(values: ColumnOrName, first: ColumnOrName, alpha: float) -> Column:
         unknown = np.repeat(firsts.is_null().to_numpy(False), np.diff(offsets))
         return pa.ListArray.from_arrays(offsets, pa.array(linear_scan(keep, add), mask=unknown))
 
+    @F.arrow_udf(DOUBLES)
+    def smooth(arrays: pa.Array, firsts: pa.Array) -> pa.Array:
+        return in_slices(smooth_slice, arrays, firsts)
+
     return smooth(values, first)
 
 
@@ -53,8 +68,7 @@ def trailing_mean_square(values: ColumnOrName, window: int) -> Column:
     Every window is summed afresh, so an infinite or huge value has no effect once it has left.
     """
 
-    @F.arrow_udf(DOUBLES)
-    def mean_square(arrays: pa.Array) -> pa.Array:
+    def mean_square_of_slice(arrays: pa.Array) -> pa.Array:
         elements, missing, offsets = _flatten(arrays)
         index = np.arange(len(elements))
         array_start = np.repeat(offsets[:-1], np.diff(offsets))
@@ -62,6 +76,10 @@ def trailing_mean_square(values: ColumnOrName, window: int) -> Column:
         means = np.convolve(elements * elements, np.ones(window))[: len(elements)] / window
         return pa.ListArray.from_arrays(offsets, pa.array(means, mask=index - complete_since < window - 1))
 
+    @F.arrow_udf(DOUBLES)
+    def mean_square(arrays: pa.Array) -> pa.Array:
+        return in_slices(mean_square_of_slice, arrays)
+
     return mean_square(values)
 
 
