@@ -1,15 +1,21 @@
 """More input must make more tasks, not larger ones."""
 
+from datetime import datetime, timedelta
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import odd_ticks, write_dataset
+from tickloom import session
 from tickloom.operators.bars import ohlcv_bars
 from tickloom.operators.recurrences import ELEMENTS_PER_SLICE, ewma, in_slices, trailing_mean_square
+from tickloom.plans.training_data import build_training_table
 from tickloom.schemas import DOUBLE, DOUBLES, schema
 from tickloom.session import SPLIT_SETTING, shuffle_partitions, small_frame
-from tickloom.sources.dataset import load, load_stream
+from tickloom.sources.dataset import load, load_stream, table_path
+from tickloom.sources.tables import training_table
 from tickloom.streaming import job
 from tickloom.streaming.bars import TradedBars
 from tickloom.streaming.ticks import UniqueTicks
@@ -61,3 +67,24 @@ def test_slices_keep_each_array_with_its_own_first_value(spark):
     frame = small_frame(spark, rows, schema(values=DOUBLES, first=DOUBLE)).coalesce(1)
     result = frame.select("first", ewma("values", "first", 0.5)[1], trailing_mean_square("values", 2)[1])
     assert list(map(tuple, result.collect())) == [(row["first"], row["first"], row["first"] ** 2) for row in rows]
+
+
+def spaced_bars(symbols: int, count: int, step: timedelta) -> list[dict]:
+    return [
+        {"symbol": f"S{symbol}", "datetime": datetime(2024, 1, 1) + n * step, "close": 100.0 + n % 7}
+        for symbol in range(symbols)
+        for n in range(count)
+    ]
+
+
+def rows_per_file(spark, path: str) -> list[int]:
+    return [count for _, count in training_table(spark, path).read().groupBy(F.input_file_name()).count().collect()]
+
+
+def test_more_training_rows_are_written_by_more_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 500)
+    dataset = write_dataset(folder, stored_bars=spaced_bars(1, 5_000, timedelta(minutes=5)))
+    build_training_table(spark, table_path(dataset, "stored_bars"), f"{folder}/training")
+    counts = rows_per_file(spark, f"{folder}/training")
+    assert sum(counts) == 5_000 - 109
+    assert max(counts) < 750
