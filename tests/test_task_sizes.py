@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import odd_ticks, write_dataset
 from tickloom import session
+from tickloom.defaults import HOUR_MS
 from tickloom.operators.bars import ohlcv_bars
 from tickloom.operators.recurrences import ELEMENTS_PER_SLICE, ewma, in_slices, trailing_mean_square
 from tickloom.plans.training_data import build_training_table
-from tickloom.schemas import DOUBLE, DOUBLES, schema
+from tickloom.schemas import BARS, DOUBLE, DOUBLES, schema
 from tickloom.session import SPLIT_SETTING, shuffle_partitions, small_frame
 from tickloom.sources.dataset import load, load_stream, table_path
-from tickloom.sources.tables import training_table
+from tickloom.sources.tables import bar_table, training_table
 from tickloom.streaming import job
 from tickloom.streaming.bars import TradedBars
 from tickloom.streaming.ticks import UniqueTicks
@@ -88,3 +89,13 @@ def test_more_training_rows_are_written_by_more_tasks(spark, folder, monkeypatch
     counts = rows_per_file(spark, f"{folder}/training")
     assert sum(counts) == 5_000 - 109
     assert max(counts) < 750
+
+
+def test_the_months_of_a_long_history_are_not_written_by_every_task(spark, folder):
+    bars = bar_table(spark, f"{folder}/bars")
+    bars.add(small_frame(spark, spaced_bars(12, 1_400, timedelta(hours=6)), BARS))
+    build_training_table(spark, bars.path, f"{folder}/training", 6 * HOUR_MS)
+    counts = rows_per_file(spark, f"{folder}/training")
+    assert sum(counts) == 12 * (1_400 - 109)
+    # Two neighbouring tasks share one month, and the first rows of the next.
+    assert len(counts) <= len(bars.period_folders()) + 2 * (shuffle_partitions(spark) - 1)
